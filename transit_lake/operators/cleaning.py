@@ -19,12 +19,13 @@ from transit_lake.functions.parsing import (
 from transit_lake.schema import INT_FIELDS, LOAD_TIME, SILVER_COLUMNS, TRIP_FIELDS, TRIP_KEY
 
 
-def parse_trips(bronze: DataFrame) -> DataFrame:
+def parse_trips(bronze: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Type every bronze row as silver does, one output row per input row (no dedup).
 
     viagem becomes a date, the departure and arrival become timestamps on that date, and the
-    two turnstile readings and the rider count become integers. Other fields pass through.
-    All typing happens in a single projection.
+    two turnstile readings and the rider count become integers. Other fields pass through,
+    and the extra columns named in ``keep`` are carried along at the end. All typing happens
+    in a single projection.
     """
     service_date = parse_service_date("viagem")
     columns = []
@@ -40,7 +41,7 @@ def parse_trips(bronze: DataFrame) -> DataFrame:
         trip_timestamp(service_date, "saida").alias("saida_ts"),
         trip_timestamp(service_date, "chegada").alias("chegada_ts"),
     ]
-    return bronze.select(*columns)
+    return bronze.select(*columns, *keep)
 
 
 def survivor_order(key: list[str] = TRIP_KEY):
@@ -63,3 +64,53 @@ def keep_survivors(trips: DataFrame, key: list[str] = TRIP_KEY) -> DataFrame:
 def silver_trips(bronze: DataFrame) -> DataFrame:
     """The typed, deduplicated trip table built from the whole bronze history."""
     return keep_survivors(parse_trips(bronze)).select(*SILVER_COLUMNS)
+
+
+def _counter_sql(column: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match(trim({column}), '[+-]?[0-9]+') "
+        f"THEN TRY_CAST(trim({column}) AS INTEGER) END"
+    )
+
+
+def _clock_sql(column: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({column}, '([01][0-9]|2[0-3]):[0-5][0-9]') "
+        f"THEN CAST(service_date AS TIMESTAMP) + to_minutes("
+        f"CAST(substr({column}, 1, 2) AS INTEGER) * 60 + CAST(substr({column}, 4, 2) AS INTEGER)) END"
+    )
+
+
+# DuckDB SQL over trip_log: every bronze row typed by the silver rules (no dedup).
+PARSED_TRIPS_SQL = f"""
+SELECT service_date AS viagem, linha, sublinha, pc, concessionaria, saida, veiculo, chegada,
+       {_counter_sql('catraca_saida')} AS catraca_saida,
+       {_counter_sql('catraca_chegada')} AS catraca_chegada,
+       ocorrencia, justificativa, tipo_dia, extensao, falha_mecanica, evento_inseguro,
+       indicador_fechamento, data_fechamento,
+       {_counter_sql('total_usuarios')} AS total_usuarios,
+       ingestion_timestamp,
+       {_clock_sql('saida')} AS saida_ts,
+       {_clock_sql('chegada')} AS chegada_ts
+FROM (
+  SELECT *,
+         CASE WHEN regexp_full_match(replace(viagem, '-', '/'), '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}')
+              THEN CAST(try_strptime(replace(viagem, '-', '/'), '%d/%m/%Y') AS DATE) END AS service_date
+  FROM trip_log
+)
+"""
+
+# DuckDB SQL over trip_log: the silver trip table, one survivor per trip key.
+SILVER_TRIPS_SQL = f"""
+SELECT * EXCLUDE (_pick) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY viagem, linha, sublinha, saida_ts, chegada_ts
+    ORDER BY ingestion_timestamp DESC NULLS LAST, pc NULLS LAST, concessionaria NULLS LAST,
+             saida NULLS LAST, veiculo NULLS LAST, chegada NULLS LAST, catraca_saida NULLS LAST,
+             catraca_chegada NULLS LAST, ocorrencia NULLS LAST, justificativa NULLS LAST,
+             tipo_dia NULLS LAST, extensao NULLS LAST, falha_mecanica NULLS LAST,
+             evento_inseguro NULLS LAST, indicador_fechamento NULLS LAST,
+             data_fechamento NULLS LAST, total_usuarios NULLS LAST) AS _pick
+  FROM ({PARSED_TRIPS_SQL})
+) WHERE _pick = 1
+"""

@@ -85,3 +85,51 @@ def day_type_demand(silver: DataFrame, fare: float = FARE) -> DataFrame:
         )
         .withColumn("faturamento_estimado", revenue("passageiros_transportados", fare))
     )
+
+
+# DuckDB expression: trip length as a decimal number with '.', else NULL.
+DISTANCE_SQL = (
+    "CASE WHEN regexp_full_match(extensao, ' *[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+) *') "
+    "THEN TRY_CAST(trim(extensao) AS DOUBLE) END"
+)
+
+
+def _over_silver(select: str) -> str:
+    from transit_lake.operators.cleaning import SILVER_TRIPS_SQL
+
+    return f"WITH silver AS ({SILVER_TRIPS_SQL})\n{select}"
+
+
+# DuckDB SQL over trip_log: the daily line service summary.
+DAILY_LINE_SERVICE_SQL = _over_silver(f"""
+SELECT viagem AS data, linha, sublinha,
+       count(viagem) AS qtd_viagens,
+       count(DISTINCT veiculo) AS qtd_veiculos,
+       sum({DISTANCE_SQL}) AS distancia_percorrida,
+       count(*) FILTER (WHERE indicador_fechamento = 'F') AS qtd_fechadas,
+       CAST(sum(total_usuarios) AS BIGINT) AS passageiros_transportados,
+       CAST(sum(total_usuarios) AS BIGINT) * CAST(6.25 AS DOUBLE) AS faturamento_estimado
+FROM silver GROUP BY viagem, linha, sublinha
+""")
+
+# DuckDB SQL over trip_log: the incident summary.
+INCIDENT_SUMMARY_SQL = _over_silver("""
+SELECT viagem AS data, linha, ocorrencia, justificativa,
+       count(*) FILTER (WHERE ocorrencia = 'VI') AS viagens_interrupidas,
+       count(*) FILTER (WHERE ocorrencia = 'VN') AS viagens_nao_realizadas,
+       count(*) FILTER (WHERE falha_mecanica = 'S') AS falhas_mecanicas,
+       count(*) FILTER (WHERE evento_inseguro = 'S') AS eventos_inseguros,
+       CAST(sum(total_usuarios) AS BIGINT) AS passageiros_afetados
+FROM silver WHERE trim(ocorrencia) <> ''
+GROUP BY viagem, linha, ocorrencia, justificativa
+""")
+
+# DuckDB SQL over trip_log: demand per day-type code and line.
+DAY_TYPE_DEMAND_SQL = _over_silver("""
+SELECT tipo_dia, linha,
+       count(viagem) AS qtd_viagens,
+       count(DISTINCT veiculo) AS qtd_veiculos,
+       CAST(sum(total_usuarios) AS BIGINT) AS passageiros_transportados,
+       CAST(sum(total_usuarios) AS BIGINT) * CAST(6.25 AS DOUBLE) AS faturamento_estimado
+FROM silver GROUP BY tipo_dia, linha
+""")

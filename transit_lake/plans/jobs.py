@@ -11,11 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transit_lake.config import FARE
-from transit_lake.operators import dimensions, marts, quality
+from transit_lake.operators import (
+    analytics,
+    approx,
+    catalog,
+    dimensions,
+    history,
+    landing_checks,
+    marts,
+    quality,
+    timeseries,
+    vehicles,
+)
+from transit_lake.operators.cleaning import keep_survivors
 from transit_lake.operators.cleaning import silver_trips as build_silver
 from transit_lake.plans import pipeline
 from transit_lake.plans.pipeline import Lake
-from transit_lake.schema import DAILY_KEY
+from transit_lake.schema import DAILY_KEY, SILVER_COLUMNS
 from transit_lake.sources import storage, tables
 
 # Fixed load time of batches loaded by the ingest jobs: 2025-02-01 00:00:00 UTC.
@@ -143,3 +155,150 @@ def published_table_sql_read(spark: SparkSession, folder: str) -> DataFrame:
     lake = _lake(spark, "published_table_sql_read")
     pipeline.publish_daily(spark, _silver(spark, folder), lake)
     return spark.sql(f"SELECT * FROM {pipeline.GOLD_DAILY}")
+
+
+# --- summaries of silver --------------------------------------------------------------------
+
+
+def _over_silver(operator):
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        return operator(_silver(spark, folder))
+
+    job.__name__ = operator.__name__
+    job.__doc__ = operator.__doc__
+    return job
+
+
+peak_hour_profile = _over_silver(analytics.peak_hour_profile)
+closed_trip_share = _over_silver(analytics.closed_trip_share)
+weekday_demand = _over_silver(analytics.weekday_demand)
+operator_summary = _over_silver(analytics.operator_summary)
+ridership_cube = _over_silver(analytics.ridership_cube)
+weekday_pivot_by_line = _over_silver(analytics.weekday_pivot_by_line)
+line_monthly_ridership = _over_silver(analytics.line_monthly_ridership)
+top_lines_by_month = _over_silver(analytics.top_lines_by_month)
+daily_network_totals = _over_silver(analytics.daily_network_totals)
+incident_rate_by_line = _over_silver(analytics.incident_rate_by_line)
+trips_after_midnight = _over_silver(analytics.trips_after_midnight)
+turnstile_consistency = _over_silver(analytics.turnstile_consistency)
+trip_duration_stats = _over_silver(analytics.trip_duration_stats)
+headway_by_line_hour = _over_silver(analytics.headway_by_line_hour)
+line_dimension = _over_silver(analytics.line_dimension)
+day_type_conflicts = _over_silver(analytics.day_type_conflicts)
+
+line_service_gaps = _over_silver(timeseries.line_service_gaps)
+cumulative_riders_by_line = _over_silver(timeseries.cumulative_riders_by_line)
+moving_average_riders_7d = _over_silver(timeseries.moving_average_riders_7d)
+day_over_day_change = _over_silver(timeseries.day_over_day_change)
+ridership_anomaly_days = _over_silver(timeseries.ridership_anomaly_days)
+
+vehicle_line_switches = _over_silver(vehicles.vehicle_line_switches)
+vehicle_daily_utilisation = _over_silver(vehicles.vehicle_daily_utilisation)
+mechanical_failures_by_vehicle = _over_silver(vehicles.mechanical_failures_by_vehicle)
+vehicle_duty_blocks = _over_silver(vehicles.vehicle_duty_blocks)
+line_vehicle_components = _over_silver(vehicles.line_vehicle_components)
+
+approx_distinct_vehicles = _over_silver(approx.approx_distinct_vehicles)
+approx_duration_quantiles = _over_silver(approx.approx_duration_quantiles)
+approx_heavy_hitter_lines = _over_silver(approx.approx_heavy_hitter_lines)
+sampled_rider_estimate = _over_silver(approx.sampled_rider_estimate)
+
+
+def reason_code_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.reason_code_ranking(_silver(spark, folder), dimensions.incident_dimension(spark))
+
+
+def incident_reason_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.incident_reason_mismatch(
+        _silver(spark, folder), dimensions.incident_dimension(spark)
+    )
+
+
+# --- the bronze history before deduplication ------------------------------------------------
+
+
+def _over_bronze(operator):
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        return operator(tables.read_trip_log(spark, folder))
+
+    job.__name__ = operator.__name__
+    job.__doc__ = operator.__doc__
+    return job
+
+
+duplicate_trip_versions = _over_bronze(history.duplicate_trip_versions)
+correction_diff_report = _over_bronze(history.correction_diff_report)
+load_history_summary = _over_bronze(history.load_history_summary)
+unparsable_values_report = _over_bronze(history.unparsable_values_report)
+
+
+def quarantine_bad_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Write failing bronze rows to a quarantine table and build silver from the rest."""
+    lake = _lake(spark, "quarantine_bad_trips")
+    storage.ensure_namespaces(spark, lake.root, ["silver"])
+    quarantine, passing = history.split_by_trip_rules(tables.read_trip_log(spark, folder))
+    stored = storage.publish_table(
+        quarantine, "silver.quarantine_viagens", lake.table_path("silver", "quarantine_viagens")
+    )
+    clean_silver = keep_survivors(passing).select(*SILVER_COLUMNS)
+    storage.publish_table(clean_silver, pipeline.SILVER_TABLE, lake.table_path("silver", "silver_viagens"))
+    return stored
+
+
+# --- landed files ---------------------------------------------------------------------------
+
+
+def _over_lines(operator):
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        return operator(tables.read_landed_lines(spark, folder))
+
+    job.__name__ = operator.__name__
+    job.__doc__ = operator.__doc__
+    return job
+
+
+csv_header_normalize = _over_lines(landing_checks.csv_header_normalize)
+schema_drift_by_file = _over_lines(landing_checks.schema_drift_by_file)
+ragged_row_report = _over_lines(landing_checks.ragged_row_report)
+
+
+# --- the catalogue --------------------------------------------------------------------------
+
+
+def _over_responses(operator):
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        return operator(tables.read_catalog_responses(spark, folder))
+
+    job.__name__ = operator.__name__
+    job.__doc__ = operator.__doc__
+    return job
+
+
+flatten_catalog = _over_responses(catalog.flatten_catalog)
+catalog_failed_responses = _over_responses(catalog.catalog_failed_responses)
+catalog_name_conflicts = _over_responses(catalog.catalog_name_conflicts)
+catalog_resource_history = _over_responses(catalog.catalog_resource_history)
+
+
+def select_resources(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.select_resources(catalog.flatten_catalog(tables.read_catalog_responses(spark, folder)))
+
+
+def landing_names(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.landing_names(catalog.flatten_catalog(tables.read_catalog_responses(spark, folder)))
+
+
+def landed_files_not_in_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.landed_files_not_in_catalog(
+        tables.read_landed_files(spark, folder), tables.read_catalog_responses(spark, folder)
+    )
+
+
+def catalog_download_plan(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.catalog_download_plan(
+        tables.read_catalog_responses(spark, folder), tables.read_landed_files(spark, folder)
+    )
+
+
+def landing_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.landing_inventory(tables.read_landed_files(spark, folder))
