@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transit_lake.config import FARE
+import datetime as _dt
+
 from transit_lake.operators import (
     analytics,
     approx,
@@ -19,13 +21,14 @@ from transit_lake.operators import (
     history,
     landing_checks,
     marts,
+    models,
     quality,
     timeseries,
     vehicles,
 )
 from transit_lake.operators.cleaning import keep_survivors
 from transit_lake.operators.cleaning import silver_trips as build_silver
-from transit_lake.plans import pipeline
+from transit_lake.plans import incremental, pipeline, upsert
 from transit_lake.plans.pipeline import Lake
 from transit_lake.schema import DAILY_KEY, SILVER_COLUMNS
 from transit_lake.sources import storage, tables
@@ -302,3 +305,57 @@ def catalog_download_plan(spark: SparkSession, folder: str) -> DataFrame:
 
 def landing_inventory(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.landing_inventory(tables.read_landed_files(spark, folder))
+
+
+# --- models ---------------------------------------------------------------------------------
+
+rider_demand_forecast = _over_silver(models.rider_demand_forecast)
+incident_risk_model = _over_silver(models.incident_risk_model)
+vehicle_failure_clusters = _over_silver(models.vehicle_failure_clusters)
+
+
+# --- whole runs -----------------------------------------------------------------------------
+
+# Watermark of the incremental load: files modified after 2024-10-01 00:00:00 UTC.
+INCREMENTAL_WATERMARK = _dt.datetime(2024, 10, 1, tzinfo=_dt.timezone.utc)
+
+
+def incremental_bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Load landed CSV files changed since the watermark into bronze, each file once."""
+    lake = _lake(spark, "incremental_bronze_ingest")
+    storage.ensure_namespaces(spark, lake.root, ["bronze"])
+    incremental.load_changed_files(
+        spark,
+        tables.read_landed_lines(spark, folder),
+        tables.read_landed_files(spark, folder),
+        lake.bronze,
+        f"{lake.root}/bronze/_loaded_files",
+        INCREMENTAL_WATERMARK,
+        storage.load_time(DEFAULT_LOAD_EPOCH),
+    )
+    return incremental.read_file_partitions(spark, lake.bronze)
+
+
+def silver_merge_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Build silver from the trip history, then merge the landed files into it by trip key."""
+    lake = _lake(spark, "silver_merge_upsert")
+    store = f"{lake.root}/silver/silver_viagens_by_month"
+    upsert.write_store(_silver(spark, folder), store)
+    batch = pipeline.bronze_rows(tables.read_landed_lines(spark, folder), storage.load_time(DEFAULT_LOAD_EPOCH))
+    return upsert.merge_into_store(spark, store, f"{lake.root}/_staging/merge", batch)
+
+
+def medallion_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """One scheduled run: plan downloads, append the landed files to bronze, rebuild silver,
+    publish both code lists and the three summaries, reconcile riders and report quality."""
+    lake = _lake(spark, "medallion_full_refresh")
+    storage.ensure_namespaces(spark, lake.root)
+    plan = catalog.catalog_download_plan(
+        tables.read_catalog_responses(spark, folder), tables.read_landed_files(spark, folder)
+    )
+    storage.publish_table(plan, "raw.download_plan", lake.table_path("raw", "download_plan"))
+    lines = tables.read_landed_lines(spark, folder)
+    pipeline.append_batch(pipeline.bronze_rows(lines, storage.load_time()), lake)
+    bronze = pipeline.read_bronze_history(spark, [tables.table_path(folder, "trip_log"), lake.bronze])
+    published = pipeline.publish_layers(spark, lake, bronze, lines)
+    return pipeline.run_summary(published)

@@ -145,3 +145,51 @@ def quality_report(
 def read_bronze_history(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Bronze as the union of its folders (the existing history and new batches)."""
     return spark.read.parquet(*paths).select(*BRONZE_COLUMNS)
+
+
+def publish_layers(
+    spark: SparkSession, lake: Lake, bronze: DataFrame, lines: DataFrame | None = None, fare: float = FARE
+) -> dict[str, DataFrame]:
+    """Everything after bronze: silver, both code lists, the three summaries, the rider
+    reconciliation (fails the run on a mismatch) and the quality report (never fails it).
+
+    Silver is written once and the summaries read it back, so the trip history is parsed and
+    deduplicated a single time per run.
+    """
+    storage.ensure_namespaces(spark, lake.root)
+    silver = publish_silver(spark, bronze, lake)
+    day_types, reasons = publish_dimensions(spark, lake)
+    daily = publish_daily(spark, silver, lake, fare)
+    incidents = publish_incidents(spark, silver, lake)
+    demand = publish_day_types(spark, silver, lake, fare)
+    totals = assert_riders_reconcile(rider_totals(silver, daily, demand).cache())
+    published = {
+        SILVER_TABLE: silver,
+        DIM_DAY_TYPES: day_types,
+        DIM_INCIDENTS: reasons,
+        GOLD_DAILY: daily,
+        GOLD_INCIDENTS: incidents,
+        GOLD_DAY_TYPES: demand,
+        "rider_totals": totals,
+    }
+    if lines is not None:
+        report = quality_report(bronze, lines, silver, daily, fare)
+        published[QUALITY_TABLE] = _publish(report, lake, QUALITY_TABLE)
+    return published
+
+
+def append_batch(batch: DataFrame, lake: Lake) -> None:
+    """The bronze step of a run: append a batch of bronze rows to the run's history folder."""
+    storage.append_parquet(batch.select(*BRONZE_COLUMNS), lake.bronze)
+
+
+def run_summary(published: dict[str, DataFrame]) -> DataFrame:
+    """One row per published table with its row count."""
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows")
+        for name, df in published.items()
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
