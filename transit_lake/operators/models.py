@@ -93,15 +93,17 @@ def weekday_mean_baseline(
 
 # --- incident risk --------------------------------------------------------------------------
 
-RISK_FEATURES = {
-    "line": F.col("linha"),
-    "subline": F.col("sublinha"),
-    "direction": F.col("pc"),
-    "operator": F.col("concessionaria"),
-    "vehicle": F.col("veiculo"),
-    "hour": utc_hour("saida_ts").cast("string"),
-    "day_type": day_type_code("tipo_dia").cast("string"),
-}
+def risk_features() -> dict[str, F.Column]:
+    """Attributes a trip's risk may depend on, all known before the trip runs."""
+    return {
+        "line": F.col("linha"),
+        "subline": F.col("sublinha"),
+        "direction": F.col("pc"),
+        "operator": F.col("concessionaria"),
+        "vehicle": F.col("veiculo"),
+        "hour": utc_hour("saida_ts").cast("string"),
+        "day_type": day_type_code("tipo_dia").cast("string"),
+    }
 
 
 def incident_label() -> F.Column:
@@ -122,18 +124,19 @@ def incident_risk_model(
     the features' log-odds shifts to the base rate (a naive-Bayes style combination). Only
     allowed attributes of a scored trip are read.
     """
+    features = risk_features()
     trips = silver.where(
         F.col("viagem").isNotNull() & F.col("linha").isNotNull() & F.col("saida_ts").isNotNull()
-    ).select(*TRIP_KEY, *[expr.alias(f"f_{name}") for name, expr in RISK_FEATURES.items()], "ocorrencia")
+    ).select(*TRIP_KEY, *[expr.alias(f"f_{name}") for name, expr in features.items()], "ocorrencia")
     train = trips.where(F.col("viagem") <= F.lit(train_end)).select(
-        *[f"f_{name}" for name in RISK_FEATURES], incident_label().alias("label")
+        *[f"f_{name}" for name in features], incident_label().alias("label")
     )
     base = _scalar(train.agg(F.avg("label").alias("p")), "p")
     base = min(max(base, 1e-6), 1 - 1e-6)
     base_logit = math.log(base / (1 - base))
     scored = trips.where(F.col("viagem").between(F.lit(score_start), F.lit(score_end))).drop("ocorrencia")
     logit = F.lit(base_logit)
-    for name in RISK_FEATURES:
+    for name in features:
         key = f"f_{name}"
         rates = train.groupBy(key).agg(
             (

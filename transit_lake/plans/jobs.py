@@ -30,7 +30,7 @@ from transit_lake.operators.cleaning import keep_survivors
 from transit_lake.operators.cleaning import silver_trips as build_silver
 from transit_lake.plans import incremental, pipeline, upsert
 from transit_lake.plans.pipeline import Lake
-from transit_lake.schema import DAILY_KEY, SILVER_COLUMNS
+from transit_lake.schema import DAILY_KEY, SILVER_COLUMNS, SILVER_SCHEMA
 from transit_lake.sources import storage, tables
 
 # Fixed load time of batches loaded by the ingest jobs: 2025-02-01 00:00:00 UTC.
@@ -342,7 +342,8 @@ def silver_merge_upsert(spark: SparkSession, folder: str) -> DataFrame:
     store = f"{lake.root}/silver/silver_viagens_by_month"
     upsert.write_store(_silver(spark, folder), store)
     batch = pipeline.bronze_rows(tables.read_landed_lines(spark, folder), storage.load_time(DEFAULT_LOAD_EPOCH))
-    return upsert.merge_into_store(spark, store, f"{lake.root}/_staging/merge", batch)
+    upsert.merge_into_store(spark, store, f"{lake.root}/_staging/merge", batch)
+    return upsert.read_store(spark, store, SILVER_SCHEMA).select(*SILVER_COLUMNS)
 
 
 def medallion_full_refresh(spark: SparkSession, folder: str) -> DataFrame:

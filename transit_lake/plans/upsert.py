@@ -69,8 +69,9 @@ def merge_trips(existing: DataFrame, batch_parsed: DataFrame) -> DataFrame:
 
 def merge_into_store(
     spark: SparkSession, store_path: str, staging_path: str, batch_bronze: DataFrame
-) -> DataFrame:
-    """Upsert a bronze batch into a month-partitioned silver store; returns the whole store."""
+) -> list[str]:
+    """Upsert a bronze batch into a month-partitioned silver store; returns the months it
+    rewrote (a short list: one value per service month in the batch)."""
     batch = parse_trips(batch_bronze).withColumn(MONTH_COLUMN, service_month()).checkpoint()
     months = [r[0] for r in batch.select(MONTH_COLUMN).distinct().collect()]
     silver_schema = batch.select(*SILVER_COLUMNS).schema
@@ -90,4 +91,4 @@ def merge_into_store(
         .partitionBy(MONTH_COLUMN)
         .parquet(store_path)
     )
-    return read_store(spark, store_path, silver_schema).select(*SILVER_COLUMNS)
+    return months

@@ -28,3 +28,26 @@ TRIP_KEY = ["viagem", "linha", "sublinha", "saida_ts", "chegada_ts"]
 
 # Grain of the daily service summary.
 DAILY_KEY = ["data", "linha", "sublinha"]
+
+
+def _silver_schema():
+    from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType, TimestampType
+
+    types = {"viagem": DateType(), "ingestion_timestamp": TimestampType(), "saida_ts": TimestampType(),
+             "chegada_ts": TimestampType()}
+    types.update({c: IntegerType() for c in INT_FIELDS})
+    return StructType([StructField(c, types.get(c, StringType()), True) for c in SILVER_COLUMNS])
+
+
+def _bronze_schema():
+    from pyspark.sql.types import StringType, StructField, StructType, TimestampType
+
+    return StructType(
+        [StructField(c, StringType(), True) for c in TRIP_FIELDS]
+        + [StructField(LOAD_TIME, TimestampType(), True)]
+    )
+
+
+# Spark schemas of the bronze and silver trip tables.
+SILVER_SCHEMA = _silver_schema()
+BRONZE_SCHEMA = _bronze_schema()

@@ -76,23 +76,25 @@ def bronze_batch_columns(source_column: str | None = None) -> list[str]:
     return BRONZE_COLUMNS + ([source_column] if source_column else [])
 
 
-def read_landed_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Read trip files as (file_name, line_no, line), numbering lines exactly per file.
+def text_lines(df: DataFrame) -> DataFrame:
+    """Lines of a text file source with the file and split they come from:
+    (line, _path, file_name, _block)."""
+    return df.select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+    )
+
 
-    Files are read line by line in parallel splits. Within a split the lines keep their order,
-    so a line's number is the count of lines in the file's earlier splits plus its index in its
-    own split. The per-split counts form a table with one row per split, which is broadcast.
+def number_lines(lines: DataFrame) -> DataFrame:
+    """(file_name, line_no, line) from :func:`text_lines`, numbering lines exactly per file.
+
+    Within a split the lines keep their order, so a line's number is the count of lines in the
+    file's earlier splits plus its index in its own split. The per-split counts form a table
+    with one row per split, which is broadcast after a size check.
     """
-    raw = (
-        spark.read.text(paths)
-        .select(
-            F.col("value").alias("line"),
-            F.col("_metadata.file_path").alias("_path"),
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_row"),
-        )
-    )
+    raw = lines.withColumn("_row", F.monotonically_increasing_id())
     splits = raw.groupBy("_path", "_block").agg(
         F.min("_row").alias("_first_row"), F.count("*").alias("_n")
     )
@@ -104,3 +106,13 @@ def read_landed_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         (F.col("_offset") + F.col("_row") - F.col("_first_row")).alias("line_no"),
         "line",
     )
+
+
+def read_landed_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Read landed ``.csv`` files as (file_name, line_no, line), line 0 being the header.
+
+    Files are read line by line in parallel splits; the text reader ends a line at '\n',
+    '\r\n' or '\r'.
+    """
+    raw = spark.read.option("pathGlobFilter", "*.csv").text(paths)
+    return number_lines(text_lines(raw))
