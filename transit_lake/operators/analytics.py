@@ -14,6 +14,7 @@ from transit_lake.config import FARE
 from transit_lake.functions.parsing import day_type_code, incident_code, is_non_blank, parse_decimal
 from transit_lake.functions.time import iso_weekday, month_start, trip_duration_minutes, utc_hour
 from transit_lake.operators.joins import fixed_broadcast
+from transit_lake.operators.marts import DISTANCE_SQL
 
 WEEKDAY_COLUMNS = ["mon", "tue", "wed", "thu", "fri", "sat", "sun"]
 
@@ -375,3 +376,176 @@ def day_type_conflicts(silver: DataFrame) -> DataFrame:
     return per_date.where(F.size("codes") >= 2).select(
         "viagem", "codes", "n_trips", (F.col("n_trips") - F.col("_top._n")).alias("n_minority")
     )
+
+
+# --- DuckDB reference SQL over trip_log -----------------------------------------------------
+# Each constant states one summary independently of the DataFrame code, for tests.
+
+
+def _with_silver(select: str) -> str:
+    from transit_lake.operators.cleaning import SILVER_TRIPS_SQL
+
+    return f"WITH silver AS ({SILVER_TRIPS_SQL})\n{select}"
+
+
+DAY_TYPE_CODE_SQL = (
+    "CASE WHEN regexp_full_match(trim(tipo_dia), '[0-9]+') THEN TRY_CAST(trim(tipo_dia) AS INTEGER) END"
+)
+INCIDENT_CODE_SQL = "upper(trim(ocorrencia))"
+
+MONTH_SQL = "CAST(date_trunc('month', viagem) AS DATE)"
+
+PEAK_HOUR_PROFILE_SQL = _with_silver(f"""
+SELECT {DAY_TYPE_CODE_SQL} AS day_type, CAST(hour(saida_ts) AS INTEGER) AS hour,
+       count(*) AS n_trips, CAST(sum(total_usuarios) AS BIGINT) AS riders,
+       avg(total_usuarios) AS avg_riders
+FROM silver WHERE saida_ts IS NOT NULL GROUP BY 1, 2
+""")
+
+CLOSED_TRIP_SHARE_SQL = _with_silver(f"""
+SELECT linha, {MONTH_SQL} AS month, count(*) AS n_trips,
+       count(*) FILTER (WHERE indicador_fechamento = 'F') AS n_closed,
+       CAST(count(*) FILTER (WHERE indicador_fechamento = 'F') AS DOUBLE) / count(*) AS closed_share
+FROM silver WHERE viagem IS NOT NULL GROUP BY 1, 2
+""")
+
+WEEKDAY_DEMAND_SQL = _with_silver("""
+SELECT CAST(isodow(viagem) AS INTEGER) AS weekday, count(DISTINCT viagem) AS n_dates, count(*) AS n_trips,
+       CAST(sum(total_usuarios) AS BIGINT) AS riders,
+       CAST(sum(total_usuarios) AS DOUBLE) / count(DISTINCT viagem) AS riders_per_date,
+       isodow(viagem) IN (6, 7) AS is_weekend
+FROM silver WHERE viagem IS NOT NULL GROUP BY 1, 6
+""")
+
+OPERATOR_SUMMARY_SQL = _with_silver(f"""
+SELECT concessionaria, count(DISTINCT linha) AS n_lines, count(DISTINCT veiculo) AS n_vehicles,
+       count(*) AS n_trips, CAST(sum(total_usuarios) AS BIGINT) AS riders,
+       CAST(sum(total_usuarios) AS BIGINT) * CAST(6.25 AS DOUBLE) AS revenue,
+       count(*) FILTER (WHERE {INCIDENT_CODE_SQL} = 'VI') AS n_vi,
+       count(*) FILTER (WHERE {INCIDENT_CODE_SQL} = 'VN') AS n_vn
+FROM silver GROUP BY 1
+""")
+
+RIDERSHIP_CUBE_SQL = _with_silver(f"""
+SELECT month, linha, day_type, CAST(GROUPING(month, linha, day_type) AS INTEGER) AS gid,
+       count(*) AS n_trips, CAST(sum(total_usuarios) AS BIGINT) AS riders
+FROM (SELECT {MONTH_SQL} AS month, linha, {DAY_TYPE_CODE_SQL} AS day_type, total_usuarios
+      FROM silver WHERE viagem IS NOT NULL)
+GROUP BY CUBE (month, linha, day_type)
+""")
+
+WEEKDAY_PIVOT_BY_LINE_SQL = _with_silver("""
+SELECT linha,
+       CAST(sum(total_usuarios) FILTER (WHERE isodow(viagem) = 1) AS BIGINT) AS mon,
+       CAST(sum(total_usuarios) FILTER (WHERE isodow(viagem) = 2) AS BIGINT) AS tue,
+       CAST(sum(total_usuarios) FILTER (WHERE isodow(viagem) = 3) AS BIGINT) AS wed,
+       CAST(sum(total_usuarios) FILTER (WHERE isodow(viagem) = 4) AS BIGINT) AS thu,
+       CAST(sum(total_usuarios) FILTER (WHERE isodow(viagem) = 5) AS BIGINT) AS fri,
+       CAST(sum(total_usuarios) FILTER (WHERE isodow(viagem) = 6) AS BIGINT) AS sat,
+       CAST(sum(total_usuarios) FILTER (WHERE isodow(viagem) = 7) AS BIGINT) AS sun,
+       CAST(sum(total_usuarios) AS BIGINT) AS total
+FROM silver WHERE viagem IS NOT NULL GROUP BY 1
+""")
+
+LINE_MONTHLY_RIDERSHIP_SQL = _with_silver(f"""
+SELECT linha, {MONTH_SQL} AS month, count(*) AS n_trips, count(DISTINCT veiculo) AS n_vehicles,
+       CAST(sum(total_usuarios) AS BIGINT) AS riders,
+       CAST(sum(total_usuarios) AS BIGINT) * CAST(6.25 AS DOUBLE) AS revenue
+FROM silver WHERE viagem IS NOT NULL GROUP BY 1, 2
+""")
+
+TOP_LINES_BY_MONTH_SQL = _with_silver(f"""
+SELECT month, CAST(rank AS INTEGER) AS rank, linha, riders FROM (
+  SELECT month, linha, riders,
+         row_number() OVER (PARTITION BY month ORDER BY riders DESC, linha ASC) AS rank
+  FROM (SELECT {MONTH_SQL} AS month, linha, CAST(sum(total_usuarios) AS BIGINT) AS riders
+        FROM silver WHERE viagem IS NOT NULL AND linha IS NOT NULL GROUP BY 1, 2)
+  WHERE riders IS NOT NULL
+) WHERE rank <= 10
+""")
+
+DAILY_NETWORK_TOTALS_SQL = _with_silver("""
+SELECT viagem, count(*) AS n_trips, count(DISTINCT linha) AS n_lines, count(DISTINCT veiculo) AS n_vehicles,
+       CAST(sum(total_usuarios) AS BIGINT) AS riders,
+       CAST(sum(total_usuarios) AS BIGINT) * CAST(6.25 AS DOUBLE) AS revenue,
+       count(*) FILTER (WHERE trim(ocorrencia) <> '') AS n_incidents
+FROM silver WHERE viagem IS NOT NULL GROUP BY 1
+""")
+
+INCIDENT_RATE_BY_LINE_SQL = _with_silver(f"""
+SELECT linha, count(*) AS n_trips,
+       count(*) FILTER (WHERE {INCIDENT_CODE_SQL} = 'VI') AS n_vi,
+       count(*) FILTER (WHERE {INCIDENT_CODE_SQL} = 'VN') AS n_vn,
+       1000.0 * count(*) FILTER (WHERE {INCIDENT_CODE_SQL} IN ('VI', 'VN')) / count(*) AS rate_per_1000
+FROM silver GROUP BY 1
+""")
+
+TRIPS_AFTER_MIDNIGHT_SQL = _with_silver("""
+SELECT linha, count(*) AS n_trips, count(*) FILTER (WHERE chegada_ts < saida_ts) AS n_after_midnight,
+       CAST(count(*) FILTER (WHERE chegada_ts < saida_ts) AS DOUBLE) / count(*) AS share
+FROM silver WHERE saida_ts IS NOT NULL AND chegada_ts IS NOT NULL GROUP BY 1
+""")
+
+TURNSTILE_CONSISTENCY_SQL = _with_silver("""
+SELECT linha, count(*) AS n_checked,
+       count(*) FILTER (WHERE CAST(catraca_chegada AS BIGINT) - catraca_saida <> total_usuarios) AS n_mismatch,
+       count(*) FILTER (WHERE CAST(catraca_chegada AS BIGINT) - catraca_saida < 0) AS n_negative,
+       CAST(count(*) FILTER (WHERE CAST(catraca_chegada AS BIGINT) - catraca_saida <> total_usuarios) AS DOUBLE)
+         / count(*) AS mismatch_share
+FROM silver
+WHERE catraca_saida IS NOT NULL AND catraca_chegada IS NOT NULL AND total_usuarios IS NOT NULL
+GROUP BY 1
+""")
+
+DURATION_SQL = (
+    "CAST(epoch(chegada_ts) - epoch(saida_ts) AS BIGINT) // 60"
+    " + CASE WHEN chegada_ts < saida_ts THEN 1440 ELSE 0 END"
+)
+
+TRIP_DURATION_STATS_SQL = _with_silver(f"""
+, d AS (SELECT linha, {DURATION_SQL} AS duration FROM silver
+           WHERE saida_ts IS NOT NULL AND chegada_ts IS NOT NULL),
+     ranked AS (SELECT linha, duration,
+                       count(*) OVER (PARTITION BY linha ORDER BY duration
+                                      RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS upto,
+                       count(*) OVER (PARTITION BY linha) AS n
+                FROM d)
+SELECT linha, max(n) AS n, min(duration) AS min_min, max(duration) AS max_min, avg(duration) AS avg_min,
+       min(duration) FILTER (WHERE upto >= 0.5 * n) AS median_min,
+       min(duration) FILTER (WHERE upto >= 0.9 * n) AS p90_min
+FROM ranked GROUP BY 1
+""")
+
+HEADWAY_BY_LINE_HOUR_SQL = _with_silver("""
+SELECT viagem, linha, sublinha, pc, CAST(hour(saida_ts) AS INTEGER) AS hour, count(*) AS n_gaps,
+       avg(gap) AS avg_headway_min, max(gap) AS max_headway_min
+FROM (SELECT viagem, linha, sublinha, pc, saida_ts,
+             CAST(epoch(saida_ts) - epoch(lag(saida_ts) OVER (PARTITION BY viagem, linha, sublinha, pc
+                                                            ORDER BY saida_ts)) AS BIGINT) // 60 AS gap
+      FROM silver WHERE viagem IS NOT NULL AND saida_ts IS NOT NULL)
+WHERE gap IS NOT NULL GROUP BY 1, 2, 3, 4, 5
+""")
+
+LINE_DIMENSION_SQL = _with_silver(f"""
+, lines AS (SELECT * FROM silver WHERE linha IS NOT NULL),
+     lengths AS (SELECT linha, len, count(*) AS n FROM (
+                   SELECT linha, {DISTANCE_SQL} AS len FROM lines) WHERE len IS NOT NULL GROUP BY 1, 2),
+     best AS (SELECT linha, len AS route_length_m FROM (
+                SELECT *, row_number() OVER (PARTITION BY linha ORDER BY n DESC, len ASC) AS pick
+                FROM lengths) WHERE pick = 1)
+SELECT l.linha,
+       coalesce(list_sort(list_distinct(list(sublinha) FILTER (WHERE sublinha IS NOT NULL))), []) AS sublines,
+       coalesce(list_sort(list_distinct(list(concessionaria) FILTER (WHERE concessionaria IS NOT NULL))), [])
+         AS operators,
+       min(viagem) AS first_date, max(viagem) AS last_date, count(DISTINCT viagem) AS n_service_days,
+       any_value(b.route_length_m) AS route_length_m
+FROM lines l LEFT JOIN best b ON l.linha = b.linha GROUP BY l.linha
+""")
+
+DAY_TYPE_CONFLICTS_SQL = _with_silver(f"""
+, c AS (SELECT viagem, {DAY_TYPE_CODE_SQL} AS code, count(*) AS n FROM silver
+           WHERE viagem IS NOT NULL AND {DAY_TYPE_CODE_SQL} IS NOT NULL GROUP BY 1, 2)
+SELECT viagem, list_sort(list(code)) AS codes, CAST(sum(n) AS BIGINT) AS n_trips,
+       CAST(sum(n) - max(n) AS BIGINT) AS n_minority
+FROM c GROUP BY 1 HAVING count(*) >= 2
+""")

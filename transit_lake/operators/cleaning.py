@@ -81,8 +81,11 @@ def _clock_sql(column: str) -> str:
     )
 
 
-# DuckDB SQL over trip_log: every bronze row typed by the silver rules (no dedup).
-PARSED_TRIPS_SQL = f"""
+def parsed_trips_sql(extra: str = "") -> str:
+    """DuckDB SQL over trip_log typing every row by the silver rules; ``extra`` adds select
+    items evaluated over the raw row (its text columns keep their names there)."""
+    extra_items = f",\n       {extra}" if extra else ""
+    return f"""
 SELECT service_date AS viagem, linha, sublinha, pc, concessionaria, saida, veiculo, chegada,
        {_counter_sql('catraca_saida')} AS catraca_saida,
        {_counter_sql('catraca_chegada')} AS catraca_chegada,
@@ -91,7 +94,7 @@ SELECT service_date AS viagem, linha, sublinha, pc, concessionaria, saida, veicu
        {_counter_sql('total_usuarios')} AS total_usuarios,
        ingestion_timestamp,
        {_clock_sql('saida')} AS saida_ts,
-       {_clock_sql('chegada')} AS chegada_ts
+       {_clock_sql('chegada')} AS chegada_ts{extra_items}
 FROM (
   SELECT *,
          CASE WHEN regexp_full_match(replace(viagem, '-', '/'), '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}')
@@ -100,6 +103,10 @@ FROM (
 )
 """
 
+
+# DuckDB SQL over trip_log: every bronze row typed by the silver rules (no dedup).
+PARSED_TRIPS_SQL = parsed_trips_sql()
+
 # DuckDB SQL over trip_log: the silver trip table, one survivor per trip key.
 SILVER_TRIPS_SQL = f"""
 SELECT * EXCLUDE (_pick) FROM (

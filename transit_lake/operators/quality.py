@@ -89,3 +89,55 @@ def check_required_columns(lines: DataFrame, required: list[str] = REQUIRED_COLU
         violations.alias("violations"),
         (violations == 0).alias("passed"),
     )
+
+
+# --- DuckDB reference SQL over the source tables ---------------------------------------------
+
+
+def _report_sql(name: str, violations: str, source: str) -> str:
+    return (
+        f"SELECT '{name}' AS \"check\", CAST({violations} AS BIGINT) AS violations, "
+        f"CAST({violations} AS BIGINT) = 0 AS passed FROM {source}"
+    )
+
+
+def _silver_source() -> str:
+    from transit_lake.operators.cleaning import SILVER_TRIPS_SQL
+
+    return f"({SILVER_TRIPS_SQL})"
+
+
+def _daily_source() -> str:
+    from transit_lake.operators.marts import DAILY_LINE_SERVICE_SQL
+
+    return f"({DAILY_LINE_SERVICE_SQL})"
+
+
+CHECK_NOT_EMPTY_SQL = _report_sql("not_empty", "CASE WHEN count(*) = 0 THEN 1 ELSE 0 END", "trip_log")
+CHECK_NOT_NULL_SQL = _report_sql("not_null:linha", "count(*) FILTER (WHERE linha IS NULL)", "trip_log")
+CHECK_DATE_RANGE_SQL = _report_sql(
+    "date_range:viagem",
+    "count(*) FILTER (WHERE viagem < DATE '2024-01-01' OR viagem > DATE '2024-12-31')",
+    _silver_source(),
+)
+CHECK_NON_NEGATIVE_SQL = _report_sql(
+    "non_negative:total_usuarios", "count(*) FILTER (WHERE total_usuarios < 0)", _silver_source()
+)
+CHECK_REVENUE_SQL = _report_sql(
+    "revenue",
+    "count(*) FILTER (WHERE faturamento_estimado <> CAST(passageiros_transportados AS DOUBLE) * 6.25)",
+    _daily_source(),
+)
+CHECK_UNIQUE_KEY_SQL = _report_sql(
+    "unique_key:data,linha,sublinha",
+    "count(*) - count(DISTINCT struct_pack(data, linha, sublinha))",
+    _daily_source(),
+)
+CHECK_REQUIRED_COLUMNS_SQL = """
+SELECT 'required_columns:' || file_name AS "check", CAST(violations AS BIGINT) AS violations,
+       violations = 0 AS passed
+FROM (SELECT file_name,
+             4 - len(list_intersect(['LINHA', 'VIAGEM', 'SAIDA', 'CHEGADA'],
+                                    string_split(regexp_replace(line, '\\r$', ''), ';'))) AS violations
+      FROM (SELECT DISTINCT file_name, line FROM landed_lines WHERE line_no = 0))
+"""

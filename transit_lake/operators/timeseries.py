@@ -102,3 +102,56 @@ def line_service_gaps(silver: DataFrame, lo=SERVICE_YEAR_START, hi=SERVICE_YEAR_
         F.date_sub("_next", 1).alias("gap_end"),
         gap_days.cast("int").alias("n_days"),
     )
+
+
+# --- DuckDB reference SQL over trip_log -----------------------------------------------------
+
+
+def _with_daily(select: str) -> str:
+    from transit_lake.operators.cleaning import SILVER_TRIPS_SQL
+
+    return (
+        f"WITH silver AS ({SILVER_TRIPS_SQL}),\n"
+        "daily AS (SELECT linha, viagem, CAST(coalesce(sum(total_usuarios), 0) AS BIGINT) AS daily_riders\n"
+        "          FROM silver WHERE linha IS NOT NULL AND viagem IS NOT NULL GROUP BY 1, 2)\n"
+        f"{select}"
+    )
+
+
+CUMULATIVE_RIDERS_BY_LINE_SQL = _with_daily("""
+SELECT linha, viagem, daily_riders,
+       CAST(sum(daily_riders) OVER (PARTITION BY linha, year(viagem) ORDER BY viagem
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS ytd_riders
+FROM daily
+""")
+
+MOVING_AVERAGE_RIDERS_7D_SQL = _with_daily("""
+SELECT a.linha, a.viagem, a.daily_riders, sum(b.daily_riders) / 7.0 AS avg_7d,
+       CAST(count(*) AS INTEGER) AS n_service_days
+FROM daily a JOIN daily b
+  ON a.linha = b.linha AND b.viagem BETWEEN a.viagem - INTERVAL 6 DAY AND a.viagem
+GROUP BY 1, 2, 3
+""")
+
+DAY_OVER_DAY_CHANGE_SQL = _with_daily("""
+SELECT linha, viagem, daily_riders, prev_date, prev_riders, daily_riders - prev_riders AS change,
+       CASE WHEN prev_riders <> 0 THEN CAST(daily_riders - prev_riders AS DOUBLE) / prev_riders END AS pct_change
+FROM (SELECT *, lag(viagem) OVER (PARTITION BY linha ORDER BY viagem) AS prev_date,
+             lag(daily_riders) OVER (PARTITION BY linha ORDER BY viagem) AS prev_riders FROM daily)
+""")
+
+RIDERSHIP_ANOMALY_DAYS_SQL = _with_daily("""
+SELECT linha, viagem, daily_riders, mean, std, (daily_riders - mean) / std AS z
+FROM (SELECT *, avg(daily_riders) OVER (PARTITION BY linha) AS mean,
+             stddev_pop(daily_riders) OVER (PARTITION BY linha) AS std,
+             count(*) OVER (PARTITION BY linha) AS n FROM daily)
+WHERE n >= 30 AND std > 0 AND abs(daily_riders - mean) > 3 * std
+""")
+
+LINE_SERVICE_GAPS_SQL = _with_daily("""
+SELECT linha, CAST(viagem + INTERVAL 1 DAY AS DATE) AS gap_start, CAST(nxt - INTERVAL 1 DAY AS DATE) AS gap_end,
+       CAST(nxt - viagem - 1 AS INTEGER) AS n_days
+FROM (SELECT linha, viagem, lead(viagem) OVER (PARTITION BY linha ORDER BY viagem) AS nxt
+      FROM daily WHERE viagem BETWEEN DATE '2024-01-01' AND DATE '2024-12-31')
+WHERE nxt - viagem > 1
+""")

@@ -143,3 +143,72 @@ def line_vehicle_components(silver: DataFrame, max_rounds: int = 100) -> DataFra
     return labels.join(sizes, "label").select(
         "linha", F.col("label").alias("component"), "component_size"
     )
+
+
+# --- DuckDB reference SQL over trip_log -----------------------------------------------------
+
+
+def _with_silver(select: str) -> str:
+    from transit_lake.operators.cleaning import SILVER_TRIPS_SQL
+
+    return f"WITH RECURSIVE silver AS ({SILVER_TRIPS_SQL})\n{select}"
+
+
+VEHICLE_LINE_SWITCHES_SQL = _with_silver("""
+SELECT veiculo, viagem, list_sort(list_distinct(list(linha))) AS lines, count(*) AS n_trips
+FROM silver WHERE veiculo IS NOT NULL AND viagem IS NOT NULL AND linha IS NOT NULL
+GROUP BY 1, 2 HAVING count(DISTINCT linha) >= 2
+""")
+
+VEHICLE_DAILY_UTILISATION_SQL = _with_silver("""
+SELECT veiculo, viagem, count(*) AS n_trips, count(DISTINCT linha) AS n_lines,
+       min(saida_ts) AS first_departure, max(chegada_ts) AS last_arrival,
+       sum(CASE WHEN regexp_full_match(extensao, ' *[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+) *')
+                THEN TRY_CAST(trim(extensao) AS DOUBLE) END) AS distance_m,
+       CAST(sum(total_usuarios) AS BIGINT) AS riders
+FROM silver WHERE veiculo IS NOT NULL AND viagem IS NOT NULL GROUP BY 1, 2
+""")
+
+MECHANICAL_FAILURES_BY_VEHICLE_SQL = _with_silver("""
+SELECT veiculo, n_failures, n_trips, CAST(n_failures AS DOUBLE) / n_trips AS failure_rate,
+       first_failure, last_failure
+FROM (SELECT veiculo,
+             count(*) FILTER (WHERE falha_mecanica = 'S' AND trim(ocorrencia) <> '') AS n_failures,
+             count(*) AS n_trips,
+             min(viagem) FILTER (WHERE falha_mecanica = 'S' AND trim(ocorrencia) <> '') AS first_failure,
+             max(viagem) FILTER (WHERE falha_mecanica = 'S' AND trim(ocorrencia) <> '') AS last_failure
+      FROM silver WHERE veiculo IS NOT NULL GROUP BY 1)
+WHERE n_failures > 0
+""")
+
+VEHICLE_DUTY_BLOCKS_SQL = _with_silver("""
+, t AS (
+  SELECT veiculo, viagem, linha, saida_ts,
+         CASE WHEN chegada_ts < saida_ts THEN chegada_ts + INTERVAL 1 DAY ELSE chegada_ts END AS arrival,
+         row_number() OVER w AS seq,
+         lag(CASE WHEN chegada_ts < saida_ts THEN chegada_ts + INTERVAL 1 DAY ELSE chegada_ts END) OVER w AS prev_arrival
+  FROM silver WHERE veiculo IS NOT NULL AND viagem IS NOT NULL AND saida_ts IS NOT NULL
+  WINDOW w AS (PARTITION BY veiculo, viagem ORDER BY saida_ts, chegada_ts NULLS LAST, linha)
+), b AS (
+  SELECT *, CAST(sum(CASE WHEN seq = 1 OR prev_arrival IS NULL
+                               OR epoch(saida_ts) - epoch(prev_arrival) > 3600 THEN 1 ELSE 0 END)
+                 OVER (PARTITION BY veiculo, viagem ORDER BY seq) AS INTEGER) AS block_no
+  FROM t
+)
+SELECT veiculo, viagem, block_no, min(saida_ts) AS first_departure, arg_max_null(arrival, seq) AS last_arrival,
+       count(*) AS n_trips, coalesce(list_sort(list_distinct(list(linha) FILTER (WHERE linha IS NOT NULL))), []) AS lines
+FROM b GROUP BY 1, 2, 3
+""")
+
+LINE_VEHICLE_COMPONENTS_SQL = _with_silver("""
+, edges AS (
+  SELECT DISTINCT linha, veiculo FROM silver WHERE linha IS NOT NULL AND veiculo IS NOT NULL
+), links AS (
+  SELECT DISTINCT a.linha AS src, b.linha AS dst FROM edges a JOIN edges b ON a.veiculo = b.veiculo
+), reach(src, dst) AS (
+  SELECT src, dst FROM links
+  UNION
+  SELECT r.src, l.dst FROM reach r JOIN links l ON r.dst = l.src
+), comp AS (SELECT src AS linha, min(dst) AS component FROM reach GROUP BY 1)
+SELECT linha, component, count(*) OVER (PARTITION BY component) AS component_size FROM comp
+""")
