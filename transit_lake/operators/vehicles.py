@@ -82,7 +82,7 @@ def vehicle_duty_blocks(silver: DataFrame, break_minutes: int = 60) -> DataFrame
         .alias("_arrival"),
     )
     order = Window.partitionBy("veiculo", "viagem").orderBy(
-        F.col("saida_ts").asc(), F.col("chegada_ts").asc_nulls_last(), F.col("linha").asc()
+        F.col("saida_ts").asc(), F.col("chegada_ts").asc_nulls_last(), F.col("linha").asc_nulls_last()
     )
     prev_arrival = F.lag("_arrival").over(order)
     is_first = F.row_number().over(order) == 1
@@ -188,7 +188,7 @@ VEHICLE_DUTY_BLOCKS_SQL = _with_silver("""
          row_number() OVER w AS seq,
          lag(CASE WHEN chegada_ts < saida_ts THEN chegada_ts + INTERVAL 1 DAY ELSE chegada_ts END) OVER w AS prev_arrival
   FROM silver WHERE veiculo IS NOT NULL AND viagem IS NOT NULL AND saida_ts IS NOT NULL
-  WINDOW w AS (PARTITION BY veiculo, viagem ORDER BY saida_ts, chegada_ts NULLS LAST, linha)
+  WINDOW w AS (PARTITION BY veiculo, viagem ORDER BY saida_ts, chegada_ts NULLS LAST, linha NULLS LAST)
 ), b AS (
   SELECT *, CAST(sum(CASE WHEN seq = 1 OR prev_arrival IS NULL
                                OR epoch(saida_ts) - epoch(prev_arrival) > 3600 THEN 1 ELSE 0 END)
