@@ -42,32 +42,73 @@ def line_days(silver: DataFrame, year: int = 2024) -> DataFrame:
     )
 
 
+FORECAST_FACTORS = ["linha", "hour", "day_type"]
+
+
+def _trip_features(silver: DataFrame, year: int = 2024) -> DataFrame:
+    """Trips of the year with a line and date: the factors a forecast may use, and riders."""
+    return silver.where(
+        F.col("linha").isNotNull() & F.col("viagem").isNotNull() & (F.year("viagem") == year)
+    ).select(
+        "linha",
+        "viagem",
+        F.coalesce(utc_hour("saida_ts"), F.lit(-1)).alias("hour"),
+        F.coalesce(day_type_code("tipo_dia"), F.lit(-1)).alias("day_type"),
+        F.coalesce(F.col("total_usuarios"), F.lit(0)).cast("double").alias("riders"),
+    )
+
+
+def _with_factors(
+    trips: DataFrame,
+    factors: dict[str, DataFrame],
+    skip: str | None = None,
+    defaults: dict[str, float] | None = None,
+) -> DataFrame:
+    """Trips with the product of every fitted factor except ``skip``; a value without a
+    factor takes its default (1 unless given)."""
+    defaults = defaults or {}
+    out = trips
+    product = F.lit(1.0)
+    for key, table in factors.items():
+        if key == skip:
+            continue
+        out = out.join(broadcast_if_bounded(table), key, "left")
+        product = product * F.coalesce(F.col(f"_f_{key}"), F.lit(defaults.get(key, 1.0)))
+    return out.withColumn("_others", product)
+
+
 def rider_demand_forecast(
     silver: DataFrame,
     train_end: _dt.date = _dt.date(2024, 10, 31),
     predict_start: _dt.date = _dt.date(2024, 11, 1),
     predict_end: _dt.date = _dt.date(2024, 12, 31),
+    rounds: int = 5,
 ) -> DataFrame:
     """Forecast each line's daily riders from the trips scheduled that day.
 
-    The model is riders = trips x riders-per-trip, the rate learnt per (line, weekday) on
-    the training months, falling back to the line's rate and then the network's. The rate
-    tables hold one row per line and weekday, so they are small and broadcast after a check.
+    Each trip's expected riders is a product of a line level, a departure-hour factor and a
+    day-type factor, fitted on the training months by iterative proportional fitting (each
+    factor in turn set so that fitted riders match observed riders in every one of its
+    groups). A day's forecast is the sum over its trips. Each fitting step is one grouped
+    aggregation over the training trips; the factor tables hold one row per line, hour or day
+    type, are broadcast after a size check and checkpointed every step to keep lineage short.
     """
-    days = line_days(silver)
-    train = days.where(F.col("viagem") <= F.lit(train_end))
-    target = days.where(F.col("viagem").between(F.lit(predict_start), F.lit(predict_end)))
-    by_weekday = train.groupBy("linha", "weekday").agg(
-        F.try_divide(F.sum("riders"), F.sum("trips")).alias("_rate_lw")
-    )
-    by_line = train.groupBy("linha").agg(F.try_divide(F.sum("riders"), F.sum("trips")).alias("_rate_l"))
-    overall = _scalar(train.agg(F.try_divide(F.sum("riders"), F.sum("trips")).alias("r")), "r")
-    scored = target.join(broadcast_if_bounded(by_weekday), ["linha", "weekday"], "left").join(
-        broadcast_if_bounded(by_line), "linha", "left"
-    )
-    rate = F.coalesce(F.col("_rate_lw"), F.col("_rate_l"), F.lit(overall))
-    return scored.select(
-        "linha", "viagem", F.greatest(F.col("trips") * rate, F.lit(0.0)).alias("predicted")
+    trips = _trip_features(silver)
+    train = trips.where(F.col("viagem") <= F.lit(train_end)).checkpoint()
+    factors = {
+        key: train.select(key).distinct().withColumn(f"_f_{key}", F.lit(1.0)) for key in FORECAST_FACTORS
+    }
+    for _ in range(rounds):
+        for key in FORECAST_FACTORS:
+            fitted = _with_factors(train, factors, skip=key).groupBy(key).agg(
+                F.try_divide(F.sum("riders"), F.sum("_others")).alias(f"_f_{key}")
+            )
+            factors[key] = fitted.checkpoint()
+    target = trips.where(F.col("viagem").between(F.lit(predict_start), F.lit(predict_end)))
+    unseen_line = _scalar(factors["linha"].agg(F.avg("_f_linha").alias("m")), "m", 0.0)
+    expected = _with_factors(target, factors, defaults={"linha": unseen_line})
+    return expected.groupBy("linha", "viagem").agg(
+        F.greatest(F.sum("_others"), F.lit(0.0)).alias("predicted")
     )
 
 
@@ -107,7 +148,8 @@ def risk_features() -> dict[str, F.Column]:
 
 
 def incident_label() -> F.Column:
-    return incident_code("ocorrencia").isin("VI", "VN").cast("int")
+    """1 when the trip was interrupted or not run, else 0 (a missing code is no incident)."""
+    return F.coalesce(incident_code("ocorrencia").isin("VI", "VN"), F.lit(False)).cast("int")
 
 
 def incident_risk_model(
