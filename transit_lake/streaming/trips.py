@@ -8,6 +8,9 @@ grouped into batches.
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -121,68 +124,117 @@ def read_daily_summary(spark: SparkSession, gold: str) -> DataFrame:
 # --- incident alerts ------------------------------------------------------------------------
 
 ALERT_COLUMNS = ["linha", "window_start", "window_end", "n_incidents"]
+DAY_SECONDS = 86400
 
 
-def incident_windows(bronze: DataFrame, lateness: str = "45 days", min_incidents: int = 3) -> DataFrame:
-    """Per line and one-day window of departure (aligned to midnight UTC), distinct incident
-    trips, with rows older than the watermark (latest departure seen minus ``lateness``)
-    dropped as late. Duplicate trips are removed with state bounded by the watermark."""
-    parsed = parse_trips(bronze).withWatermark("saida_ts", lateness)
-    incidents = parsed.where(
-        incident_code("ocorrencia").isin("VI", "VN")
-        & F.col("linha").isNotNull()
-        & F.col("saida_ts").isNotNull()
-    ).select(*TRIP_KEY)
-    unique = incidents.dropDuplicates(TRIP_KEY)
-    counts = unique.groupBy("linha", F.window("saida_ts", "1 day").alias("w")).agg(
-        F.count(F.lit(1)).alias("n_incidents")
-    )
-    return counts.where(F.col("n_incidents") >= min_incidents).select(
-        "linha",
-        F.col("w.start").alias("window_start"),
-        F.col("w.end").alias("window_end"),
-        "n_incidents",
-    )
+class AlertState:
+    """State of the alert stream, kept as Parquet folders beside the stream's checkpoint.
 
+    Every micro-batch writes its own ``batch=<id>`` folder in each part (overwritten if the
+    batch is replayed) and reads only folders of earlier batches, so a replay after a failure
+    gives the same state and each alert is emitted once.
 
-def _alert_batch(alerts: str):
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("_day", F.date_format("window_start", "yyyy-MM-dd"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_day")
-            .parquet(f"{alerts}/batch={batch_id}")
+    * ``marks``  - the latest departure seen in each batch (one row per batch);
+    * ``trips``  - distinct incident trip keys kept so far, with their day window;
+    * ``counts`` - per batch, the new distinct incident trips of each (line, day window);
+    * ``alerts`` - the alerts raised by each batch, once per (line, day window).
+    """
+
+    def __init__(self, root: str):
+        self.root = root
+
+    def part(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def earlier(self, spark: SparkSession, name: str, batch_id: int, schema: str) -> DataFrame:
+        try:
+            df = spark.read.schema(f"{schema}, batch long").parquet(self.part(name))
+        except AnalysisException:
+            return spark.createDataFrame([], f"{schema}, batch long")
+        return df.where(F.col("batch") < batch_id)
+
+    def write(self, df: DataFrame, name: str, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(f"{self.part(name)}/batch={batch_id}")
+
+
+def _alert_batch(state: AlertState, lateness_seconds: int, min_incidents: int):
+    key_schema = "viagem date, linha string, sublinha string, saida_ts timestamp, chegada_ts timestamp, window_start timestamp"
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        parsed = parse_trips(batch).select(*TRIP_KEY, "ocorrencia").checkpoint()
+        mark = (
+            state.earlier(spark, "marks", batch_id, "top timestamp")
+            .agg(F.max(F.unix_seconds("top")).alias("m"))
+            .first()["m"]
+        )
+        incidents = parsed.where(
+            incident_code("ocorrencia").isin("VI", "VN") & F.col("linha").isNotNull() & F.col("saida_ts").isNotNull()
+        )
+        if mark is not None:
+            cutoff = F.timestamp_seconds(F.lit(mark - lateness_seconds))
+            incidents = incidents.where(F.col("saida_ts") >= cutoff)
+        window = F.timestamp_seconds(F.floor(F.unix_seconds("saida_ts") / DAY_SECONDS) * DAY_SECONDS)
+        keys = incidents.select(*TRIP_KEY, window.alias("window_start")).distinct()
+        seen = state.earlier(spark, "trips", batch_id, key_schema)
+        if mark is not None:
+            seen = seen.where(F.col("window_start") >= F.timestamp_seconds(
+                F.lit((mark - lateness_seconds) // DAY_SECONDS * DAY_SECONDS)))
+        same = reduce(lambda a, b: a & b, [keys[k].eqNullSafe(seen[k]) for k in TRIP_KEY])
+        new_keys = keys.join(seen, same, "left_anti").checkpoint()
+        state.write(new_keys, "trips", batch_id)
+        increments = new_keys.groupBy("linha", "window_start").agg(F.count(F.lit(1)).alias("n_new"))
+        state.write(increments, "counts", batch_id)
+        before = state.earlier(spark, "counts", batch_id, "linha string, window_start timestamp, n_new long")
+        totals_before = before.groupBy("linha", "window_start").agg(F.sum("n_new").alias("n_before"))
+        crossed = (
+            increments.join(totals_before, ["linha", "window_start"], "left")
+            .select("linha", "window_start",
+                    (F.coalesce("n_before", F.lit(0)) + F.col("n_new")).alias("n_incidents"),
+                    F.coalesce("n_before", F.lit(0)).alias("n_before"))
+            .where((F.col("n_incidents") >= min_incidents) & (F.col("n_before") < min_incidents))
+            .drop("n_before")
         )
+        state.write(crossed, "alerts", batch_id)
+        state.write(parsed.agg(F.max("saida_ts").alias("top")), "marks", batch_id)
 
-    return publish
+    return process
 
 
 def start_incident_alerts(
     spark: SparkSession,
     bronze_dir: str,
     schema: StructType,
-    alerts: str,
+    state_dir: str,
     checkpoint_dir: str,
-    files_per_batch: int = 1,
+    lateness_days: int = 45,
+    min_incidents: int = 3,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Raise alerts for line-days with at least three incident trips. Each micro-batch writes
-    the windows it changed into its own folder; the latest value per window is the alert."""
-    stream = incident_windows(bronze_stream(spark, bronze_dir, schema, files_per_batch))
+    """Raise an alert once for each line and one-day window of departure (aligned to midnight
+    UTC) holding ``min_incidents`` or more distinct incident trips.
+
+    One load per micro-batch. The watermark of a load is the latest departure over all earlier
+    loads minus ``lateness_days``; incident rows older than it are dropped as late. Distinct
+    trips are tracked across batches, and only the windows a batch touches are re-counted.
+    """
     writer = (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(_alert_batch(alerts))
+        bronze_stream(spark, bronze_dir, schema, files_per_batch=1)
+        .writeStream.foreachBatch(_alert_batch(AlertState(state_dir), lateness_days * DAY_SECONDS, min_incidents))
         .option("checkpointLocation", checkpoint_dir)
     )
     return _run(writer, available_now)
 
 
-def read_alerts(spark: SparkSession, alerts: str) -> DataFrame:
-    """Current alerts: for each (line, window) the count of the latest batch that changed it."""
-    raw = spark.read.parquet(alerts)
-    latest = raw.groupBy("linha", "window_start").agg(
-        F.max_by(F.struct("window_end", "n_incidents"), F.col("batch")).alias("_a")
+def read_alerts(spark: SparkSession, state_dir: str, min_incidents: int = 3) -> DataFrame:
+    """Alerts with their current count of distinct incident trips."""
+    state = AlertState(state_dir)
+    totals = spark.read.parquet(state.part("counts")).groupBy("linha", "window_start").agg(
+        F.sum("n_new").alias("n_incidents")
+    )
+    return totals.where(F.col("n_incidents") >= min_incidents).select(
+        "linha",
+        "window_start",
+        (F.col("window_start") + F.expr("INTERVAL 1 DAY")).alias("window_end"),
+        "n_incidents",
     )
-    return latest.select("linha", "window_start", F.col("_a.window_end").alias("window_end"),
-                         F.col("_a.n_incidents").alias("n_incidents"))
