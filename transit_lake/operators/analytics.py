@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from transit_lake.config import FARE
 from transit_lake.functions.parsing import day_type_code, incident_code, is_non_blank, parse_decimal
-from transit_lake.functions.time import iso_weekday, month_start, trip_duration_minutes, utc_hour
+from transit_lake.functions.time import (
+    iso_weekday,
+    minutes_between,
+    month_start,
+    trip_duration_minutes,
+    utc_hour,
+)
 from transit_lake.operators.joins import fixed_broadcast
 from transit_lake.operators.marts import DISTANCE_SQL
 
@@ -282,25 +288,42 @@ def trip_duration_stats(silver: DataFrame) -> DataFrame:
 
 def headway_by_line_hour(silver: DataFrame) -> DataFrame:
     """Average and longest gap between consecutive departures per line, sub-line, direction,
-    date and hour. Gaps are computed inside each (date, line, sub-line, direction) group,
-    so even the busiest line is split by date and direction."""
+    date and hour; each gap is counted in the hour of the later departure.
+
+    Departures are whole minutes on their service date, so trips are first counted per
+    (date, line, sub-line, direction, minute) with a map-side partial aggregation. The ordered
+    window then sees at most 1,440 rows per group however many trips the group holds, and a
+    busy line never sends its trips to a single task. At a minute with ``n`` departures the
+    first one's gap reaches back to the previous occupied minute and the other ``n - 1`` gaps
+    are zero.
+    """
     group = ["viagem", "linha", "sublinha", "pc"]
-    w = Window.partitionBy(*group).orderBy("saida_ts")
-    gaps = (
+    per_minute = (
         silver.where(F.col("viagem").isNotNull() & F.col("saida_ts").isNotNull())
-        .select(*group, "saida_ts", F.lag("saida_ts").over(w).alias("_prev"))
-        .where(F.col("_prev").isNotNull())
+        .groupBy(*group, "saida_ts")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    w = Window.partitionBy(*group).orderBy("saida_ts")
+    gap = minutes_between(F.lag("saida_ts").over(w), "saida_ts")
+    gaps = per_minute.select(*group, utc_hour("saida_ts").alias("hour"), "_n", gap.alias("_gap"))
+    n_gaps = F.col("_n") - 1 + F.when(F.col("_gap").isNotNull(), 1).otherwise(0)
+    longest = F.greatest(F.col("_gap"), F.when(F.col("_n") > 1, F.lit(0).cast("bigint")))
+    return (
+        gaps.groupBy(*group, "hour")
+        .agg(
+            F.sum(n_gaps).alias("n_gaps"),
+            F.sum(F.coalesce(F.col("_gap"), F.lit(0))).alias("_total"),
+            F.max(longest).alias("max_headway_min"),
+        )
+        .where(F.col("n_gaps") > 0)
         .select(
             *group,
-            utc_hour("saida_ts").alias("hour"),
-            ((F.unix_seconds("saida_ts") - F.unix_seconds("_prev")) / 60).cast("bigint").alias("gap"),
+            "hour",
+            "n_gaps",
+            (F.col("_total") / F.col("n_gaps")).alias("avg_headway_min"),
+            "max_headway_min",
         )
     )
-    return gaps.groupBy(*group, "hour").agg(
-        F.count(F.lit(1)).alias("n_gaps"),
-        F.avg("gap").alias("avg_headway_min"),
-        F.max("gap").alias("max_headway_min"),
-    )
 
 
 def line_dimension(silver: DataFrame) -> DataFrame:

@@ -64,54 +64,79 @@ def mechanical_failures_by_vehicle(silver: DataFrame) -> DataFrame:
 def vehicle_duty_blocks(silver: DataFrame, break_minutes: int = 60) -> DataFrame:
     """Split each vehicle's day into duty blocks separated by breaks over ``break_minutes``.
 
-    Trips are ordered inside each (vehicle, date) group; a running sum of block starts numbers
-    the blocks, then one aggregation summarises each block.
+    Trips are ordered per (vehicle, date) by departure, arrival (NULL last) and line. Trips
+    equal in all three are first merged into one run with a count, a map-side combinable
+    aggregation, so repeated trips never reach the ordered window one by one. Inside a run of
+    ``n`` trips with a known arrival no trip departs after that arrival, so the run stays in
+    one block; when the arrival is NULL each of the other ``n - 1`` trips starts a block of
+    its own. A running sum of block starts over the runs numbers the blocks, then one
+    aggregation summarises each block.
     """
     trips = silver.where(
         F.col("veiculo").isNotNull() & F.col("viagem").isNotNull() & F.col("saida_ts").isNotNull()
-    ).select(
-        "veiculo",
-        "viagem",
-        "linha",
-        "saida_ts",
-        "chegada_ts",
-        F.when(
-            F.col("chegada_ts") < F.col("saida_ts"), F.col("chegada_ts") + F.expr("INTERVAL 1 DAY")
+    )
+    runs = (
+        trips.groupBy("veiculo", "viagem", "saida_ts", "chegada_ts", "linha")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn(
+            "_arrival",
+            F.when(
+                F.col("chegada_ts") < F.col("saida_ts"),
+                F.col("chegada_ts") + F.expr("INTERVAL 1 DAY"),
+            ).otherwise(F.col("chegada_ts")),
         )
-        .otherwise(F.col("chegada_ts"))
-        .alias("_arrival"),
     )
     order = Window.partitionBy("veiculo", "viagem").orderBy(
         F.col("saida_ts").asc(), F.col("chegada_ts").asc_nulls_last(), F.col("linha").asc_nulls_last()
     )
     prev_arrival = F.lag("_arrival").over(order)
-    is_first = F.row_number().over(order) == 1
+    seq = F.row_number().over(order)
     starts = F.when(
-        is_first
+        (seq == 1)
         | prev_arrival.isNull()
         | (F.unix_seconds("saida_ts") - F.unix_seconds(prev_arrival) > break_minutes * 60),
         1,
     ).otherwise(0)
-    flagged = trips.select("*", starts.alias("_start"), F.row_number().over(order).alias("_seq"))
+    extra = F.when(F.col("_arrival").isNull(), F.col("_n") - 1).otherwise(0)
+    flagged = runs.select(
+        "*", seq.alias("_seq"), (starts + extra).alias("_starts"), extra.alias("_extra")
+    )
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = flagged.withColumn("block_no", F.sum("_start").over(running).cast("int"))
-    return numbered.groupBy("veiculo", "viagem", "block_no").agg(
-        F.min("saida_ts").alias("first_departure"),
-        F.max_by("_arrival", "_seq").alias("last_arrival"),
-        F.count(F.lit(1)).alias("n_trips"),
-        F.array_sort(F.collect_set("linha")).alias("lines"),
+    numbered = flagged.withColumn("_last_block", F.sum("_starts").over(running).cast("int"))
+    first_block = (F.col("_last_block") - F.col("_extra")).cast("int")
+    kept = ["veiculo", "viagem", "saida_ts", "_arrival", "linha", "_seq"]
+    heads = numbered.select(
+        *kept,
+        first_block.alias("block_no"),
+        F.when(F.col("_arrival").isNull(), F.lit(1)).otherwise(F.col("_n")).alias("_trips"),
+    )
+    singles = numbered.where(F.col("_extra") > 0).select(
+        *kept,
+        F.explode(F.sequence(first_block + 1, F.col("_last_block"))).alias("block_no"),
+        F.lit(1).alias("_trips"),
+    )
+    return (
+        heads.unionByName(singles)
+        .groupBy("veiculo", "viagem", "block_no")
+        .agg(
+            F.min("saida_ts").alias("first_departure"),
+            F.max_by("_arrival", "_seq").alias("last_arrival"),
+            F.sum("_trips").alias("n_trips"),
+            F.array_sort(F.collect_set("linha")).alias("lines"),
+        )
     )
 
 
-def line_vehicle_components(silver: DataFrame, max_rounds: int = 100) -> DataFrame:
+def line_vehicle_components(silver: DataFrame) -> DataFrame:
     """Connected components of lines, two lines linked when some vehicle served both.
 
     Minimum-label propagation over the bipartite (line, vehicle) edge list: each round a
     vehicle takes the smallest label of its lines and a line the smallest label of its
     vehicles. No line-to-line pairs are ever formed, so a vehicle serving many lines costs
     one edge per line. Each round's labels (one row per line) are checkpointed to the shared
-    checkpoint folder, which cuts lineage and survives executor loss; the loop stops
-    when no label changes (and fails rather than return a partial answer).
+    checkpoint folder, which cuts lineage and survives executor loss. A label moves one
+    vehicle hop per round, so the loop ends, when no label changes, after at most the
+    component's diameter plus one rounds.
     """
     edges = (
         silver.where(F.col("linha").isNotNull() & F.col("veiculo").isNotNull())
@@ -120,7 +145,7 @@ def line_vehicle_components(silver: DataFrame, max_rounds: int = 100) -> DataFra
     )
     edges = edges.checkpoint()
     labels = edges.select("linha").distinct().withColumn("label", F.col("linha"))
-    for _ in range(max_rounds):
+    while True:
         vehicle_labels = (
             edges.join(labels, "linha").groupBy("veiculo").agg(F.min("label").alias("_vlabel"))
         )
@@ -137,8 +162,6 @@ def line_vehicle_components(silver: DataFrame, max_rounds: int = 100) -> DataFra
         labels = updated.select("linha", "label")
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         "linha", F.col("label").alias("component"), "component_size"

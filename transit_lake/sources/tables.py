@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from transit_lake.schema import BRONZE_COLUMNS
 
@@ -15,13 +16,31 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread_thin_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has task slots.
+
+    Parquet splits at row-group boundaries, so a small history written as one row group is
+    read, typed and sorted by a single task. When that happens the rows are hash-partitioned
+    over all columns (deterministic, so a retried task gets the same rows) to the default
+    parallelism. A large history already has more splits than slots and is left untouched:
+    shuffling it only to spread it would cost more than it saves.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots, F.xxhash64(*df.columns))
+
+
 def read_trip_log(spark: SparkSession, folder: str) -> DataFrame:
     """The bronze trip history of a source folder, in bronze column order."""
-    return read_table(spark, folder, "trip_log").select(*BRONZE_COLUMNS)
+    return spread_thin_scan(read_table(spark, folder, "trip_log").select(*BRONZE_COLUMNS))
 
 
 def read_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "landed_lines").select("file_name", "line_no", "line")
+    """Every physical line of the landed trip files."""
+    return spread_thin_scan(
+        read_table(spark, folder, "landed_lines").select("file_name", "line_no", "line")
+    )
 
 
 def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
