@@ -2,9 +2,12 @@
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows
+from transit_lake.functions.headers import normalize_column_names
 from transit_lake.operators import landing_checks
 from transit_lake.schema import BRONZE_COLUMNS
 from transit_lake.sources import storage, tables
@@ -91,3 +94,26 @@ def test_ragged_rows(spark):
             ("z.csv", 1, "1")]
     got = landing_checks.ragged_row_report(_lines(spark, rows)).collect()
     assert sorted((r.line_no, r.expected, r.actual) for r in got) == [(2, 3, 2), (3, 3, 4)]
+
+
+def test_csv_reader_keeps_text_and_header_names(spark, tmp_path):
+    folder = tmp_path / "csv"
+    folder.mkdir()
+    (folder / "a.csv").write_text(" VIAGEM ;LINHA;TOTAL USUARIOS;\n05/03/2024;0012; 7 ;\n", encoding="utf-8")
+    (folder / "b.csv").write_text(" VIAGEM ;LINHA;TOTAL USUARIOS;\n06-03-2024;ES72B;n/d;\n", encoding="utf-8")
+    raw = storage.read_csv(spark, str(folder))
+    assert all(t == "string" for _, t in raw.dtypes)
+    out = normalize_column_names(raw)
+    assert out.columns == ["viagem", "linha", "total_usuarios", "c3"]
+    rows = sorted(tuple(r)[:3] for r in out.collect())
+    assert rows == [("05/03/2024", "0012", " 7 "), ("06-03-2024", "ES72B", "n/d")]
+
+
+def test_strict_csv_headers_reject_reordered_files(spark, tmp_path):
+    folder = tmp_path / "strict"
+    folder.mkdir()
+    (folder / "a.csv").write_text("VIAGEM;LINHA\n05/03/2024;L1\n", encoding="utf-8")
+    (folder / "b.csv").write_text("LINHA;VIAGEM\nL2;06/03/2024\n", encoding="utf-8")
+    assert storage.read_csv(spark, str(folder)).count() == 2
+    with pytest.raises(Exception):
+        storage.read_csv(spark, str(folder), strict_headers=True).collect()

@@ -8,7 +8,7 @@ with NULLs last, which makes the result independent of partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transit_lake.functions.parsing import (
@@ -51,6 +51,24 @@ def survivor_order(key: list[str] = TRIP_KEY):
     return [F.col(LOAD_TIME).desc_nulls_last()] + [F.col(c).asc_nulls_last() for c in rest]
 
 
+def survivor_rank(key: list[str] = TRIP_KEY, earliest_load: bool = False) -> Column:
+    """A struct whose smallest value among a key's rows marks the survivor of
+    :func:`survivor_order`; with ``earliest_load`` the earliest load is preferred instead of
+    the latest, the rest of the order unchanged.
+
+    Each column contributes (is NULL, value), so NULLs sort last; the load time enters as
+    signed epoch microseconds. Used with ``min_by`` it picks a row's value in a grouped
+    aggregation, which Spark partially aggregates before the shuffle, so even a key held by
+    a large share of all rows sends one row per map task.
+    """
+    micros = F.unix_micros(F.col(LOAD_TIME))
+    fields = [F.col(LOAD_TIME).isNull(), micros if earliest_load else -micros]
+    for c in SILVER_COLUMNS:
+        if c not in key and c != LOAD_TIME:
+            fields += [F.col(c).isNull(), F.col(c)]
+    return F.struct(*[f.alias(f"_{i}") for i, f in enumerate(fields)])
+
+
 def keep_survivors(trips: DataFrame, key: list[str] = TRIP_KEY) -> DataFrame:
     """One row per key (NULL equal to NULL), chosen by :func:`survivor_order`.
 

@@ -18,6 +18,7 @@ from transit_lake.operators.cleaning import silver_trips
 from transit_lake.schema import BRONZE_COLUMNS, DAILY_KEY
 from transit_lake.sources import storage
 from transit_lake.sources.landing import bronze_rows
+from transit_lake.sources.tables import spread_thin_scan
 
 
 @dataclass(frozen=True)
@@ -144,7 +145,7 @@ def quality_report(
 
 def read_bronze_history(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Bronze as the union of its folders (the existing history and new batches)."""
-    return spark.read.parquet(*paths).select(*BRONZE_COLUMNS)
+    return spread_thin_scan(spark.read.parquet(*paths).select(*BRONZE_COLUMNS))
 
 
 def publish_layers(

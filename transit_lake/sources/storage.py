@@ -58,6 +58,33 @@ def publish_table(
     return df.sparkSession.table(name)
 
 
+def read_csv(
+    spark: SparkSession,
+    paths: str | list[str],
+    sep: str = ";",
+    header: bool = True,
+    encoding: str = "UTF-8",
+    strict_headers: bool = False,
+) -> DataFrame:
+    """Delimited text files as all-text columns named by the header; types are never inferred.
+
+    Columns are matched by position against the first file's header. ``strict_headers``
+    makes Spark compare every file's header with it and fail on a mismatch (reordered or
+    renamed columns); it is off by default because it also rejects a valid header that ends
+    in a separator. For folders whose files disagree on their headers, read them line by line
+    with :func:`transit_lake.sources.landing.read_landed_lines`, which maps each file by its
+    own header.
+    """
+    reader = (
+        spark.read.option("sep", sep)
+        .option("header", header)
+        .option("encoding", encoding)
+        .option("inferSchema", False)
+        .option("enforceSchema", not strict_headers)
+    )
+    return reader.csv(paths)
+
+
 def append_parquet(df: DataFrame, path: str) -> None:
     """Add a batch to a Parquet folder, keeping every earlier batch."""
     df.write.mode("append").parquet(path)
