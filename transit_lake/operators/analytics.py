@@ -11,7 +11,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transit_lake.config import FARE
-from transit_lake.functions.parsing import day_type_code, incident_code, is_non_blank, parse_decimal
+from transit_lake.functions.parsing import (
+    day_type_code,
+    incident_code,
+    is_non_blank,
+    parse_decimal,
+    parse_service_date,
+)
 from transit_lake.functions.time import (
     iso_weekday,
     minutes_between,
@@ -55,6 +61,47 @@ def closed_trip_share(silver: DataFrame) -> DataFrame:
     )
 
 
+def closing_lag_by_month(silver: DataFrame, prompt_days: int = 3) -> DataFrame:
+    """How quickly trip records are closed, per service month.
+
+    Over closed records (indicator exactly 'F', as in the daily summary): how many there are,
+    how many carry a readable closing date (the service-date rule), the mean and longest lag in
+    days from service date to closing date, how many closed within ``prompt_days`` days, and
+    how many claim a closing date before their service date. A month whose records are still
+    closing late is not final yet.
+    """
+    lag = F.datediff(parse_service_date("data_fechamento"), F.col("viagem"))
+    closed = silver.where(
+        F.col("viagem").isNotNull() & (F.col("indicador_fechamento") == "F")
+    ).select(month_start("viagem").alias("month"), lag.alias("_lag"))
+    return closed.groupBy("month").agg(
+        F.count(F.lit(1)).alias("n_closed"),
+        F.count("_lag").alias("n_dated"),
+        F.avg("_lag").alias("avg_lag_days"),
+        F.max("_lag").alias("max_lag_days"),
+        F.count_if(F.col("_lag").between(0, prompt_days)).alias("n_prompt"),
+        F.count_if(F.col("_lag") < 0).alias("n_before_service"),
+    )
+
+
+def riders_per_km_by_line(silver: DataFrame) -> DataFrame:
+    """Riders per kilometre run, per line and month: the network's productivity measure.
+
+    Distance is the trip length in metres read as in the daily summary; riders per km is NULL
+    when no distance is known or it sums to zero.
+    """
+    return (
+        silver.where(F.col("viagem").isNotNull() & F.col("linha").isNotNull())
+        .groupBy("linha", month_start("viagem").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("n_trips"),
+            (F.sum(parse_decimal("extensao")) / 1000).alias("km"),
+            F.sum("total_usuarios").alias("riders"),
+        )
+        .withColumn("riders_per_km", F.try_divide(F.col("riders"), F.nullif(F.col("km"), F.lit(0.0))))
+    )
+
+
 def weekday_demand(silver: DataFrame) -> DataFrame:
     """Riders and trips per weekday, with the average per service date."""
     return (
@@ -432,6 +479,29 @@ SELECT linha, {MONTH_SQL} AS month, count(*) AS n_trips,
 FROM silver WHERE viagem IS NOT NULL GROUP BY 1, 2
 """)
 
+CLOSING_DATE_SQL = (
+    "CASE WHEN regexp_full_match(replace(data_fechamento, '-', '/'), '[0-9]{2}/[0-9]{2}/[0-9]{4}') "
+    "THEN CAST(try_strptime(replace(data_fechamento, '-', '/'), '%d/%m/%Y') AS DATE) END"
+)
+
+CLOSING_LAG_BY_MONTH_SQL = _with_silver(f"""
+SELECT month, count(*) AS n_closed, count(lag) AS n_dated, avg(lag) AS avg_lag_days,
+       max(lag) AS max_lag_days,
+       count(*) FILTER (WHERE lag BETWEEN 0 AND 3) AS n_prompt,
+       count(*) FILTER (WHERE lag < 0) AS n_before_service
+FROM (SELECT {MONTH_SQL} AS month, CAST(date_diff('day', viagem, {CLOSING_DATE_SQL}) AS INTEGER) AS lag
+      FROM silver WHERE viagem IS NOT NULL AND indicador_fechamento = 'F')
+GROUP BY 1
+""")
+
+RIDERS_PER_KM_BY_LINE_SQL = _with_silver(f"""
+SELECT linha, month, n_trips, km, riders,
+       CASE WHEN km IS NULL OR km = 0 THEN NULL ELSE riders / km END AS riders_per_km
+FROM (SELECT linha, {MONTH_SQL} AS month, count(*) AS n_trips, sum({DISTANCE_SQL}) / 1000 AS km,
+             CAST(sum(total_usuarios) AS BIGINT) AS riders
+      FROM silver WHERE viagem IS NOT NULL AND linha IS NOT NULL GROUP BY 1, 2)
+""")
+
 WEEKDAY_DEMAND_SQL = _with_silver("""
 SELECT CAST(isodow(viagem) AS INTEGER) AS weekday, count(DISTINCT viagem) AS n_dates, count(*) AS n_trips,
        CAST(sum(total_usuarios) AS BIGINT) AS riders,

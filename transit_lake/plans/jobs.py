@@ -174,6 +174,8 @@ def _over_silver(operator):
 
 peak_hour_profile = _over_silver(analytics.peak_hour_profile)
 closed_trip_share = _over_silver(analytics.closed_trip_share)
+closing_lag_by_month = _over_silver(analytics.closing_lag_by_month)
+riders_per_km_by_line = _over_silver(analytics.riders_per_km_by_line)
 weekday_demand = _over_silver(analytics.weekday_demand)
 operator_summary = _over_silver(analytics.operator_summary)
 ridership_cube = _over_silver(analytics.ridership_cube)
