@@ -1,9 +1,9 @@
 """Bronze -> silver: typing the trip text and keeping one row per trip.
 
-The reference pipeline of the city feeds bronze with every load ever appended, so the same trip
-arrives several times (re-appended months, late files, corrected re-deliveries). Silver keeps
-one survivor per trip key: the latest load, then the smallest remaining values in column order
-with NULLs last, which makes the result independent of partitioning.
+Bronze holds every load ever appended, so the same trip arrives several times (re-appended
+months, late files, corrected re-deliveries). Silver keeps one survivor per trip key: the
+latest load, then the smallest remaining values in column order with NULLs last, which makes
+the result independent of partitioning.
 """
 
 from __future__ import annotations

@@ -118,7 +118,7 @@ def weekday_mean_baseline(
     predict_start: _dt.date = _dt.date(2024, 11, 1),
     predict_end: _dt.date = _dt.date(2024, 12, 31),
 ) -> DataFrame:
-    """The reference forecast: the line's mean training riders on the same weekday."""
+    """The baseline forecast: the line's mean training riders on the same weekday."""
     days = line_days(silver)
     train = days.where(F.col("viagem") <= F.lit(train_end))
     target = days.where(F.col("viagem").between(F.lit(predict_start), F.lit(predict_end)))
