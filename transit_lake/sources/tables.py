@@ -23,7 +23,8 @@ def spread_thin_scan(df: DataFrame) -> DataFrame:
     read, typed and sorted by a single task. When that happens the rows are hash-partitioned
     over all columns (deterministic, so a retried task gets the same rows) to the default
     parallelism. A large history already has more splits than slots and is left untouched:
-    shuffling it only to spread it would cost more than it saves.
+    shuffling it only to spread it would cost more than it saves. Meant for a plain scan,
+    whose splits are counted by planning it, without running anything.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= slots:
