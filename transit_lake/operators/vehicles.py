@@ -103,27 +103,23 @@ def vehicle_duty_blocks(silver: DataFrame, break_minutes: int = 60) -> DataFrame
     )
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     numbered = flagged.withColumn("_last_block", F.sum("_starts").over(running).cast("int"))
-    first_block = (F.col("_last_block") - F.col("_extra")).cast("int")
-    kept = ["veiculo", "viagem", "saida_ts", "_arrival", "linha", "_seq"]
-    heads = numbered.select(
-        *kept,
-        first_block.alias("block_no"),
+    # A run covers blocks first..last: one block for a known arrival, n singletons without.
+    blocks = F.sequence((F.col("_last_block") - F.col("_extra")).cast("int"), F.col("_last_block"))
+    per_block = numbered.select(
+        "veiculo",
+        "viagem",
+        "saida_ts",
+        "_arrival",
+        "linha",
+        "_seq",
+        F.explode(blocks).alias("block_no"),
         F.when(F.col("_arrival").isNull(), F.lit(1)).otherwise(F.col("_n")).alias("_trips"),
     )
-    singles = numbered.where(F.col("_extra") > 0).select(
-        *kept,
-        F.explode(F.sequence(first_block + 1, F.col("_last_block"))).alias("block_no"),
-        F.lit(1).alias("_trips"),
-    )
-    return (
-        heads.unionByName(singles)
-        .groupBy("veiculo", "viagem", "block_no")
-        .agg(
-            F.min("saida_ts").alias("first_departure"),
-            F.max_by("_arrival", "_seq").alias("last_arrival"),
-            F.sum("_trips").alias("n_trips"),
-            F.array_sort(F.collect_set("linha")).alias("lines"),
-        )
+    return per_block.groupBy("veiculo", "viagem", "block_no").agg(
+        F.min("saida_ts").alias("first_departure"),
+        F.max_by("_arrival", "_seq").alias("last_arrival"),
+        F.sum("_trips").alias("n_trips"),
+        F.array_sort(F.collect_set("linha")).alias("lines"),
     )
 
 
