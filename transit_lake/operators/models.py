@@ -9,7 +9,7 @@ import math
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transit_lake.functions.parsing import day_type_code, incident_code, is_non_blank
@@ -77,6 +77,34 @@ def _with_factors(
     return out.withColumn("_others", product)
 
 
+def fit_factors(cells: DataFrame, rounds: int = 5) -> dict[str, DataFrame]:
+    """Multiplicative factors per line, hour and day type fitted to cell totals
+    (riders, _trips) by iterative proportional fitting.
+
+    Each step sets one factor so that, in every group of its key, fitted riders (trips times
+    the product of all factors) equal observed riders. A step is a window over the cells
+    partitioned by that key, so a round is three shuffles of the cell table and the whole fit
+    is one linear plan; it is checkpointed once at the end. A factor with no defined value
+    (zero fitted trips) counts as 1 in the other steps.
+    """
+    fitted = cells.select(
+        *FORECAST_FACTORS, "riders", "_trips", *[F.lit(1.0).alias(f"_f_{k}") for k in FORECAST_FACTORS]
+    )
+    for _ in range(rounds):
+        for key in FORECAST_FACTORS:
+            others = F.lit(1.0)
+            for other in FORECAST_FACTORS:
+                if other != key:
+                    others = others * F.coalesce(F.col(f"_f_{other}"), F.lit(1.0))
+            group = Window.partitionBy(key)
+            fitted = fitted.withColumn(
+                f"_f_{key}",
+                F.try_divide(F.sum("riders").over(group), F.sum(F.col("_trips") * others).over(group)),
+            )
+    fitted = fitted.checkpoint()
+    return {key: fitted.select(key, f"_f_{key}").distinct() for key in FORECAST_FACTORS}
+
+
 def rider_demand_forecast(
     silver: DataFrame,
     train_end: _dt.date = _dt.date(2024, 10, 31),
@@ -87,28 +115,32 @@ def rider_demand_forecast(
     """Forecast each line's daily riders from the trips scheduled that day.
 
     Each trip's expected riders is a product of a line level, a departure-hour factor and a
-    day-type factor, fitted on the training months by iterative proportional fitting (each
-    factor in turn set so that fitted riders match observed riders in every one of its
-    groups). A day's forecast is the sum over its trips. Each fitting step is one grouped
-    aggregation over the training trips; the factor tables hold one row per line, hour or day
-    type, are broadcast after a size check and checkpointed every step to keep lineage short.
+    day-type factor, fitted on the training months (:func:`fit_factors`). A day's forecast is
+    the sum over its trips.
+
+    Every trip of one (line, hour, day type) cell has the same expected riders, so the
+    training trips are read once and reduced to cell totals, and the fit runs on that table,
+    whose size is bounded by lines x 25 hours x day types however many trips there are. The
+    days to predict are likewise reduced to trip counts per cell before the factors (one row
+    per line, hour or day type, broadcast after a size check) are applied.
     """
     trips = _trip_features(silver)
-    train = trips.where(F.col("viagem") <= F.lit(train_end)).checkpoint()
-    factors = {
-        key: train.select(key).distinct().withColumn(f"_f_{key}", F.lit(1.0)) for key in FORECAST_FACTORS
-    }
-    for _ in range(rounds):
-        for key in FORECAST_FACTORS:
-            fitted = _with_factors(train, factors, skip=key).groupBy(key).agg(
-                F.try_divide(F.sum("riders"), F.sum("_others")).alias(f"_f_{key}")
-            )
-            factors[key] = fitted.checkpoint()
-    target = trips.where(F.col("viagem").between(F.lit(predict_start), F.lit(predict_end)))
+    cells = (
+        trips.where(F.col("viagem") <= F.lit(train_end))
+        .groupBy(*FORECAST_FACTORS)
+        .agg(F.sum("riders").alias("riders"), F.count(F.lit(1)).cast("double").alias("_trips"))
+        .checkpoint()
+    )
+    factors = fit_factors(cells, rounds)
+    target = (
+        trips.where(F.col("viagem").between(F.lit(predict_start), F.lit(predict_end)))
+        .groupBy("linha", "viagem", "hour", "day_type")
+        .agg(F.count(F.lit(1)).cast("double").alias("_trips"))
+    )
     unseen_line = _scalar(factors["linha"].agg(F.avg("_f_linha").alias("m")), "m", 0.0)
     expected = _with_factors(target, factors, defaults={"linha": unseen_line})
     return expected.groupBy("linha", "viagem").agg(
-        F.greatest(F.sum("_others"), F.lit(0.0)).alias("predicted")
+        F.greatest(F.sum(F.col("_trips") * F.col("_others")), F.lit(0.0)).alias("predicted")
     )
 
 
@@ -165,29 +197,44 @@ def incident_risk_model(
     Each feature value gets a smoothed incident rate from the training months; the score adds
     the features' log-odds shifts to the base rate (a naive-Bayes style combination). Only
     allowed attributes of a scored trip are read.
+
+    All counts come from one pass over the training trips: a grouping-sets aggregation with
+    one set per feature plus the grand total, checkpointed (one row per feature value). Each
+    feature's rates are then broadcast after a size check and joined to the scored trips,
+    NULL matching NULL.
     """
     features = risk_features()
+    keys = [f"f_{name}" for name in features]
     trips = silver.where(
         F.col("viagem").isNotNull() & F.col("linha").isNotNull() & F.col("saida_ts").isNotNull()
     ).select(*TRIP_KEY, *[expr.alias(f"f_{name}") for name, expr in features.items()], "ocorrencia")
-    train = trips.where(F.col("viagem") <= F.lit(train_end)).select(
-        *[f"f_{name}" for name in features], incident_label().alias("label")
+    train = trips.where(F.col("viagem") <= F.lit(train_end)).select(*keys, incident_label().alias("label"))
+    counts = (
+        train.groupingSets([[k] for k in keys] + [[]], *keys)
+        .agg(
+            F.sum("label").alias("_positives"),
+            F.count(F.lit(1)).alias("_n"),
+            *[F.grouping(k).alias(f"_all_{k}") for k in keys],
+        )
+        .checkpoint()
     )
-    base = _scalar(train.agg(F.avg("label").alias("p")), "p")
+    grand_total = F.lit(True)
+    for k in keys:
+        grand_total = grand_total & (F.col(f"_all_{k}") == 1)
+    base = _scalar(counts.where(grand_total).select((F.col("_positives") / F.col("_n")).alias("p")), "p")
     base = min(max(base, 1e-6), 1 - 1e-6)
     base_logit = math.log(base / (1 - base))
     scored = trips.where(F.col("viagem").between(F.lit(score_start), F.lit(score_end))).drop("ocorrencia")
     logit = F.lit(base_logit)
-    for name in features:
-        key = f"f_{name}"
-        rates = train.groupBy(key).agg(
+    for name, key in zip(features, keys):
+        rates = counts.where(F.col(f"_all_{key}") == 0).select(
+            F.col(key).alias(f"_v_{name}"),
             (
-                (F.sum("label") + F.lit(prior_weight * base)) / (F.count(F.lit(1)) + F.lit(prior_weight))
-            ).alias(f"r_{name}")
-        )
-        scored = scored.join(broadcast_if_bounded(rates), scored[key].eqNullSafe(rates[key]), "left").drop(
-            rates[key]
+                (F.col("_positives") + F.lit(prior_weight * base)) / (F.col("_n") + F.lit(prior_weight))
+            ).alias(f"r_{name}"),
         )
+        rates = broadcast_if_bounded(rates)
+        scored = scored.join(rates, scored[key].eqNullSafe(rates[f"_v_{name}"]), "left").drop(f"_v_{name}")
         rate = F.coalesce(F.col(f"r_{name}"), F.lit(base))
         logit = logit + (F.log(rate / (1 - rate)) - F.lit(base_logit))
     return scored.select(*TRIP_KEY, (1 / (1 + F.exp(-logit))).alias("probability"))
@@ -219,8 +266,12 @@ def vehicle_profiles(silver: DataFrame) -> DataFrame:
 
 
 def vehicle_failure_clusters(silver: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
-    """Group vehicles by failure and incident profile with k-means on standardised rates."""
-    profiles = vehicle_profiles(silver)
+    """Group vehicles by failure and incident profile with k-means on standardised rates.
+
+    The profiles (one row per vehicle) are checkpointed, so scaling, every k-means pass and
+    the final assignment read them instead of rebuilding them from the trips.
+    """
+    profiles = vehicle_profiles(silver).checkpoint()
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=PROFILE_COLUMNS, outputCol="_raw"),
