@@ -59,3 +59,19 @@ def test_required_columns(spark):
     )
     got = {r["check"]: (r.violations, r.passed) for r in quality.check_required_columns(lines).collect()}
     assert got == {"required_columns:a.csv": (0, True), "required_columns:b.csv": (3, False)}
+
+
+def test_checks_of_one_table_share_one_aggregation(spark):
+    df = spark.createDataFrame(
+        [("L1", -1), (None, 4), ("L2", None)], "linha string, total_usuarios int"
+    )
+    report = quality.run_checks(
+        df, [quality.not_empty(), quality.not_null("linha"), quality.non_negative("total_usuarios")]
+    )
+    assert [tuple(r) for r in report.collect()] == [
+        ("not_empty", 0, True),
+        ("not_null:linha", 1, False),
+        ("non_negative:total_usuarios", 1, False),
+    ]
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [") == 1

@@ -1,7 +1,8 @@
 """Data-quality checks over any layer.
 
 Each check returns rows of (check, violations, passed) and runs as one aggregation, so a
-check over a huge table is a single scan with map-side partial counts.
+check over a huge table is a single scan with map-side partial counts; :func:`run_checks`
+evaluates several checks of one table in that same single aggregation.
 """
 
 from __future__ import annotations
@@ -18,23 +19,60 @@ from transit_lake.sources.landing import split_fields
 REQUIRED_COLUMNS = ["LINHA", "VIAGEM", "SAIDA", "CHEGADA"]
 
 
-def _report(df: DataFrame, name: str | Column, violations: Column) -> DataFrame:
-    name_col = F.lit(name) if isinstance(name, str) else name
-    return df.agg(violations.cast("bigint").alias("violations")).select(
-        name_col.alias("check"),
-        "violations",
-        (F.col("violations") == 0).alias("passed"),
+def run_checks(df: DataFrame, checks: list[tuple[str, Column]]) -> DataFrame:
+    """Several checks over one table in a single aggregation: one scan with map-side partial
+    counts, then one report row per check, in the order given."""
+    counts = df.agg(*[v.cast("bigint").alias(f"_v{i}") for i, (_, v) in enumerate(checks)])
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(name).alias("check"),
+                F.col(f"_v{i}").alias("violations"),
+                (F.col(f"_v{i}") == 0).alias("passed"),
+            )
+            for i, (name, _) in enumerate(checks)
+        ]
     )
+    return counts.select(F.inline(rows))
 
 
-def check_not_empty(df: DataFrame) -> DataFrame:
+def not_empty() -> tuple[str, Column]:
     """One violation when the table has no row."""
-    return _report(df, "not_empty", F.when(F.count(F.lit(1)) == 0, 1).otherwise(0))
+    return "not_empty", F.when(F.count(F.lit(1)) == 0, 1).otherwise(0)
 
 
-def check_not_null(df: DataFrame, column: str) -> DataFrame:
+def not_null(column: str) -> tuple[str, Column]:
     """Rows whose ``column`` is NULL; blank text is not NULL."""
-    return _report(df, f"not_null:{column}", F.count_if(F.col(column).isNull()))
+    return f"not_null:{column}", F.count_if(F.col(column).isNull())
+
+
+def date_range(
+    column: str, lo: _dt.date = SERVICE_YEAR_START, hi: _dt.date = SERVICE_YEAR_END
+) -> tuple[str, Column]:
+    """Non-NULL dates before ``lo`` or after ``hi`` (both inclusive bounds); NULL passes."""
+    c = F.col(column)
+    return f"date_range:{column}", F.count_if((c < F.lit(lo)) | (c > F.lit(hi)))
+
+
+def non_negative(column: str) -> tuple[str, Column]:
+    """Values below zero; NULL passes."""
+    return f"non_negative:{column}", F.count_if(F.col(column) < 0)
+
+
+def revenue_identity(
+    revenue: str = "faturamento_estimado", riders: str = "passageiros_transportados", fare: float = FARE
+) -> tuple[str, Column]:
+    """Rows whose revenue differs from riders times fare as a double; NULLs pass."""
+    expected = F.col(riders).cast("double") * F.lit(float(fare))
+    return "revenue", F.count_if(F.col(revenue) != expected)
+
+
+def check_not_empty(df: DataFrame) -> DataFrame:
+    return run_checks(df, [not_empty()])
+
+
+def check_not_null(df: DataFrame, column: str) -> DataFrame:
+    return run_checks(df, [not_null(column)])
 
 
 def check_date_range(
@@ -43,14 +81,11 @@ def check_date_range(
     lo: _dt.date = SERVICE_YEAR_START,
     hi: _dt.date = SERVICE_YEAR_END,
 ) -> DataFrame:
-    """Non-NULL dates before ``lo`` or after ``hi`` (both inclusive bounds); NULL passes."""
-    c = F.col(column)
-    return _report(df, f"date_range:{column}", F.count_if((c < F.lit(lo)) | (c > F.lit(hi))))
+    return run_checks(df, [date_range(column, lo, hi)])
 
 
 def check_non_negative(df: DataFrame, column: str) -> DataFrame:
-    """Values below zero; NULL passes."""
-    return _report(df, f"non_negative:{column}", F.count_if(F.col(column) < 0))
+    return run_checks(df, [non_negative(column)])
 
 
 def check_revenue(
@@ -59,9 +94,7 @@ def check_revenue(
     riders: str = "passageiros_transportados",
     fare: float = FARE,
 ) -> DataFrame:
-    """Rows whose revenue differs from riders times fare as a double; NULLs pass."""
-    expected = F.col(riders).cast("double") * F.lit(float(fare))
-    return _report(df, "revenue", F.count_if(F.col(revenue) != expected))
+    return run_checks(df, [revenue_identity(revenue, riders, fare)])
 
 
 def check_unique_key(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -72,7 +105,7 @@ def check_unique_key(df: DataFrame, keys: list[str]) -> DataFrame:
     """
     per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     violations = F.coalesce(F.sum("_n"), F.lit(0)) - F.count(F.lit(1))
-    return _report(per_key, "unique_key:" + ",".join(keys), violations)
+    return run_checks(per_key, [("unique_key:" + ",".join(keys), violations)])
 
 
 def check_required_columns(lines: DataFrame, required: list[str] = REQUIRED_COLUMNS) -> DataFrame:

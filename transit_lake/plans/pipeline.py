@@ -126,13 +126,15 @@ def assert_riders_reconcile(report: DataFrame) -> DataFrame:
 def quality_report(
     bronze: DataFrame, lines: DataFrame, silver: DataFrame, daily: DataFrame, fare: float = FARE
 ) -> DataFrame:
-    """Every quality check over bronze, landing, silver and gold in one report."""
+    """Every quality check over bronze, landing, silver and gold in one report; the checks of
+    one table share a single aggregation."""
     parts = [
-        ("bronze", quality.check_not_empty(bronze)),
-        ("bronze", quality.check_not_null(bronze, "linha")),
+        ("bronze", quality.run_checks(bronze, [quality.not_empty(), quality.not_null("linha")])),
         ("landing", quality.check_required_columns(lines)),
-        ("silver", quality.check_date_range(silver, "viagem")),
-        ("silver", quality.check_non_negative(silver, "total_usuarios")),
+        (
+            "silver",
+            quality.run_checks(silver, [quality.date_range("viagem"), quality.non_negative("total_usuarios")]),
+        ),
         ("gold", quality.check_revenue(daily, fare=fare)),
         ("gold", quality.check_unique_key(daily, DAILY_KEY)),
     ]
