@@ -4,7 +4,7 @@ results, rider totals that reconcile, lookups that keep row counts."""
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows
-from transit_lake.operators import dimensions, marts
+from transit_lake.operators import dimensions, marts, quality
 from transit_lake.operators.cleaning import keep_survivors, parse_trips, silver_trips
 from transit_lake.plans import pipeline
 from transit_lake.schema import SILVER_COLUMNS
@@ -72,3 +72,23 @@ def test_plans_run_python_free(spark, sf001):
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     labelled = dimensions.label_incidents(marts.incident_summary(silver), dimensions.incident_dimension(spark))
     assert "BroadcastHashJoin" in labelled._jdf.queryExecution().executedPlan().toString()
+
+
+def _read_schemas(df) -> list[str]:
+    import re
+
+    spark = df.sparkSession
+    old = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", old)
+    return re.findall(r"ReadSchema: (struct<[^\]\n]*?>)(?:,|\s|$)", plan)
+
+
+def test_narrow_bronze_checks_read_only_their_column(spark, sf001):
+    bronze = tables.read_trip_log(spark, sf001)
+    report = quality.check_not_null(bronze, "linha")
+    assert _read_schemas(report) == ["struct<linha:string>"]
+

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from transit_lake.schema import BRONZE_COLUMNS
 
@@ -20,16 +19,18 @@ def spread_thin_scan(df: DataFrame) -> DataFrame:
     """Spread a scan that would leave at least half of the cluster's task slots idle.
 
     Parquet splits at row-group boundaries, so a small history written as one row group is
-    read, typed and sorted by a single task. When that happens the rows are hash-partitioned
-    over all columns (deterministic, so a retried task gets the same rows) to the default
-    parallelism. A large history has more splits than slots and is left untouched, as is one
-    only slightly short of them: shuffling it only to spread it would cost more than it saves.
-    Meant for a plain scan, whose splits are counted by planning it, without running anything.
+    read, typed and sorted by a single task. When that happens the rows are dealt round-robin
+    to the default parallelism. The round-robin exchange references no column, so column
+    pruning still reaches the scan, and Spark sorts each input split before dealing it, so a
+    retried task gets the same rows. A large history has more splits than slots and is left
+    untouched, as is one only slightly short of them: shuffling it only to spread it would
+    cost more than it saves. Meant for a plain scan, whose splits are counted by planning it,
+    without running anything.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() * 2 > slots:
         return df
-    return df.repartition(slots, F.xxhash64(*df.columns))
+    return df.repartition(slots)
 
 
 def read_trip_log(spark: SparkSession, folder: str) -> DataFrame:
