@@ -1,9 +1,10 @@
 """Streams over the bronze history: silver upsert, the live daily summary and alerts.
 
-Bronze loads arrive as Parquet files in load order; ``maxFilesPerTrigger`` bounds how many a
-micro-batch takes. Every sink is idempotent per micro-batch, so a replay after a failure
-leaves the same result, and the survivor rule makes the result independent of how loads are
-grouped into batches.
+Bronze loads arrive as Parquet files in load order. A micro-batch takes files up to a byte
+budget (or a file count, when one is given), so one load may span several batches and one
+batch may hold several loads. Every sink is idempotent per micro-batch, so a replay after a
+failure leaves the same result, and every rule depends on the load times in the rows, not on
+how loads are grouped into batches.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -19,19 +20,26 @@ from pyspark.sql.types import StructType
 from transit_lake.functions.parsing import incident_code
 from transit_lake.operators import marts
 from transit_lake.operators.cleaning import parse_trips
+from transit_lake.operators.joins import broadcast_if_bounded
 from transit_lake.plans import upsert
-from transit_lake.schema import BRONZE_COLUMNS, SILVER_COLUMNS, TRIP_KEY
+from transit_lake.schema import BRONZE_COLUMNS, LOAD_TIME, SILVER_COLUMNS, TRIP_KEY
 
 
-def bronze_stream(spark: SparkSession, bronze_dir: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """The bronze history read as a stream of Parquet files, oldest first."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("recursiveFileLookup", "true")
-        .parquet(bronze_dir)
-        .select(*BRONZE_COLUMNS)
-    )
+# Default input budget of one micro-batch: 4 GiB of Parquet files.
+BATCH_BYTES = 4 << 30
+
+
+def bronze_stream(
+    spark: SparkSession, bronze_dir: str, schema: StructType, files_per_batch: int | None = None
+) -> DataFrame:
+    """The bronze history read as a stream of Parquet files, oldest first; a micro-batch takes
+    ``files_per_batch`` files, or files up to :data:`BATCH_BYTES` when no count is given."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
+    return reader.parquet(bronze_dir).select(*BRONZE_COLUMNS)
 
 
 def _run(writer, available_now: bool) -> StreamingQuery:
@@ -55,7 +63,7 @@ def start_silver_upsert(
     schema: StructType,
     store: str,
     checkpoint_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Merge each micro-batch of bronze into the month-partitioned silver store."""
@@ -99,7 +107,7 @@ def start_daily_summary(
     store: str,
     gold: str,
     checkpoint_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """After each micro-batch, merge it into silver and recompute the daily summary of the
@@ -134,7 +142,8 @@ class AlertState:
     batch is replayed) and reads only folders of earlier batches, so a replay after a failure
     gives the same state and each alert is emitted once.
 
-    * ``marks``  - the latest departure seen in each batch (one row per batch);
+    * ``tops``   - per load time seen in a batch, its latest departure (a load split over
+      several batches has one row per batch);
     * ``trips``  - distinct incident trip keys kept so far, with their day window;
     * ``counts`` - per batch, the new distinct incident trips of each (line, day window);
     * ``alerts`` - the alerts raised by each batch, once per (line, day window).
@@ -157,29 +166,51 @@ class AlertState:
         df.write.mode("overwrite").parquet(f"{self.part(name)}/batch={batch_id}")
 
 
+def load_watermarks(tops: DataFrame, lateness_seconds: int) -> DataFrame:
+    """Per load time, the earliest departure still accepted: the latest departure over all
+    earlier loads minus the lateness, in epoch seconds (NULL for the first load).
+
+    ``tops`` holds (load, top) rows, possibly several per load; they hold one row per load
+    per batch, so the window over loads sees a short table whatever the trip volume.
+    """
+    per_load = tops.groupBy("load").agg(F.max("top").alias("top"))
+    earlier = Window.orderBy("load").rowsBetween(Window.unboundedPreceding, -1)
+    return per_load.select(
+        "load", (F.max(F.unix_seconds("top")).over(earlier) - F.lit(lateness_seconds)).alias("mark")
+    )
+
+
 def _alert_batch(state: AlertState, lateness_seconds: int, min_incidents: int):
     key_schema = "viagem date, linha string, sublinha string, saida_ts timestamp, chegada_ts timestamp, window_start timestamp"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        parsed = parse_trips(batch).select(*TRIP_KEY, "ocorrencia").checkpoint()
-        mark = (
-            state.earlier(spark, "marks", batch_id, "top timestamp")
-            .agg(F.max(F.unix_seconds("top")).alias("m"))
-            .first()["m"]
+        parsed = parse_trips(batch).select(*TRIP_KEY, "ocorrencia", LOAD_TIME).checkpoint()
+        batch_tops = parsed.groupBy(F.col(LOAD_TIME).alias("load")).agg(F.max("saida_ts").alias("top"))
+        earlier_tops = state.earlier(spark, "tops", batch_id, "load timestamp, top timestamp").select("load", "top")
+        marks = (
+            load_watermarks(earlier_tops.unionByName(batch_tops), lateness_seconds)
+            .join(batch_tops.select("load"), "load", "left_semi")
+            .checkpoint()
         )
-        incidents = parsed.where(
-            incident_code("ocorrencia").isin("VI", "VN") & F.col("linha").isNotNull() & F.col("saida_ts").isNotNull()
+        incidents = (
+            parsed.where(
+                incident_code("ocorrencia").isin("VI", "VN")
+                & F.col("linha").isNotNull()
+                & F.col("saida_ts").isNotNull()
+            )
+            .join(broadcast_if_bounded(marks.withColumnRenamed("load", LOAD_TIME)), LOAD_TIME)
+            .where(F.col("mark").isNull() | (F.unix_seconds("saida_ts") >= F.col("mark")))
         )
-        if mark is not None:
-            cutoff = F.timestamp_seconds(F.lit(mark - lateness_seconds))
-            incidents = incidents.where(F.col("saida_ts") >= cutoff)
         window = F.timestamp_seconds(F.floor(F.unix_seconds("saida_ts") / DAY_SECONDS) * DAY_SECONDS)
         keys = incidents.select(*TRIP_KEY, window.alias("window_start")).distinct()
         seen = state.earlier(spark, "trips", batch_id, key_schema)
-        if mark is not None:
-            seen = seen.where(F.col("window_start") >= F.timestamp_seconds(
-                F.lit((mark - lateness_seconds) // DAY_SECONDS * DAY_SECONDS)))
+        lowest = marks.agg(
+            F.min("mark").alias("m"), F.count(F.lit(1)).alias("n"), F.count("mark").alias("n_marked")
+        ).first()
+        if lowest["n"] > 0 and lowest["n"] == lowest["n_marked"]:
+            oldest_window = lowest["m"] // DAY_SECONDS * DAY_SECONDS
+            seen = seen.where(F.col("window_start") >= F.timestamp_seconds(F.lit(oldest_window)))
         same = reduce(lambda a, b: a & b, [keys[k].eqNullSafe(seen[k]) for k in TRIP_KEY])
         new_keys = keys.join(seen, same, "left_anti").checkpoint()
         state.write(new_keys, "trips", batch_id)
@@ -196,7 +227,7 @@ def _alert_batch(state: AlertState, lateness_seconds: int, min_incidents: int):
             .drop("n_before")
         )
         state.write(crossed, "alerts", batch_id)
-        state.write(parsed.agg(F.max("saida_ts").alias("top")), "marks", batch_id)
+        state.write(batch_tops, "tops", batch_id)
 
     return process
 
@@ -209,17 +240,20 @@ def start_incident_alerts(
     checkpoint_dir: str,
     lateness_days: int = 45,
     min_incidents: int = 3,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Raise an alert once for each line and one-day window of departure (aligned to midnight
     UTC) holding ``min_incidents`` or more distinct incident trips.
 
-    One load per micro-batch. The watermark of a load is the latest departure over all earlier
-    loads minus ``lateness_days``; incident rows older than it are dropped as late. Distinct
-    trips are tracked across batches, and only the windows a batch touches are re-counted.
+    The watermark of a load is the latest departure over all earlier loads (by load time)
+    minus ``lateness_days``; incident rows of that load departing before it are dropped as
+    late. Watermarks come from the load times in the rows, so a micro-batch may hold several
+    loads or part of one. Distinct trips are tracked across batches, and only the windows a
+    batch touches are re-counted.
     """
     writer = (
-        bronze_stream(spark, bronze_dir, schema, files_per_batch=1)
+        bronze_stream(spark, bronze_dir, schema, files_per_batch)
         .writeStream.foreachBatch(_alert_batch(AlertState(state_dir), lateness_days * DAY_SECONDS, min_incidents))
         .option("checkpointLocation", checkpoint_dir)
     )
