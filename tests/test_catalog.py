@@ -97,3 +97,22 @@ def test_history_and_inventory(spark):
     assert inv == {"a.csv": (1048576, 1.0), "z.csv": (0, 0.0), None: (1048576, 1.0)}
     empty = catalog.landing_inventory(files.where("false")).collect()
     assert [(r.file_name, r.size_bytes, r.size_mib) for r in empty] == [(None, 0, 0.0)]
+
+
+def test_landed_files_not_in_catalog(spark):
+    files = spark.createDataFrame(
+        [
+            ("/l/mco-01-2024-lote-0001.csv", "mco-01-2024-lote-0001.csv", 10, T0),
+            ("/l/mco-01-2023.csv", "mco-01-2023.csv", 10, T0),  # named only by the older response
+            ("/l/MCO-02-2024-lote-0001.csv", "MCO-02-2024-lote-0001.csv", 10, T0),  # case differs
+            ("/l/unknown.csv", "unknown.csv", 10, T0),  # a resource without a name lands here
+            ("/l/x.csv", "x.csv", 10, T0),  # the resource named x.csv lands as x.csv.csv
+            ("/l/mco-03-2024.CSV", "mco-03-2024.CSV", 10, T0),
+            ("/l/notes.txt", "notes.txt", 10, T0),
+            ("/l/mco-01-2024-lote-0001.csv.part", "mco-01-2024-lote-0001.csv.part", 3, T0),
+        ],
+        "path string, file_name string, size_bytes long, modified_at timestamp",
+    )
+    out = catalog.landed_files_not_in_catalog(files, _responses(spark)).collect()
+    assert sorted(r.path for r in out) == ["/l/MCO-02-2024-lote-0001.csv", "/l/x.csv"]
+    assert out[0].size_bytes == 10 and out[0].modified_at is not None

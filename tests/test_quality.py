@@ -75,3 +75,30 @@ def test_checks_of_one_table_share_one_aggregation(spark):
     ]
     plan = report._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Aggregate [") == 1
+
+
+def test_report_after_a_run_equals_each_check_alone(spark, sf001):
+    from transit_lake.operators import marts
+    from transit_lake.operators.cleaning import silver_trips
+    from transit_lake.plans import jobs
+    from transit_lake.schema import DAILY_KEY
+    from transit_lake.sources import tables
+
+    report = {(r.layer, r.check): (r.violations, r.passed) for r in jobs.quality_report_all(spark, sf001).collect()}
+    bronze = tables.read_trip_log(spark, sf001)
+    silver = silver_trips(bronze)
+    daily = marts.daily_line_service(silver)
+    alone = [
+        ("bronze", quality.check_not_empty(bronze)),
+        ("bronze", quality.check_not_null(bronze, "linha")),
+        ("silver", quality.check_date_range(silver, "viagem")),
+        ("silver", quality.check_non_negative(silver, "total_usuarios")),
+        ("gold", quality.check_revenue(daily)),
+        ("gold", quality.check_unique_key(daily, DAILY_KEY)),
+    ]
+    for layer, df in alone:
+        check, violations, passed = _check(df)
+        assert report[(layer, check)] == (violations, passed)
+    assert sum(layer == "landing" for layer, _ in report) == tables.read_landed_lines(spark, sf001).where(
+        "line_no = 0"
+    ).select("file_name").distinct().count()

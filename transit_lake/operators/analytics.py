@@ -573,6 +573,45 @@ SELECT linha, count(*) AS n_trips,
 FROM silver GROUP BY 1
 """)
 
+def _reason_list_sql() -> str:
+    """The incident reason code list as a DuckDB VALUES list (code, incident type, label)."""
+    from transit_lake.operators.dimensions import INCIDENT_REASONS
+
+    def text(value: str) -> str:
+        return "'" + value.replace("'", "''") + "'"
+
+    rows = ", ".join(f"({text(c)}, {text(t)}, {text(d)})" for c, t, d in INCIDENT_REASONS)
+    return f"reasons(code, incident_type, descricao) AS (VALUES {rows})"
+
+
+REASON_CODE_RANKING_SQL = _with_silver(f"""
+, {_reason_list_sql()},
+per_code AS (
+  SELECT upper(trim(justificativa)) AS code, count(*) AS n_trips,
+         CAST(sum(total_usuarios) AS BIGINT) AS riders_affected
+  FROM silver WHERE {INCIDENT_CODE_SQL} IN ('VI', 'VN') GROUP BY 1)
+SELECT p.code, p.n_trips, p.riders_affected,
+       CAST(p.n_trips AS DOUBLE) / sum(p.n_trips) OVER () AS share, r.descricao,
+       CAST(row_number() OVER (ORDER BY p.n_trips DESC, p.code ASC NULLS LAST) AS INTEGER) AS rank
+FROM per_code p LEFT JOIN reasons r ON p.code = r.code
+""")
+
+INCIDENT_REASON_MISMATCH_SQL = _with_silver(f"""
+, {_reason_list_sql()},
+rows AS (
+  SELECT {INCIDENT_CODE_SQL} AS incident, upper(trim(justificativa)) AS reason, total_usuarios
+  FROM silver WHERE {INCIDENT_CODE_SQL} IN ('VI', 'VN')),
+flagged AS (
+  SELECT incident, nullif(reason, '') AS reason,
+         CASE WHEN reason IS NULL OR reason = '' THEN 'missing'
+              WHEN r.code IS NULL THEN 'unknown'
+              WHEN r.incident_type <> incident THEN 'wrong_type' END AS problem,
+         total_usuarios
+  FROM rows LEFT JOIN reasons r ON rows.reason = r.code)
+SELECT incident, reason, problem, count(*) AS n_trips, CAST(sum(total_usuarios) AS BIGINT) AS riders
+FROM flagged WHERE problem IS NOT NULL GROUP BY 1, 2, 3
+""")
+
 TRIPS_AFTER_MIDNIGHT_SQL = _with_silver("""
 SELECT linha, count(*) AS n_trips, count(*) FILTER (WHERE chegada_ts < saida_ts) AS n_after_midnight,
        CAST(count(*) FILTER (WHERE chegada_ts < saida_ts) AS DOUBLE) / count(*) AS share
