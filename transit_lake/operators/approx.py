@@ -14,8 +14,10 @@ from transit_lake.schema import TRIP_KEY
 
 
 def approx_distinct_vehicles(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct vehicles per line and month from HyperLogLog++ sketches (relative standard
-    deviation ``rsd``; small counts are exact in the sketch's sparse mode)."""
+    """Distinct vehicles per line and month from HyperLogLog++ sketches with relative standard
+    deviation ``rsd`` (1%: a 5% error is five deviations away). Small counts come from linear
+    counting over the sketch's 16,384 registers, which is within a fraction of a vehicle; each
+    group's buffer is a fixed 12 KB however many trips it holds."""
     return (
         silver.where(F.col("viagem").isNotNull())
         .groupBy("linha", month_start("viagem").alias("month"))
