@@ -30,11 +30,11 @@ def _silver_rows(trips):
     return rows
 
 
-def _trips(seed):
+def _trips(seed, span=30):
     rng = random.Random(seed)
     trips = []
     for _ in range(400):
-        dep = rng.choice([None, *range(0, 1440, 7)]) if rng.random() < 0.1 else rng.randrange(300, 330)
+        dep = rng.choice([None, *range(0, 1440, 7)]) if rng.random() < 0.1 else rng.randrange(300, 300 + span)
         arr = rng.choice([None, None, (dep or 0) - 30, (dep or 0) + rng.randrange(0, 140)])
         if arr is not None and not 0 <= arr < 1440:
             arr %= 1440
@@ -95,9 +95,9 @@ def test_headways_equal_a_walk_over_sorted_departures(spark, seed):
     assert_same_rows(actual, _headways(trips))
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_duty_blocks_equal_a_walk_over_each_vehicle_day(spark, seed):
-    trips = _trips(seed)
+@pytest.mark.parametrize("seed, span", [(1, 30), (2, 30), (3, 30), (4, 3), (5, 1)])
+def test_duty_blocks_equal_a_walk_over_each_vehicle_day(spark, seed, span):
+    trips = _trips(seed, span)
     silver = spark.createDataFrame(_silver_rows(trips), SILVER_SCHEMA).repartition(5)
     actual = vehicles.vehicle_duty_blocks(silver).collect()
     assert_same_rows(actual, _duty_blocks(trips))

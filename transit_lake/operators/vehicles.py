@@ -64,62 +64,124 @@ def mechanical_failures_by_vehicle(silver: DataFrame) -> DataFrame:
 def vehicle_duty_blocks(silver: DataFrame, break_minutes: int = 60) -> DataFrame:
     """Split each vehicle's day into duty blocks separated by breaks over ``break_minutes``.
 
-    Trips are ordered per (vehicle, date) by departure, arrival (NULL last) and line. Trips
-    equal in all three are first merged into one run with a count, a map-side combinable
-    aggregation, so repeated trips never reach the ordered window one by one. Inside a run of
-    ``n`` trips with a known arrival no trip departs after that arrival, so the run stays in
-    one block; when the arrival is NULL each of the other ``n - 1`` trips starts a block of
-    its own. A running sum of block starts over the runs numbers the blocks, then one
-    aggregation summarises each block.
+    Trips are ordered per (vehicle, date) by departure, arrival (NULL last) and line; a trip
+    starts a block when it is the first, when the previous trip's arrival is NULL, or when it
+    departs more than ``break_minutes`` after that arrival.
+
+    Departures are whole minutes on the service date, so the work is done per departure
+    minute and no vehicle-day is ever ordered trip by trip:
+
+    1. identical trips merge into runs with a count, and runs into one row per (vehicle,
+       date, minute) holding its trips with and without an arrival, the arrival of its last
+       trip with one, its lines, and its no-arrival runs in order (one entry per line), all
+       with map-side partial aggregation;
+    2. inside a minute only the trips after the first no-arrival trip start blocks (an
+       arrival is never before its own departure), so a window over at most 1,440 minutes
+       per vehicle-day numbers the blocks;
+    3. the minute's first trips form its main block, and each further no-arrival trip a block
+       of its own, produced by exploding block ranges per run.
     """
     trips = silver.where(
         F.col("veiculo").isNotNull() & F.col("viagem").isNotNull() & F.col("saida_ts").isNotNull()
     )
+    arrival = F.when(
+        F.col("chegada_ts") < F.col("saida_ts"), F.col("chegada_ts") + F.expr("INTERVAL 1 DAY")
+    ).otherwise(F.col("chegada_ts"))
     runs = (
         trips.groupBy("veiculo", "viagem", "saida_ts", "chegada_ts", "linha")
         .agg(F.count(F.lit(1)).alias("_n"))
-        .withColumn(
-            "_arrival",
-            F.when(
-                F.col("chegada_ts") < F.col("saida_ts"),
-                F.col("chegada_ts") + F.expr("INTERVAL 1 DAY"),
-            ).otherwise(F.col("chegada_ts")),
-        )
+        .withColumn("_arrival", arrival)
     )
-    order = Window.partitionBy("veiculo", "viagem").orderBy(
-        F.col("saida_ts").asc(), F.col("chegada_ts").asc_nulls_last(), F.col("linha").asc_nulls_last()
+    known = F.col("_arrival").isNotNull()
+    in_order = F.struct(F.col("chegada_ts"), F.col("linha").isNull(), F.col("linha"))
+    minutes = runs.groupBy("veiculo", "viagem", "saida_ts").agg(
+        F.sum(F.when(known, F.col("_n")).otherwise(0)).alias("_n_known"),
+        F.sum(F.when(~known, F.col("_n")).otherwise(0)).alias("_n_open"),
+        F.max_by("_arrival", F.when(known, in_order)).alias("_last_known"),
+        F.collect_set(F.when(known, F.col("linha"))).alias("_known_lines"),
+        F.array_sort(
+            F.collect_list(
+                F.when(~known, F.struct(F.col("linha").isNull().alias("_null_line"), "linha", "_n"))
+            )
+        ).alias("_open_runs"),
     )
-    prev_arrival = F.lag("_arrival").over(order)
+    order = Window.partitionBy("veiculo", "viagem").orderBy("saida_ts")
+    end_arrival = F.when(F.col("_n_open") > 0, F.lit(None)).otherwise(F.col("_last_known"))
+    prev_end = F.lag(end_arrival).over(order)
     seq = F.row_number().over(order)
-    starts = F.when(
+    starts_first = F.when(
         (seq == 1)
-        | prev_arrival.isNull()
-        | (F.unix_seconds("saida_ts") - F.unix_seconds(prev_arrival) > break_minutes * 60),
+        | prev_end.isNull()
+        | (F.unix_seconds("saida_ts") - F.unix_seconds(prev_end) > break_minutes * 60),
         1,
     ).otherwise(0)
-    extra = F.when(F.col("_arrival").isNull(), F.col("_n") - 1).otherwise(0)
-    flagged = runs.select(
-        "*", seq.alias("_seq"), (starts + extra).alias("_starts"), extra.alias("_extra")
+    extra = F.greatest(F.col("_n_open") - 1, F.lit(0))
+    flagged = minutes.select(
+        "*",
+        end_arrival.alias("_end_arrival"),
+        seq.alias("_seq"),
+        (starts_first + extra).alias("_starts"),
+        extra.alias("_extra"),
     )
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = flagged.withColumn("_last_block", F.sum("_starts").over(running).cast("int"))
-    # A run covers blocks first..last: one block for a known arrival, n singletons without.
-    blocks = F.sequence((F.col("_last_block") - F.col("_extra")).cast("int"), F.col("_last_block"))
-    per_block = numbered.select(
+    numbered = flagged.withColumn(
+        "_main", (F.sum("_starts").over(running) - F.col("_extra")).cast("int")
+    )
+    first_open_line = F.try_element_at("_open_runs", F.lit(1))["linha"]
+    main_lines = F.when(
+        (F.col("_n_open") > 0) & first_open_line.isNotNull(),
+        F.array_union(F.col("_known_lines"), F.array(first_open_line)),
+    ).otherwise(F.col("_known_lines"))
+    heads = numbered.select(
         "veiculo",
         "viagem",
+        F.col("_main").alias("block_no"),
         "saida_ts",
-        "_arrival",
-        "linha",
+        F.col("_end_arrival").alias("_arrival"),
         "_seq",
-        F.explode(blocks).alias("block_no"),
-        F.when(F.col("_arrival").isNull(), F.lit(1)).otherwise(F.col("_n")).alias("_trips"),
+        (F.col("_n_known") + F.least(F.col("_n_open"), F.lit(1))).alias("_trips"),
+        main_lines.alias("_lines"),
     )
-    return per_block.groupBy("veiculo", "viagem", "block_no").agg(
-        F.min("saida_ts").alias("first_departure"),
-        F.max_by("_arrival", "_seq").alias("last_arrival"),
-        F.sum("_trips").alias("n_trips"),
-        F.array_sort(F.collect_set("linha")).alias("lines"),
+    # Each no-arrival run with the number of no-arrival trips before it in the minute.
+    with_before = F.transform(
+        "_open_runs",
+        lambda run, i: F.struct(
+            run["linha"].alias("linha"),
+            run["_n"].alias("_n"),
+            F.aggregate(F.slice("_open_runs", 1, i), F.lit(0).cast("long"), lambda acc, r: acc + r["_n"]).alias(
+                "_before"
+            ),
+        ),
+    )
+    open_runs = numbered.where(F.col("_extra") > 0).select(
+        "veiculo", "viagem", "saida_ts", "_seq", "_main", F.explode(with_before).alias("_run")
+    )
+    # No-arrival trips are numbered 1.. in the minute; trip k >= 2 is block _main + k - 1.
+    first_k = F.greatest(F.col("_run._before") + 1, F.lit(2))
+    last_k = F.col("_run._before") + F.col("_run._n")
+    singles = open_runs.where(first_k <= last_k).select(
+        "veiculo",
+        "viagem",
+        F.explode(
+            F.sequence((F.col("_main") + first_k - 1).cast("int"), (F.col("_main") + last_k - 1).cast("int"))
+        ).alias("block_no"),
+        "saida_ts",
+        F.lit(None).cast("timestamp").alias("_arrival"),
+        "_seq",
+        F.lit(1).cast("long").alias("_trips"),
+        F.when(F.col("_run.linha").isNotNull(), F.array(F.col("_run.linha")))
+        .otherwise(F.array().cast("array<string>"))
+        .alias("_lines"),
+    )
+    return (
+        heads.unionByName(singles)
+        .groupBy("veiculo", "viagem", "block_no")
+        .agg(
+            F.min("saida_ts").alias("first_departure"),
+            F.max_by("_arrival", "_seq").alias("last_arrival"),
+            F.sum("_trips").alias("n_trips"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_list("_lines")))).alias("lines"),
+        )
     )
 
 
