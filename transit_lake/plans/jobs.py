@@ -8,7 +8,6 @@ Jobs that publish tables write them under a fresh run folder in the shared check
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from transit_lake.config import FARE
 import datetime as _dt
