@@ -117,18 +117,33 @@ def weekday_demand(silver: DataFrame) -> DataFrame:
     )
 
 
+def _per_line_vehicle(trips: DataFrame, key: str, incident_counts: dict) -> DataFrame:
+    """Trips summed per (key, line, vehicle) before two distinct counts are taken over it.
+
+    Spark evaluates several distinct counts by expanding each input row once per count;
+    expanding these partial sums (about one row per vehicle and day) instead of every trip
+    keeps that work proportional to the fleet, not to the trip volume.
+    """
+    return trips.groupBy(key, "linha", "veiculo").agg(
+        F.count(F.lit(1)).alias("_trips"),
+        F.sum("total_usuarios").alias("_riders"),
+        *[F.count_if(cond).alias(name) for name, cond in incident_counts.items()],
+    )
+
+
 def operator_summary(silver: DataFrame, fare: float = FARE) -> DataFrame:
     """Lines, vehicles, trips, riders, revenue and incidents per operating company."""
     code = incident_code("ocorrencia")
+    cells = _per_line_vehicle(silver, "concessionaria", {"_vi": code == "VI", "_vn": code == "VN"})
     return (
-        silver.groupBy("concessionaria")
+        cells.groupBy("concessionaria")
         .agg(
             F.count_distinct("linha").alias("n_lines"),
             F.count_distinct("veiculo").alias("n_vehicles"),
-            F.count(F.lit(1)).alias("n_trips"),
-            F.sum("total_usuarios").alias("riders"),
-            F.count_if(code == "VI").alias("n_vi"),
-            F.count_if(code == "VN").alias("n_vn"),
+            F.sum("_trips").alias("n_trips"),
+            F.sum("_riders").alias("riders"),
+            F.sum("_vi").alias("n_vi"),
+            F.sum("_vn").alias("n_vn"),
         )
         .select(
             "concessionaria", "n_lines", "n_vehicles", "n_trips", "riders",
@@ -138,20 +153,27 @@ def operator_summary(silver: DataFrame, fare: float = FARE) -> DataFrame:
 
 
 def ridership_cube(silver: DataFrame) -> DataFrame:
-    """Riders and trips for every combination of month, line and day type, with subtotals."""
-    return (
+    """Riders and trips for every combination of month, line and day type, with subtotals.
+
+    Trips are first summed per (month, line, day type), the cube's finest cells, with
+    partial aggregation before the shuffle; the cube then expands those cells (a few per
+    line and month) rather than every trip, and adds up their counts and sums.
+    """
+    cells = (
         silver.where(F.col("viagem").isNotNull())
-        .select(
+        .groupBy(
             month_start("viagem").alias("month"),
             "linha",
             day_type_code("tipo_dia").alias("day_type"),
-            "total_usuarios",
         )
-        .cube("month", "linha", "day_type")
+        .agg(F.count(F.lit(1)).alias("_trips"), F.sum("total_usuarios").alias("_riders"))
+    )
+    return (
+        cells.cube("month", "linha", "day_type")
         .agg(
             F.grouping_id().cast("int").alias("gid"),
-            F.count(F.lit(1)).alias("n_trips"),
-            F.sum("total_usuarios").alias("riders"),
+            F.sum("_trips").alias("n_trips"),
+            F.sum("_riders").alias("riders"),
         )
         .select("month", "linha", "day_type", "gid", "n_trips", "riders")
     )
@@ -205,15 +227,17 @@ def top_lines_by_month(silver: DataFrame, k: int = 10) -> DataFrame:
 
 def daily_network_totals(silver: DataFrame, fare: float = FARE) -> DataFrame:
     """Network-wide trips, lines, vehicles, riders, revenue and incidents per service date."""
+    cells = _per_line_vehicle(
+        silver.where(F.col("viagem").isNotNull()), "viagem", {"_incidents": is_non_blank("ocorrencia")}
+    )
     return (
-        silver.where(F.col("viagem").isNotNull())
-        .groupBy("viagem")
+        cells.groupBy("viagem")
         .agg(
-            F.count(F.lit(1)).alias("n_trips"),
+            F.sum("_trips").alias("n_trips"),
             F.count_distinct("linha").alias("n_lines"),
             F.count_distinct("veiculo").alias("n_vehicles"),
-            F.sum("total_usuarios").alias("riders"),
-            F.count_if(is_non_blank("ocorrencia")).alias("n_incidents"),
+            F.sum("_riders").alias("riders"),
+            F.sum("_incidents").alias("n_incidents"),
         )
         .select(
             "viagem", "n_trips", "n_lines", "n_vehicles", "riders",
