@@ -92,3 +92,14 @@ def test_narrow_bronze_checks_read_only_their_column(spark, sf001):
     report = quality.check_not_null(bronze, "linha")
     assert _read_schemas(report) == ["struct<linha:string>"]
 
+
+
+def test_thin_scans_are_spread_and_wide_ones_left_alone(spark, sf001, tmp_path):
+    slots = spark.sparkContext.defaultParallelism
+    thin = tables.read_trip_log(spark, sf001)
+    assert thin.rdd.getNumPartitions() == slots
+    assert thin.count() == tables.read_table(spark, sf001, "trip_log").count()
+    wide_path = str(tmp_path / "wide")
+    tables.read_table(spark, sf001, "trip_log").repartition(slots).write.parquet(wide_path)
+    wide = spark.read.parquet(wide_path)
+    assert tables.spread_thin_scan(wide) is wide
