@@ -103,3 +103,34 @@ def test_thin_scans_are_spread_and_wide_ones_left_alone(spark, sf001, tmp_path):
     tables.read_table(spark, sf001, "trip_log").repartition(slots).write.parquet(wide_path)
     wide = spark.read.parquet(wide_path)
     assert tables.spread_thin_scan(wide) is wide
+
+
+def test_results_do_not_depend_on_ansi_mode(spark, odd):
+    from transit_lake.operators import analytics, history
+
+    def run():
+        bronze = tables.read_trip_log(spark, odd)
+        silver = silver_trips(bronze)
+        return [
+            df.collect()
+            for df in (
+                silver,
+                marts.daily_line_service(silver),
+                marts.incident_summary(silver),
+                marts.day_type_demand(silver),
+                analytics.ridership_cube(silver),
+                analytics.closing_lag_by_month(silver),
+                history.unparsable_values_report(bronze),
+            )
+        ]
+
+    old = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+        strict = run()
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        lenient = run()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", old)
+    for a, b in zip(strict, lenient):
+        assert_same_rows(a, b)
