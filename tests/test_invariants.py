@@ -134,3 +134,26 @@ def test_results_do_not_depend_on_ansi_mode(spark, odd):
         spark.conf.set("spark.sql.ansi.enabled", old)
     for a, b in zip(strict, lenient):
         assert_same_rows(a, b)
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
+    from transit_lake.operators import analytics
+
+    def run():
+        silver = silver_trips(tables.read_trip_log(spark, sf001))
+        return [
+            silver.select("viagem", "saida_ts", "chegada_ts").collect(),
+            analytics.headway_by_line_hour(silver).collect(),
+            analytics.peak_hour_profile(silver).collect(),
+        ]
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        in_utc = run()
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        elsewhere = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    for a, b in zip(in_utc, elsewhere):
+        assert_same_rows(a, b)
