@@ -116,3 +116,14 @@ def test_landed_files_not_in_catalog(spark):
     out = catalog.landed_files_not_in_catalog(files, _responses(spark)).collect()
     assert sorted(r.path for r in out) == ["/l/MCO-02-2024-lote-0001.csv", "/l/x.csv"]
     assert out[0].size_bytes == 10 and out[0].modified_at is not None
+
+
+def test_pending_resources_skip_landed_files(spark):
+    resources = spark.createDataFrame(
+        [("a.csv", 1), ("b.csv", 2), ("B.csv", 3)], "file_name string, position int"
+    )
+    landed = spark.createDataFrame(
+        [("/l/a.csv", "a.csv", 0, T0), ("/l/b.csv", "b.csv", 5, T0)],
+        "path string, file_name string, size_bytes long, modified_at timestamp",
+    )
+    assert [r.file_name for r in catalog.pending_resources(resources, landed).collect()] == ["B.csv"]

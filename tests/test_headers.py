@@ -2,7 +2,13 @@
 
 import pytest
 
-from transit_lake.functions.headers import normalize_column_names, snake_case, snake_case_col
+from transit_lake.functions.headers import (
+    drop_unnamed_columns,
+    normalize_column_names,
+    snake_case,
+    snake_case_col,
+    trim_headers,
+)
 from pyspark.sql import functions as F
 
 
@@ -42,3 +48,13 @@ def test_normalize_rejects_collisions(spark):
     df = spark.createDataFrame([(1, 2)], "`A B` int, `A-B` int")
     with pytest.raises(ValueError, match="A B"):
         normalize_column_names(df)
+
+
+def test_trim_then_drop_unnamed_keeps_values_by_position(spark):
+    df = spark.createDataFrame([("a", "b", "c", "d")], ["  LINHA ", " ", "VIAGEM", ""])
+    trimmed = trim_headers(df)
+    assert trimmed.columns == ["LINHA", "", "VIAGEM", ""]
+    kept = drop_unnamed_columns(trimmed)
+    assert kept.columns == ["LINHA", "VIAGEM"]
+    assert tuple(kept.first()) == ("a", "c")
+    assert normalize_column_names(df).columns == ["linha", "viagem"]

@@ -117,3 +117,11 @@ def test_strict_csv_headers_reject_reordered_files(spark, tmp_path):
     assert storage.read_csv(spark, str(folder)).count() == 2
     with pytest.raises(Exception):
         storage.read_csv(spark, str(folder), strict_headers=True).collect()
+
+
+def test_a_batch_gets_one_load_time(spark):
+    df = spark.createDataFrame([("L1",), ("L2",)], "linha string")
+    fixed = storage.stamp_ingestion(df, storage.load_time(1738368000)).collect()
+    assert {r.ingestion_timestamp for r in fixed} == {fixed[0].ingestion_timestamp}
+    now = storage.stamp_ingestion(df).select("ingestion_timestamp").distinct().count()
+    assert now == 1

@@ -24,10 +24,24 @@ def snake_case_col(c: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(lowered, r"[^a-z0-9]+", "_"), r"^_+|_+$", "")
 
 
+def trim_headers(df: DataFrame) -> DataFrame:
+    """Columns renamed with the spaces around each name removed, in one projection."""
+    return df.toDF(*[name.strip(" ") for name in df.columns])
+
+
+def drop_unnamed_columns(df: DataFrame) -> DataFrame:
+    """Columns whose name is blank removed, whatever they hold; selected by position, so
+    repeated names elsewhere do not make the selection ambiguous."""
+    kept = [i for i, name in enumerate(df.columns) if name.strip(" ") != ""]
+    positional = df.toDF(*[f"_c{i}" for i in range(len(df.columns))])
+    return positional.select(*[F.col(f"_c{i}").alias(df.columns[i]) for i in kept])
+
+
 def normalize_column_names(df: DataFrame) -> DataFrame:
     """Rename every column by :func:`snake_case`, positionally and in one projection.
 
-    Columns whose name is blank are dropped first. Raises when two names collide or when no
+    The same as :func:`trim_headers`, then :func:`drop_unnamed_columns`, then snake case, done
+    in a single projection: columns whose name is blank are dropped first. Raises when two names collide or when no
     column is left, instead of producing an ambiguous schema.
     """
     kept = [i for i, name in enumerate(df.columns) if name.strip(" ") != ""]

@@ -156,6 +156,12 @@ def catalog_resource_history(responses: DataFrame) -> DataFrame:
     )
 
 
+def pending_resources(resources: DataFrame, landed: DataFrame) -> DataFrame:
+    """Resources (with a ``file_name`` column) whose landing file is not among the landed
+    files, compared exactly; a partial download counts as landed."""
+    return resources.join(landed.select("file_name").distinct(), "file_name", "left_anti")
+
+
 def catalog_download_plan(responses: DataFrame, landed: DataFrame, year: str = SERVICE_YEAR) -> DataFrame:
     """The year's CSV resources of each dataset's current catalogue whose file has not landed.
 
@@ -169,8 +175,7 @@ def catalog_download_plan(responses: DataFrame, landed: DataFrame, year: str = S
     first = wanted.groupBy("dataset", "file_name").agg(
         F.min_by(F.struct("position", "name", "url"), F.col("position")).alias("_r")
     )
-    landed_names = landed.select("file_name").distinct()
-    return first.join(landed_names, "file_name", "left_anti").select(
+    return pending_resources(first, landed).select(
         "dataset", "file_name",
         F.col("_r.position").alias("position"), F.col("_r.name").alias("name"), F.col("_r.url").alias("url"),
     )

@@ -38,7 +38,7 @@ def count_equal(column: str, code: str) -> Column:
     return F.count_if(F.col(column) == F.lit(code))
 
 
-def revenue(riders_column: str, fare: float = FARE) -> Column:
+def estimate_revenue(riders_column: str, fare: float = FARE) -> Column:
     """Estimated revenue: riders times a flat fare, NULL when riders is NULL."""
     return F.col(riders_column) * F.lit(float(fare))
 
@@ -54,7 +54,7 @@ def daily_line_service(silver: DataFrame, fare: float = FARE) -> DataFrame:
             count_equal("indicador_fechamento", "F").alias("qtd_fechadas"),
             riders().alias("passageiros_transportados"),
         )
-        .withColumn("faturamento_estimado", revenue("passageiros_transportados", fare))
+        .withColumn("faturamento_estimado", estimate_revenue("passageiros_transportados", fare))
     )
 
 
@@ -83,7 +83,7 @@ def day_type_demand(silver: DataFrame, fare: float = FARE) -> DataFrame:
             distinct_vehicles().alias("qtd_veiculos"),
             riders().alias("passageiros_transportados"),
         )
-        .withColumn("faturamento_estimado", revenue("passageiros_transportados", fare))
+        .withColumn("faturamento_estimado", estimate_revenue("passageiros_transportados", fare))
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transit_lake.config import NAMESPACES
-from transit_lake.schema import BRONZE_COLUMNS
+from transit_lake.schema import BRONZE_COLUMNS, LOAD_TIME
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -99,6 +99,12 @@ def read_bronze(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*BRONZE_COLUMNS)
 
 
+def stamp_ingestion(df: DataFrame, load_ts: F.Column | None = None) -> DataFrame:
+    """Every row of a batch stamped with one load time: ``load_ts``, or the query's current
+    time, which Spark fixes once per query."""
+    return df.withColumn(LOAD_TIME, load_ts if load_ts is not None else F.current_timestamp())
+
+
 def load_time(epoch_seconds: int | None = None):
     """The load time stamped on a batch: a fixed instant, or the query's current time."""
     if epoch_seconds is None:
