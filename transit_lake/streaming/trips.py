@@ -1,8 +1,10 @@
 """Streams over the bronze history: silver upsert, the live daily summary and alerts.
 
-Bronze loads arrive as Parquet files in load order. A micro-batch takes files up to a byte
-budget (or a file count, when one is given), so one load may span several batches and one
-batch may hold several loads. Every sink is idempotent per micro-batch, so a replay after a
+Bronze loads arrive as Parquet files in load order. By default a micro-batch takes every file
+that has arrived: the silver store is rewritten per touched service month, so each batch costs
+about the months it touches, and fewer, larger batches are cheaper. A byte budget or a file
+count can bound batches instead, so one load may span several batches and one batch may hold
+several loads. Every sink is idempotent per micro-batch, so a replay after a
 failure leaves the same result, and every rule depends on the load times in the rows, not on
 how loads are grouped into batches.
 """
@@ -25,20 +27,21 @@ from transit_lake.plans import upsert
 from transit_lake.schema import BRONZE_COLUMNS, LOAD_TIME, SILVER_COLUMNS, TRIP_KEY
 
 
-# Default input budget of one micro-batch: 4 GiB of Parquet files.
-BATCH_BYTES = 4 << 30
-
-
 def bronze_stream(
-    spark: SparkSession, bronze_dir: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession,
+    bronze_dir: str,
+    schema: StructType,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
 ) -> DataFrame:
-    """The bronze history read as a stream of Parquet files, oldest first; a micro-batch takes
-    ``files_per_batch`` files, or files up to :data:`BATCH_BYTES` when no count is given."""
+    """The bronze history read as a stream of Parquet files, oldest first. A micro-batch takes
+    every file that has arrived, or at most ``files_per_batch`` files, or files up to
+    ``bytes_per_batch`` bytes (Spark accepts one of the two limits)."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
-        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
+    elif bytes_per_batch is not None:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     return reader.parquet(bronze_dir).select(*BRONZE_COLUMNS)
 
 
@@ -64,11 +67,12 @@ def start_silver_upsert(
     store: str,
     checkpoint_dir: str,
     files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Merge each micro-batch of bronze into the month-partitioned silver store."""
     writer = (
-        bronze_stream(spark, bronze_dir, schema, files_per_batch)
+        bronze_stream(spark, bronze_dir, schema, files_per_batch, bytes_per_batch)
         .writeStream.foreachBatch(_upsert_batch(store, f"{checkpoint_dir}/_staging"))
         .option("checkpointLocation", checkpoint_dir)
     )
@@ -108,13 +112,14 @@ def start_daily_summary(
     gold: str,
     checkpoint_dir: str,
     files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """After each micro-batch, merge it into silver and recompute the daily summary of the
     service months it touched, replacing those months of the published summary. A corrected
     re-delivery therefore replaces the trip's earlier contribution."""
     writer = (
-        bronze_stream(spark, bronze_dir, schema, files_per_batch)
+        bronze_stream(spark, bronze_dir, schema, files_per_batch, bytes_per_batch)
         .writeStream.foreachBatch(_summary_batch(store, gold, f"{checkpoint_dir}/_staging"))
         .option("checkpointLocation", checkpoint_dir)
     )
@@ -241,6 +246,7 @@ def start_incident_alerts(
     lateness_days: int = 45,
     min_incidents: int = 3,
     files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Raise an alert once for each line and one-day window of departure (aligned to midnight
@@ -253,7 +259,7 @@ def start_incident_alerts(
     batch touches are re-counted.
     """
     writer = (
-        bronze_stream(spark, bronze_dir, schema, files_per_batch)
+        bronze_stream(spark, bronze_dir, schema, files_per_batch, bytes_per_batch)
         .writeStream.foreachBatch(_alert_batch(AlertState(state_dir), lateness_days * DAY_SECONDS, min_incidents))
         .option("checkpointLocation", checkpoint_dir)
     )
