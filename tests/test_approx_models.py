@@ -123,3 +123,28 @@ def test_vehicle_clusters_cover_every_vehicle(spark, sf001):
     vehicles = silver.where(F.col("veiculo").isNotNull()).select("veiculo").distinct().count()
     assert clusters.count() == vehicles
     assert clusters.select("cluster").distinct().count() >= 2
+
+
+def test_factor_fit_equals_proportional_fitting_by_hand(spark):
+    cells = [  # (linha, hour, day_type, riders, trips)
+        ("A", 7, 8, 120.0, 10.0), ("A", 8, 8, 60.0, 10.0), ("A", 7, 1, 30.0, 5.0),
+        ("B", 7, 8, 40.0, 8.0), ("B", 8, 1, 10.0, 4.0), ("B", 8, 8, 0.0, 2.0),
+    ]
+    df = spark.createDataFrame(cells, "linha string, hour int, day_type int, riders double, _trips double")
+    fitted = models.fit_factors(df, rounds=5)
+    got = {key: {r[0]: r[1] for r in table.collect()} for key, table in fitted.items()}
+
+    keys = {"linha": 0, "hour": 1, "day_type": 2}
+    factors = {k: {c[i]: 1.0 for c in cells} for k, i in keys.items()}
+    for _ in range(5):
+        for key, i in keys.items():
+            for value in factors[key]:
+                rows = [c for c in cells if c[i] == value]
+                others = [
+                    c[4] * math.prod(factors[k][c[j]] for k, j in keys.items() if k != key) for c in rows
+                ]
+                factors[key][value] = sum(c[3] for c in rows) / sum(others)
+    for key in keys:
+        assert got[key].keys() == factors[key].keys()
+        for value, f in factors[key].items():
+            assert abs(got[key][value] - f) < 1e-9

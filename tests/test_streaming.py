@@ -91,3 +91,23 @@ def test_alerts_do_not_depend_on_batching(spark, tmp_path, files_per_batch):
                   else r.window_start.astimezone(UTC), r.n_incidents) for r in alerts)
     assert got == _expected()
     assert [g[0] for g in got] == ["A", "B"]
+
+
+def test_a_load_split_over_batches_counts_once_in_later_watermarks(spark):
+    day = dt.timedelta(days=1)
+    tops = spark.createDataFrame(
+        [
+            (L1, dt.datetime(2024, 1, 20, tzinfo=UTC)),
+            (L2, dt.datetime(2024, 2, 10, tzinfo=UTC)),  # the first part of L2
+            (L2, dt.datetime(2024, 2, 25, tzinfo=UTC)),  # the rest of L2, in a later batch
+            (L3, dt.datetime(2024, 3, 5, tzinfo=UTC)),
+        ],
+        "load timestamp, top timestamp",
+    )
+    marks = {
+        r.load.replace(tzinfo=UTC) if r.load.tzinfo is None else r.load.astimezone(UTC): r.mark
+        for r in trips.load_watermarks(tops, 45 * 86400).collect()
+    }
+    assert marks[L1] is None
+    assert marks[L2] == int((dt.datetime(2024, 1, 20, tzinfo=UTC) - 45 * day).timestamp())
+    assert marks[L3] == int((dt.datetime(2024, 2, 25, tzinfo=UTC) - 45 * day).timestamp())
