@@ -8,12 +8,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transit_lake.llm import decontamination, near_duplicates, packing, toxicity
+from transit_lake.llm import (
+    decontamination,
+    embedding_links,
+    licenses,
+    near_duplicates,
+    packing,
+    page_text,
+    sharding,
+    token_counts,
+    token_files,
+    toxicity,
+)
 from transit_lake.llm.token_ids import read_definition
+from transit_lake.sources.storage import new_run_dir
 from transit_lake.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 PACKED_END_ID = 2
+STORED_END_ID = 1
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document its bytes, its tokens and whether it is over 1024 tokens."""
+    return token_counts.count_tokens(read_table(spark, folder, "documents"), read_definition(None, BYTE_TOKENIZER))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,3 +61,31 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of near copies and whether it is the one to keep."""
     return near_duplicates.near_duplicate_groups(read_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of every document, none holding more than 64 MB of text."""
+    documents = read_table(spark, folder, "documents").select("doc_id", F.octet_length("text").alias("n_bytes"))
+    return sharding.shard_rows(documents, "doc_id", F.col("n_bytes"))
+
+
+def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents' ids to compressed files, and list per document what the files hold."""
+    path = new_run_dir(spark, "token-files")
+    token_files.write_token_files(read_table(spark, folder, "documents"), read_definition(None, WORD_TOKENIZER), STORED_END_ID, path)
+    return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Known licences and licence notices in documents."""
+    return licenses.license_matches(read_table(spark, folder, "documents"), licenses.known_licenses(spark))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return page_text.extract_pages(read_table(spark, folder, "pages"))
+
+
+def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's number of near copies of the same label, and its group of them."""
+    return embedding_links.embedding_links(read_table(spark, folder, "embeddings")).withColumnRenamed("id", "vec_id")

@@ -48,7 +48,7 @@ class Linear:
 def document_slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Feature slots of every word in order, and per text the index of its first one."""
     found, offsets = hashed_words_and_stems(texts, STEM_BYTES)
-    return (found % np.uint64(FEATURE_SLOTS)).astype(np.int64).ravel(), offsets * (len(STEM_BYTES) + 1)
+    return (found % np.uint64(FEATURE_SLOTS)).astype(np.int32).ravel(), offsets * (len(STEM_BYTES) + 1)
 
 
 def _presence(found: np.ndarray, rows: np.ndarray, n_rows: int, slots: np.ndarray) -> np.ndarray:
@@ -106,7 +106,7 @@ def fit_chain(found: np.ndarray, rows: np.ndarray, labels: np.ndarray, folds: np
         chain.append(fit_linear(found, rows, target, earlier))
         unseen = np.zeros(len(labels))
         for fold in range(FOLDS):
-            test, index = folds == fold, np.cumsum(folds != fold) - 1
+            test, index = folds == fold, (np.cumsum(folds != fold) - 1).astype(np.int32)
             train = ~test[rows]
             part = fit_linear(found[train], index[rows[train]], target[~test], earlier[~test])
             unseen[test] = predict(part, found, rows, len(labels), earlier)[test]
@@ -132,7 +132,7 @@ def labelled_slots(documents: DataFrame, labels: DataFrame, categories: dict[str
         for batch in batches:
             for start, stop in slices(batch.column(1)):
                 found, offsets = document_slots(batch.column(1)[start:stop])
-                slots = [np.unique(found[a:b]).astype(np.int32) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+                slots = [np.unique(found[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[start:stop], pa.array(slots, pa.list_(pa.int32())), batch.column(2)[start:stop]], ["id", "slots", "flags"]
                 )
@@ -147,8 +147,8 @@ def toxicity_chain(documents: DataFrame, labels: DataFrame, categories: dict[str
         none = np.zeros(0)
         return [Linear(np.zeros(0, np.int64), none, np.zeros(i), -30.0) for i in range(len(categories))]
     lists = table["slots"].combine_chunks()
-    found = lists.flatten().to_numpy().astype(np.int64)
-    rows = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
+    found = lists.flatten().to_numpy()
+    rows = np.repeat(np.arange(len(lists), dtype=np.int32), np.diff(lists.offsets.to_numpy()))
     flags = table["flags"].combine_chunks().flatten().to_numpy().reshape(len(lists), -1)
     return fit_chain(found, rows, flags, np.arange(len(lists)) % FOLDS)
 
