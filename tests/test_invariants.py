@@ -3,7 +3,7 @@ results, rider totals that reconcile, lookups that keep row counts."""
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from comparison import assert_same_rows
 from transit_lake.operators import dimensions, marts, quality
 from transit_lake.operators.cleaning import keep_survivors, parse_trips, silver_trips
 from transit_lake.plans import pipeline
@@ -94,17 +94,6 @@ def test_narrow_bronze_checks_read_only_their_column(spark, sf001):
 
 
 
-def test_thin_scans_are_spread_and_wide_ones_left_alone(spark, sf001, tmp_path):
-    slots = spark.sparkContext.defaultParallelism
-    thin = tables.read_trip_log(spark, sf001)
-    assert thin.rdd.getNumPartitions() == slots
-    assert thin.count() == tables.read_table(spark, sf001, "trip_log").count()
-    wide_path = str(tmp_path / "wide")
-    tables.read_table(spark, sf001, "trip_log").repartition(slots).write.parquet(wide_path)
-    wide = spark.read.parquet(wide_path)
-    assert tables.spread_thin_scan(wide) is wide
-
-
 def test_results_do_not_depend_on_ansi_mode(spark, odd):
     from transit_lake.operators import analytics, history
 

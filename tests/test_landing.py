@@ -6,7 +6,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from comparison import assert_same_rows
 from transit_lake.functions.headers import normalize_column_names
 from transit_lake.operators import landing_checks
 from transit_lake.schema import BRONZE_COLUMNS

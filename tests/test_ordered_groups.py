@@ -8,7 +8,7 @@ from collections import defaultdict
 
 import pytest
 
-from conftest import assert_same_rows
+from comparison import assert_same_rows
 from transit_lake.operators import analytics, vehicles
 from transit_lake.schema import SILVER_COLUMNS, SILVER_SCHEMA
 

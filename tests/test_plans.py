@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from comparison import assert_same_rows
 from transit_lake.operators.cleaning import silver_trips
 from transit_lake.plans import incremental, jobs, pipeline, upsert
 from transit_lake.plans.pipeline import Lake

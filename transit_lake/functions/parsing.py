@@ -11,15 +11,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Day-first service date, two-digit day and month, four-digit year, nothing more.
-DATE_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+DATE_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 # Clock time HH:mm on a 24-hour clock.
-CLOCK_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]$"
+CLOCK_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]\z"
 # Optionally signed run of digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Decimal number with '.', optional outer spaces.
-DECIMAL_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *$"
+DECIMAL_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *\z"
 # Unsigned run of digits.
-DIGITS_PATTERN = r"^[0-9]+$"
+DIGITS_PATTERN = r"^[0-9]+\z"
 
 
 def _col(c: str | Column) -> Column:

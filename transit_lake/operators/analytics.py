@@ -87,11 +87,14 @@ def closing_lag_by_month(silver: DataFrame, prompt_days: int = 3) -> DataFrame:
 def riders_per_km_by_line(silver: DataFrame) -> DataFrame:
     """Riders per kilometre run, per line and month: the network's productivity measure.
 
-    Distance is the trip length in metres read as in the daily summary; riders per km is NULL
-    when no distance is known or it sums to zero.
+    Counts the trips that ran and whose length in metres can be read, as in the daily summary:
+    a trip not run covers no distance, and riders without a distance would distort the ratio.
+    Riders per km is NULL when the distances sum to zero.
     """
+    not_run = F.coalesce(incident_code("ocorrencia") == "VN", F.lit(False))
     return (
         silver.where(F.col("viagem").isNotNull() & F.col("linha").isNotNull())
+        .where(~not_run & parse_decimal("extensao").isNotNull())
         .groupBy("linha", month_start("viagem").alias("month"))
         .agg(
             F.count(F.lit(1)).alias("n_trips"),
@@ -523,7 +526,9 @@ SELECT linha, month, n_trips, km, riders,
        CASE WHEN km IS NULL OR km = 0 THEN NULL ELSE riders / km END AS riders_per_km
 FROM (SELECT linha, {MONTH_SQL} AS month, count(*) AS n_trips, sum({DISTANCE_SQL}) / 1000 AS km,
              CAST(sum(total_usuarios) AS BIGINT) AS riders
-      FROM silver WHERE viagem IS NOT NULL AND linha IS NOT NULL GROUP BY 1, 2)
+      FROM silver
+      WHERE viagem IS NOT NULL AND linha IS NOT NULL AND {DISTANCE_SQL} IS NOT NULL
+        AND {INCIDENT_CODE_SQL} IS DISTINCT FROM 'VN' GROUP BY 1, 2)
 """)
 
 WEEKDAY_DEMAND_SQL = _with_silver("""

@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transit_lake.functions.time import month_start
@@ -59,42 +56,22 @@ def _misra_gries(counters: dict, k: int) -> dict:
     return {key: n - cut for key, n in counters.items() if n > cut}
 
 
-def _partition_summaries(k: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict = {}
-        total = 0
-        for batch in batches:
-            total += len(batch)
-            for key, n in batch["linha"].value_counts().items():
-                counters[key] = counters.get(key, 0) + int(n)
-            counters = _misra_gries(counters, k)
-        rows = [(key, n, False) for key, n in counters.items()] + [(None, total, True)]
-        yield pd.DataFrame(rows, columns=["linha", "n", "is_total"])
-
-    return summarise
-
-
 def approx_heavy_hitter_lines(
-    silver: DataFrame, report_share: float = 0.02, max_error: float = 0.0025
+    silver: DataFrame, report_share: float = 0.02, tracked: int = 10_000
 ) -> DataFrame:
     """Lines carrying a large share of all trips, found with bounded memory.
 
-    Each partition keeps a Misra-Gries summary of at most k = 1/``max_error`` counters and emits
-    it with its row count; summaries are merged by summing. Estimated shares undercount by at
-    most ``max_error`` (0.25 points), so reporting estimates of at least ``report_share`` (2%)
-    reports every line at or above 2.5% and none below 1.5%.
+    Spark's frequent-items sketch keeps at most ``tracked`` lines; a line's count is off by a few
+    trips in ``tracked`` at most, far less than the half point that separates the reported shares.
     """
-    k = int(round(1.0 / max_error))
-    summaries = silver.where(F.col("linha").isNotNull()).select("linha").mapInPandas(
-        _partition_summaries(k), "linha string, n long, is_total boolean"
+    most = int(1 / report_share) * 2
+    counted = silver.where(F.col("linha").isNotNull()).agg(
+        F.expr(f"approx_top_k(linha, {most}, {tracked})").alias("_top"), F.count("*").alias("_n")
     )
-    merged = summaries.groupBy("linha", "is_total").agg(F.sum("n").alias("n"))
-    everything = Window.partitionBy()
-    total = F.sum(F.when(F.col("is_total"), F.col("n"))).over(everything)
-    shares = merged.select("linha", "is_total", (F.col("n") / total).alias("share_est"))
-    return shares.where(~F.col("is_total") & (F.col("share_est") >= report_share)).select(
-        "linha", "share_est"
+    shares = counted.select("_n", F.inline("_top").alias("linha", "count")).select(
+        "linha", (F.col("count") / F.col("_n")).alias("share_est")
     )
+    return shares.where(F.col("share_est") >= report_share)
 
 
 def sample_mask(fraction: float, seed: int) -> F.Column:

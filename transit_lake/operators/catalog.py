@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transit_lake.config import SERVICE_YEAR
-from transit_lake.operators.joins import broadcast_if_bounded
 from transit_lake.sources.landing import is_csv_name
 
 RESOURCE_FIELDS = [
@@ -24,9 +23,20 @@ RESOURCE_FIELDS = [
 ]
 
 
+def parse_whole(body: Column) -> Column:
+    """The JSON value of a text that is one value and nothing more, else NULL.
+
+    The parser ignores text after the first value, so the text is read as an element of an
+    array and as a member of an object: nothing that can follow a value fits both.
+    """
+    as_element = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    as_member = F.try_parse_json(F.concat(F.lit('{"b":'), body, F.lit("}")))
+    return F.when(as_element.isNotNull(), F.try_variant_get(as_member, "$.b", "variant"))
+
+
 def _responses(responses: DataFrame) -> DataFrame:
     """Responses once per response_id (a response logged twice is one response), parsed."""
-    return responses.dropDuplicates(["response_id"]).withColumn("_json", F.try_parse_json("body"))
+    return responses.dropDuplicates(["response_id"]).withColumn("_json", parse_whole(F.col("body")))
 
 
 def _succeeded(json: Column) -> Column:
@@ -45,7 +55,11 @@ def flatten_catalog(responses: DataFrame) -> DataFrame:
 
     Bad responses give no row; :func:`catalog_failed_responses` reports them with a reason.
     """
-    listed = good_responses(responses).select(
+    return _listed(good_responses(responses))
+
+
+def _listed(good: DataFrame) -> DataFrame:
+    listed = good.select(
         "response_id",
         "requested_at",
         "dataset",
@@ -62,14 +76,19 @@ def flatten_catalog(responses: DataFrame) -> DataFrame:
     )
 
 
-def catalog_failed_responses(responses: DataFrame) -> DataFrame:
-    """Responses that are missing, unreadable or marked unsuccessful, with the reason."""
-    parsed = _responses(responses)
-    reason = (
+def _failure() -> Column:
+    """Why a parsed response is bad; NULL for a good one."""
+    return (
         F.when(F.col("body").isNull(), F.lit("null_body"))
         .when(F.col("_json").isNull(), F.lit("unparsable"))
         .when(~_succeeded(F.col("_json")), F.lit("unsuccessful"))
     )
+
+
+def catalog_failed_responses(responses: DataFrame) -> DataFrame:
+    """Responses that are missing, unreadable or marked unsuccessful, with the reason."""
+    parsed = _responses(responses)
+    reason = _failure()
     return (
         parsed.select(
             "response_id",
@@ -102,18 +121,45 @@ def landing_names(resources: DataFrame) -> DataFrame:
     )
 
 
-def latest_good_response(responses: DataFrame) -> DataFrame:
-    """Per dataset, the good response with the greatest requested_at, then response_id."""
+def current_resources(responses: DataFrame) -> DataFrame:
+    """Resources of each dataset's latest good response (greatest requested_at, then response_id)."""
     latest = good_responses(responses).groupBy("dataset").agg(
-        F.max(F.struct("requested_at", "response_id")).alias("_latest")
+        F.max_by(F.struct("response_id", "requested_at", "_json"), F.struct("requested_at", "response_id")).alias("_latest")
     )
-    return latest.select("dataset", F.col("_latest.response_id").alias("response_id"))
+    return _listed(latest.select("dataset", "_latest.*"))
 
 
-def current_resources(responses: DataFrame) -> DataFrame:
-    """Resources of the latest good response of each dataset."""
-    latest = broadcast_if_bounded(latest_good_response(responses).select("response_id"))
-    return flatten_catalog(responses).join(latest, "response_id", "left_semi")
+def catalog_run_gate(responses: DataFrame, year: str = SERVICE_YEAR, report_only: bool = False) -> DataFrame:
+    """Per dataset its newest response: whether it is good, how many files of the year it lists,
+    and when the dataset last had a good one.
+
+    Raises an error that names every dataset whose newest response is bad, unless ``report_only``.
+    """
+    status = F.coalesce(_failure(), F.lit("ok"))
+    listed = F.try_variant_get("_json", "$.result.resources", "array<variant>")
+    wanted = F.filter(
+        listed,
+        lambda r: (F.upper(F.try_variant_get(r, "$.format", "string")) == "CSV")
+        & F.contains(F.try_variant_get(r, "$.name", "string"), F.lit(year)),
+    )
+    judged = _responses(responses).select(
+        "dataset",
+        "response_id",
+        "requested_at",
+        status.alias("status"),
+        F.when(status == "unsuccessful", F.try_variant_get("_json", "$.error.message", "string")).alias("message"),
+        F.when(status == "ok", F.coalesce(F.size(wanted), F.lit(0)).cast("bigint")).alias("n_selected"),
+    )
+    newest = F.struct("response_id", "requested_at", "status", "message", "n_selected")
+    report = judged.groupBy("dataset").agg(
+        F.max_by(newest, F.struct("requested_at", "response_id")).alias("_newest"),
+        F.max(F.when(F.col("status") == "ok", F.col("requested_at"))).alias("last_good_at"),
+    ).select("dataset", "_newest.*", "last_good_at")
+    if not report_only:
+        bad = report.where("status <> 'ok'").select("dataset", "status").orderBy("dataset").collect()
+        if bad:
+            raise ValueError("failed catalogue responses: " + ", ".join(f"{r.dataset} ({r.status})" for r in bad))
+    return report
 
 
 def catalog_name_conflicts(responses: DataFrame) -> DataFrame:

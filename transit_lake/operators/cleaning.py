@@ -16,7 +16,7 @@ from transit_lake.functions.parsing import (
     parse_service_date,
     trip_timestamp,
 )
-from transit_lake.schema import INT_FIELDS, LOAD_TIME, SILVER_COLUMNS, TRIP_FIELDS, TRIP_KEY
+from transit_lake.schema import BRONZE_COLUMNS, INT_FIELDS, LOAD_TIME, SILVER_COLUMNS, TRIP_FIELDS, TRIP_KEY
 
 
 def parse_trips(bronze: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
@@ -79,6 +79,17 @@ def keep_survivors(trips: DataFrame, key: list[str] = TRIP_KEY) -> DataFrame:
     return trips.withColumn("_pick", F.row_number().over(w)).where("_pick = 1").drop("_pick")
 
 
+def restore_load_times(bronze: DataFrame, reappended: Column) -> DataFrame:
+    """Distinct raw rows with the load time of their last delivery, for a history that one load
+    appended again as a whole.
+
+    A re-appended row is no new delivery: it keeps the latest load time before ``reappended`` that
+    the same texts have, and only a row without one counts as delivered by that load.
+    """
+    earlier = F.max(F.when(F.col(LOAD_TIME) < reappended, F.col(LOAD_TIME)))
+    return bronze.groupBy(*TRIP_FIELDS).agg(F.coalesce(earlier, F.max(LOAD_TIME)).alias(LOAD_TIME)).select(*BRONZE_COLUMNS)
+
+
 def silver_trips(bronze: DataFrame) -> DataFrame:
     """The typed, deduplicated trip table built from the whole bronze history."""
     return keep_survivors(parse_trips(bronze)).select(*SILVER_COLUMNS)

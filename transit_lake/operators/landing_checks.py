@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transit_lake.functions.headers import snake_case_col
 from transit_lake.operators.joins import broadcast_if_bounded
 from transit_lake.schema import STANDARD_HEADER
-from transit_lake.sources.landing import split_fields
+from transit_lake.sources.landing import bronze_rows, is_csv_name, split_fields
 
 
 def header_lines(lines: DataFrame) -> DataFrame:
@@ -47,6 +47,12 @@ def assert_headers_loadable(normalized: DataFrame) -> None:
         raise ValueError(f"files with colliding or no usable columns: {[r.file_name for r in bad]}")
 
 
+def checked_bronze_rows(lines: DataFrame, load_ts: Column, source_column: str | None = None) -> DataFrame:
+    """Bronze rows of landed '.csv' files, after making sure that every header can be loaded."""
+    assert_headers_loadable(csv_header_normalize(lines.where(is_csv_name("file_name"))))
+    return bronze_rows(lines, load_ts, source_column)
+
+
 def schema_drift_by_file(lines: DataFrame, standard: list[str] = STANDARD_HEADER) -> DataFrame:
     """Files whose header differs from the standard trip header: missing, unexpected or
     reordered columns (names trimmed, empty fields ignored, compared exactly)."""

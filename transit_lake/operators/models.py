@@ -247,18 +247,20 @@ PROFILE_COLUMNS = ["log_trips", "failure_rate", "interrupted_rate", "not_run_rat
 
 def vehicle_profiles(silver: DataFrame) -> DataFrame:
     """Per vehicle: trip volume and the rates of failures, interruptions, missed trips and
-    unsafe events."""
+    unsafe events, over all its trips; a trip without an incident code counts as one without
+    an incident."""
     code = incident_code("ocorrencia")
     incident = is_non_blank("ocorrencia")
+    rate = lambda event: F.avg(F.coalesce(event, F.lit(False)).cast("double"))
     return (
         silver.where(F.col("veiculo").isNotNull())
         .groupBy("veiculo")
         .agg(
             F.count(F.lit(1)).alias("n_trips"),
-            F.avg(((F.col("falha_mecanica") == "S") & incident).cast("double")).alias("failure_rate"),
-            F.avg((code == "VI").cast("double")).alias("interrupted_rate"),
-            F.avg((code == "VN").cast("double")).alias("not_run_rate"),
-            F.avg(((F.col("evento_inseguro") == "S") & incident).cast("double")).alias("unsafe_rate"),
+            rate((F.col("falha_mecanica") == "S") & incident).alias("failure_rate"),
+            rate(code == "VI").alias("interrupted_rate"),
+            rate(code == "VN").alias("not_run_rate"),
+            rate((F.col("evento_inseguro") == "S") & incident).alias("unsafe_rate"),
         )
         .withColumn("log_trips", F.log1p("n_trips"))
         .na.fill(0.0, subset=PROFILE_COLUMNS)

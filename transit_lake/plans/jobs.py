@@ -77,17 +77,7 @@ def day_type_demand(spark: SparkSession, folder: str) -> DataFrame:
     return pipeline.publish_day_types(spark, _silver(spark, folder), lake)
 
 
-# --- code lists and labelled summaries ------------------------------------------------------
-
-
-def day_type_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    lake = _lake(spark, "day_type_dimension")
-    return pipeline.publish_dimensions(spark, lake)[0]
-
-
-def incident_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    lake = _lake(spark, "incident_dimension")
-    return pipeline.publish_dimensions(spark, lake)[1]
+# --- labelled summaries ------------------------------------------------------
 
 
 def label_incidents(spark: SparkSession, folder: str) -> DataFrame:
@@ -278,7 +268,23 @@ def _over_responses(operator):
     return job
 
 
-flatten_catalog = _over_responses(catalog.flatten_catalog)
+
+def flatten_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per resource of every good response; bad ones are reported with their reason in
+    the table ``raw.failed_responses``."""
+    lake = _lake(spark, "flatten_catalog")
+    storage.ensure_namespaces(spark, lake.root, ["raw"])
+    responses = tables.read_catalog_responses(spark, folder)
+    failed = catalog.catalog_failed_responses(responses)
+    storage.publish_table(failed, "raw.failed_responses", lake.table_path("raw", "failed_responses"))
+    return catalog.flatten_catalog(responses)
+
+
+def catalog_run_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """The report of the check before a run, also when a dataset's newest response is bad."""
+    return catalog.catalog_run_gate(tables.read_catalog_responses(spark, folder), report_only=True)
+
+
 catalog_failed_responses = _over_responses(catalog.catalog_failed_responses)
 catalog_name_conflicts = _over_responses(catalog.catalog_name_conflicts)
 catalog_resource_history = _over_responses(catalog.catalog_resource_history)
@@ -342,8 +348,8 @@ def silver_merge_upsert(spark: SparkSession, folder: str) -> DataFrame:
     lake = _lake(spark, "silver_merge_upsert")
     store = f"{lake.root}/silver/silver_viagens_by_month"
     upsert.write_store(_silver(spark, folder), store)
-    batch = pipeline.bronze_rows(tables.read_landed_lines(spark, folder), storage.load_time(DEFAULT_LOAD_EPOCH))
-    upsert.merge_into_store(spark, store, f"{lake.root}/_staging/merge", batch)
+    batch = landing_checks.checked_bronze_rows(tables.read_landed_lines(spark, folder), storage.load_time(DEFAULT_LOAD_EPOCH))
+    upsert.merge_into_store(spark, store, f"{lake.root}/_staging", batch)
     return upsert.read_store(spark, store, SILVER_SCHEMA).select(*SILVER_COLUMNS)
 
 
@@ -357,7 +363,7 @@ def medallion_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     )
     storage.publish_table(plan, "raw.download_plan", lake.table_path("raw", "download_plan"))
     lines = tables.read_landed_lines(spark, folder)
-    pipeline.append_batch(pipeline.bronze_rows(lines, storage.load_time()), lake)
+    pipeline.ingest_bronze(lines, lake, storage.load_time())
     bronze = pipeline.read_bronze_history(spark, [tables.table_path(folder, "trip_log"), lake.bronze])
     published = pipeline.publish_layers(spark, lake, bronze, lines)
     return pipeline.run_summary(published)

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from transit_lake.config import FARE
 from transit_lake.operators import dimensions, marts, quality
 from transit_lake.operators.cleaning import silver_trips
+from transit_lake.operators.landing_checks import checked_bronze_rows
 from transit_lake.schema import BRONZE_COLUMNS, DAILY_KEY
 from transit_lake.sources import storage
-from transit_lake.sources.landing import bronze_rows
-from transit_lake.sources.tables import spread_thin_scan
+from transit_lake.sources.landing import read_landed_lines
 
 
 @dataclass(frozen=True)
@@ -50,8 +50,9 @@ def _publish(df: DataFrame, lake: Lake, name: str) -> DataFrame:
 
 
 def ingest_bronze(lines: DataFrame, lake: Lake, load_ts: Column) -> None:
-    """Append the rows of landed trip files to the bronze history, all fields as text."""
-    storage.append_parquet(bronze_rows(lines, load_ts), lake.bronze)
+    """Append the rows of landed trip files to the bronze history, all fields as text. Fails
+    before writing when a file's header can't be loaded."""
+    storage.append_parquet(checked_bronze_rows(lines, load_ts), lake.bronze)
 
 
 def publish_silver(spark: SparkSession, bronze: DataFrame, lake: Lake) -> DataFrame:
@@ -147,7 +148,7 @@ def quality_report(
 
 def read_bronze_history(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Bronze as the union of its folders (the existing history and new batches)."""
-    return spread_thin_scan(spark.read.parquet(*paths).select(*BRONZE_COLUMNS))
+    return spark.read.parquet(*paths).select(*BRONZE_COLUMNS)
 
 
 def publish_layers(
@@ -196,3 +197,15 @@ def run_summary(published: dict[str, DataFrame]) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def refresh_from_folder(spark: SparkSession, csv_folder: str, lake: Lake, load_ts: Column) -> dict[str, DataFrame]:
+    """One run over a folder of trip CSV files: load every '.csv' file into bronze, rebuild silver
+    and publish the summaries.
+
+    The files are numbered into lines once, then kept with the run. Running it again on the same
+    folder appends the files to bronze again and publishes the same tables.
+    """
+    lines = read_landed_lines(spark, csv_folder).checkpoint()
+    ingest_bronze(lines, lake, load_ts)
+    return publish_layers(spark, lake, storage.read_bronze(spark, lake.bronze), lines)

@@ -21,7 +21,7 @@ LINES_COLUMNS = ["file_name", "line_no", "line"]
 def strip_cr(line: str | Column) -> Column:
     """The line without one trailing carriage return."""
     c = F.col(line) if isinstance(line, str) else line
-    return F.regexp_replace(c, "\r$", "")
+    return F.regexp_replace(c, r"\r\z", "")
 
 
 def split_fields(line: str | Column) -> Column:
@@ -111,8 +111,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
 def read_landed_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read landed ``.csv`` files as (file_name, line_no, line), line 0 being the header.
 
-    Files are read line by line in parallel splits; the text reader ends a line at '\n',
-    '\r\n' or '\r'.
+    Files are read line by line in parallel splits; only '\\n' ends a line.
     """
-    raw = spark.read.option("pathGlobFilter", "*.csv").text(paths)
+    raw = spark.read.option("pathGlobFilter", "*.csv").option("lineSep", "\n").text(paths)
     return number_lines(text_lines(raw))

@@ -33,6 +33,37 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/transit_lake/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path itself, as objects of the session's JVM."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    files, target = _file_system(spark, path)
+    return files.exists(target)
+
+
+def sub_folders(spark: SparkSession, path: str) -> list[str]:
+    """Full paths of the folders in ``path``, in order; none if it doesn't exist."""
+    files, target = _file_system(spark, path)
+    if not files.exists(target):
+        return []
+    return sorted(s.getPath().toString() for s in files.listStatus(target) if s.isDirectory())
+
+
+def write_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, or leave it as it is."""
+    files, target = _file_system(spark, path)
+    files.create(target, True).close()
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling run has made itself."""
+    files, target = _file_system(spark, path)
+    files.delete(target, True)
+
+
 def ensure_namespaces(spark: SparkSession, root: str, names=NAMESPACES) -> None:
     """Create every namespace of the lake if absent, before any layer is written."""
     for name in names:

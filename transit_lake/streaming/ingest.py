@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from transit_lake.plans.incremental import SOURCE_COLUMN, read_file_partitions, write_file_partitions
-from transit_lake.sources.landing import bronze_rows, number_lines, text_lines
+from transit_lake.operators.landing_checks import checked_bronze_rows
+from transit_lake.plans.incremental import SOURCE_COLUMN, VERSION_COLUMN, read_file_partitions, write_file_partitions
+from transit_lake.sources.landing import number_lines, text_lines
 
 
 def landed_file_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 10) -> DataFrame:
@@ -22,6 +23,7 @@ def landed_file_stream(spark: SparkSession, landing_dir: str, files_per_batch: i
     stream = (
         spark.readStream.format("text")
         .option("pathGlobFilter", "*.csv")
+        .option("lineSep", "\n")
         .option("maxFilesPerTrigger", files_per_batch)
         .load(landing_dir)
     )
@@ -31,7 +33,8 @@ def landed_file_stream(spark: SparkSession, landing_dir: str, files_per_batch: i
 def _load_batch(bronze_path: str):
     def load(batch: DataFrame, batch_id: int) -> None:
         lines = number_lines(batch)
-        write_file_partitions(bronze_rows(lines, F.current_timestamp(), SOURCE_COLUMN), bronze_path)
+        rows = checked_bronze_rows(lines, F.current_timestamp(), SOURCE_COLUMN)
+        write_file_partitions(rows.withColumn(VERSION_COLUMN, F.lit(0).cast("long")), bronze_path)
 
     return load
 

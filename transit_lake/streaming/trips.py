@@ -55,7 +55,7 @@ def _run(writer, available_now: bool) -> StreamingQuery:
 
 def _upsert_batch(store: str, staging_root: str):
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert.merge_into_store(batch.sparkSession, store, f"{staging_root}/batch-{batch_id}", batch)
+        upsert.merge_into_store(batch.sparkSession, store, staging_root, batch)
 
     return upsert_batch
 
@@ -90,7 +90,7 @@ def _summary_batch(store: str, gold: str, staging_root: str):
     def refresh(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         schema = parse_trips(batch).select(*SILVER_COLUMNS).schema
-        months = upsert.merge_into_store(spark, store, f"{staging_root}/silver-{batch_id}", batch)
+        months = upsert.merge_into_store(spark, store, f"{staging_root}/silver", batch)
         touched = upsert.read_store(spark, store, schema).where(F.col(upsert.MONTH_COLUMN).isin(months))
         daily = marts.daily_line_service(touched.select(*SILVER_COLUMNS))
         (
