@@ -154,33 +154,35 @@ def extract_pages(pages: DataFrame, key: str = "page_id", url: str = "url", html
     )
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[tuple] = []
-        before: tuple[str, list[Line]] | None = None
+        host, lines, other = None, [], None  # of the current run of equal pages, and its neighbour
+        waiting: list[tuple] = []  # pages of that run, as long as it has no neighbour
+
+        def texts(rows: list[tuple], neighbour: list[Line] | None) -> list[tuple]:
+            text = main_text(lines, neighbour) if rows else ""
+            return [(*row, text) for row in rows]
 
         def table(rows: list[tuple]) -> pa.RecordBatch:
-            ids, urls, texts = zip(*rows, strict=True)
-            sizes = pa.array([len(t) for t in texts], pa.int64())
-            return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(urls, pa.string()), pa.array(texts, pa.string()), sizes], ["page_id", "url", "text", "n_chars"])
+            ids, urls, found = zip(*rows, strict=True)
+            sizes = pa.array([len(t) for t in found], pa.int64())
+            return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(urls, pa.string()), pa.array(found, pa.string()), sizes], ["page_id", "url", "text", "n_chars"])
 
         for batch in batches:
             for start, stop in slices(batch.column(2)):
                 done = []
                 for page in batch.slice(start, stop - start).to_pylist():
-                    lines = page["lines"] = page_lines(page.pop("html"))
-                    if waiting and (waiting[0]["host"] != page["host"] or waiting[0]["lines"] != lines):
-                        other = lines if waiting[0]["host"] == page["host"] else None
-                        done += [(w["page_id"], w["url"], main_text(w["lines"], other)) for w in waiting]
-                        waiting = []
-                    if before and before[0] == page["host"] and before[1] != lines:
-                        done.append((page["page_id"], page["url"], main_text(lines, before[1])))
-                    elif all(inside for _, inside in lines):
-                        done.append((page["page_id"], page["url"], main_text(lines, None)))
+                    found = page_lines(page["html"])
+                    if page["host"] != host or found != lines:
+                        done += texts(waiting, found if page["host"] == host else None)
+                        waiting, other = [], lines if page["host"] == host else None
+                        host, lines = page["host"], found
+                    own = (page["page_id"], page["url"])
+                    if other is None:
+                        waiting.append(own)
                     else:
-                        waiting.append(page)
-                    before = (page["host"], lines)
+                        done += texts([own], other)
                 if done:
                     yield table(done)
         if waiting:
-            yield table([(w["page_id"], w["url"], main_text(w["lines"], None)) for w in waiting])
+            yield table(texts(waiting, None))
 
     return near.select("page_id", "url", "html", "host").mapInArrow(extract, "page_id long, url string, text string, n_chars long")
