@@ -1,6 +1,8 @@
 """Header-name rules."""
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from transit_lake.functions.headers import (
     drop_unnamed_columns,
@@ -15,25 +17,27 @@ from pyspark.sql import functions as F
 @pytest.mark.parametrize(
     "raw, expected",
     [
-        ("CATRACA SAIDA", "catraca_saida"),
-        ("DATA (FECHAMENTO)", "data_fechamento"),
-        ("FOO   BAR", "foo_bar"),
-        ("_LINHA_", "linha"),
-        ("TOTAL USUARIOS", "total_usuarios"),
-        ("Linha#Bus", "linha_bus"),
-        ("OK", "ok"),
-        ("linha", "linha"),
-        ("EXTENSÃO-KM", "extens_o_km"),
-        ("a.b", "a_b"),
+        ("TIPO DIA", "tipo_dia"),
+        ("  Falha Mecânica ", "falha_mec_nica"),
+        ("data/hora - chegada", "data_hora_chegada"),
+        ("__pc__2", "pc_2"),
+        ("7 dias", "7_dias"),
+        ("***", ""),
     ],
 )
 def test_snake_case(raw, expected):
     assert snake_case(raw) == expected
-    assert snake_case(expected) == expected
+
+
+@given(st.text(st.sampled_from("aZ9 _-ãÉ;()"), max_size=12))
+def test_snake_case_is_stable_and_plain(raw):
+    name = snake_case(raw)
+    assert snake_case(name) == name
+    assert set(name) <= set("abcdefghijklmnopqrstuvwxyz0123456789_") and name == name.strip("_")
 
 
 def test_column_and_python_rules_agree(spark):
-    names = ["CATRACA SAIDA", " EXTENSÃO ", "_LINHA_", "Linha#Bus", "DATA (FECHAMENTO)"]
+    names = ["TIPO DIA", "  Falha Mecânica ", "data/hora - chegada", "__pc__2", "Ü 1;2"]
     df = spark.createDataFrame([(n,) for n in names], "n string")
     got = [r[0] for r in df.select(snake_case_col(F.col("n"))).collect()]
     assert got == [snake_case(n) for n in names]
