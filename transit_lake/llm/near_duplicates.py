@@ -3,11 +3,12 @@
 Each text is a weighted set: its five-word shingles, weighted by count and by rarity in the
 corpus (TF-IDF). Improved consistent weighted sampling (Ioffe, 2010) draws samples that two
 sets share with a probability equal to their weighted Jaccard similarity; documents that agree
-on a whole band of samples are compared in full.
+on a whole band of samples are compared in full, by the weighted Jaccard similarity of their
+shingle counts.
 
 Nothing grows with the size of a group of copies beyond the group itself: equal texts are
-reduced to one representative first, and the members of a band are compared with one of them
-(another one in each band), never all with all.
+reduced to one representative first, and the members of a band are compared with one of them at a
+time (another one in each band), never all with all.
 """
 
 from __future__ import annotations
@@ -28,6 +29,10 @@ SIMILARITY = 0.8
 # A pair at similarity s meets in some band with probability 1 - (1 - s^ROWS)^BANDS: 99.8% at 0.8.
 BANDS, ROWS = 16, 5
 
+# How many documents of a band, one after another, the others are compared with. Bands that hold
+# one group need no more than the first; like the number of bands, this decides the recall.
+TURNS = 3
+
 # Shingle counts are kept per hash value, as in Spark's HashingTF, so the table has a fixed size.
 COUNT_SLOTS = 1 << 18
 
@@ -138,17 +143,20 @@ def signatures(documents: DataFrame, key: str, text: str, weights: np.ndarray) -
     )
 
 
-def weighted_jaccard(pairs: DataFrame, text_a: str, text_b: str, weights: np.ndarray) -> DataFrame:
-    """(a, b, similarity) of every pair of texts: shared over total shingle weight."""
-    shared = pairs.sparkSession.sparkContext.broadcast(weights)
+def weighted_jaccard(pairs: DataFrame, text_a: str, text_b: str) -> DataFrame:
+    """(a, b, similarity) of every pair of texts: shared over total shingles, each weighted by how
+    often it occurs.
+
+    Rarity has no part here: what a group of copies shares is common because of the group, so
+    its edits would weigh the more the larger it is.
+    """
 
     def weighted(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         words, offsets = hashed_words(texts)
         found, times, bounds = _weighted_set(*shingles(words, offsets, SHINGLE_WORDS))
-        heavy = times * shared.value[(found % np.uint64(COUNT_SLOTS)).astype(np.int64)]
         for row in range(len(texts)):
             own = slice(bounds[row], bounds[row + 1])
-            yield found[own], heavy[own]
+            yield found[own], times[own]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -163,21 +171,47 @@ def weighted_jaccard(pairs: DataFrame, text_a: str, text_b: str, weights: np.nda
     return pairs.select("a", "b", text_a, text_b).mapInArrow(compare, "a long, b long, similarity double")
 
 
-def candidate_pairs(representatives: DataFrame) -> DataFrame:
-    """(a, b): in every band, each document with the one document picked to stand for its key."""
+def shared_bands(representatives: DataFrame) -> DataFrame:
+    """(band, id) of all band keys that at least two documents have."""
     banded = representatives.select("id", F.explode("bands").alias("band"))
+    several = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    return banded.join(several, "band")
+
+
+def candidate_pairs(banded: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
+    """(a, b): in every band that holds several groups, one document picked by hash for this turn
+    with each document of the other groups."""
+    known = banded.join(groups, "id", "left").select("band", "id", F.coalesce("component_id", "id").alias("own"))
     picked = (
-        banded.groupBy("band")
-        .agg(F.min_by("id", F.xxhash64("id", "band")).alias("a"), F.count("*").alias("n"))
-        .where("n > 1")
-        .select("band", "a")
-    )
-    return (
-        banded.join(picked, "band")
-        .where("a <> id")
-        .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b"))
-        .distinct()
+        known.groupBy("band")
+        .agg(F.min_by(F.struct("id", "own"), F.xxhash64("id", "band", F.lit(turn))).alias("pick"), F.min("own").alias("low"), F.max("own").alias("high"))
+        .where("low < high")
+        .select("band", F.col("pick.id").alias("a"), F.col("pick.own").alias("other"))
     )
+    return known.join(picked, "band").where("own <> other").select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
+
+
+def linked_groups(banded: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """(id, component_id) of the documents that link to another one.
+
+    A band's documents are compared with one of them at a time, and only across groups, so the
+    work follows the number of documents. ``TURNS`` picks follow each other, fewer if one finds no link.
+    """
+    spark = banded.sparkSession
+    groups = spark.createDataFrame([], "id long, component_id long")
+    links, tried = None, None
+    for turn in range(TURNS):
+        pairs = candidate_pairs(banded, groups, turn)
+        pairs = (pairs.join(tried, ["a", "b"], "left_anti") if tried else pairs).checkpoint()
+        with_texts = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a").join(
+            texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"
+        )
+        found = weighted_jaccard(with_texts, "text_a", "text_b").where(F.col("similarity") >= similarity).select("a", "b").checkpoint()
+        if found.isEmpty():
+            break
+        links, tried = links.unionByName(found) if links else found, tried.unionByName(pairs) if tried else pairs
+        groups = connected_components(links)
+    return groups
 
 
 def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -196,19 +230,15 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
         .agg(F.min("id").alias("first"), F.min_by("bands", "id").alias("bands"))
         .checkpoint()
     )
-    pairs = candidate_pairs(classes.select(F.col("first").alias("id"), "bands")).checkpoint()
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    banded = shared_bands(classes.select(F.col("first").alias("id"), "bands")).checkpoint()
+    wanted = banded.select("id").distinct()
     texts = (
         documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
         .join(wanted, "id", "left_semi")
         .groupBy("id").agg(F.max("text").alias("text"))
         .checkpoint()
     )
-    with_texts = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a").join(
-        texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"
-    )
-    links = weighted_jaccard(with_texts, "text_a", "text_b", weights).where(F.col("similarity") >= similarity)
-    groups = connected_components(links)
+    groups = linked_groups(banded, texts, similarity)
     members = (
         signed.select("id", "whole", "n_words")
         .join(classes.select("whole", "n_words", "first"), ["whole", "n_words"])
