@@ -4,7 +4,6 @@ import os
 
 import pytest
 
-from pyspark.sql import functions as F
 
 from comparison import assert_same_rows
 from transit_lake.functions.headers import normalize_column_names
@@ -62,8 +61,7 @@ def test_read_files_round_trip(spark, sf001, tmp_path):
     with open(os.path.join(tmp_path, "notes.txt"), "w") as out:
         out.write("not a trip file\n")
     back = read_landed_lines(spark, str(tmp_path))
-    expected = lines.select("file_name", "line_no", F.regexp_replace("line", "\r$", "").alias("line"))
-    assert_same_rows(back.collect(), expected.collect())
+    assert_same_rows(back.collect(), lines.select("file_name", "line_no", "line").collect())
 
 
 def test_header_report_and_drift(spark):
