@@ -90,6 +90,16 @@ def restore_load_times(bronze: DataFrame, reappended: Column) -> DataFrame:
     return bronze.groupBy(*TRIP_FIELDS).agg(F.coalesce(earlier, F.max(LOAD_TIME)).alias(LOAD_TIME)).select(*BRONZE_COLUMNS)
 
 
+def compact_history(bronze: DataFrame) -> DataFrame:
+    """One row per distinct raw row, with its latest and first load time and its number of copies.
+
+    Silver prefers the latest load of a trip, so it is the same built from the compacted history.
+    """
+    return bronze.groupBy(*TRIP_FIELDS).agg(
+        F.max(LOAD_TIME).alias(LOAD_TIME), F.min(LOAD_TIME).alias(f"first_{LOAD_TIME}"), F.count(F.lit(1)).alias("n_copies")
+    )
+
+
 def silver_trips(bronze: DataFrame) -> DataFrame:
     """The typed, deduplicated trip table built from the whole bronze history."""
     return keep_survivors(parse_trips(bronze)).select(*SILVER_COLUMNS)
@@ -150,3 +160,8 @@ SELECT * EXCLUDE (_pick) FROM (
   FROM ({PARSED_TRIPS_SQL})
 ) WHERE _pick = 1
 """
+
+# DuckDB SQL over trip_log: the history with one row per distinct raw row.
+COMPACT_HISTORY_SQL = f"""
+SELECT {', '.join(TRIP_FIELDS)}, max({LOAD_TIME}), min({LOAD_TIME}), count(*) FROM trip_log GROUP BY {', '.join(TRIP_FIELDS)}
+"""

@@ -23,9 +23,10 @@ from transit_lake.operators import (
     models,
     quality,
     timeseries,
+    timetable,
     vehicles,
 )
-from transit_lake.operators.cleaning import keep_survivors
+from transit_lake.operators.cleaning import compact_history, keep_survivors
 from transit_lake.operators.cleaning import silver_trips as build_silver
 from transit_lake.plans import incremental, pipeline, upsert
 from transit_lake.plans.pipeline import Lake
@@ -56,6 +57,13 @@ def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return storage.read_bronze(spark, lake.bronze)
 
 
+def bronze_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the bronze history anew with one row per distinct raw row; the old history stays as it is."""
+    path = _lake(spark, "bronze_compaction").bronze
+    compact_history(tables.read_trip_log(spark, folder)).write.parquet(path)
+    return storage.read_parquet(spark, path)
+
+
 def silver_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild and publish the typed, deduplicated trip table from the whole bronze history."""
     lake = _lake(spark, "silver_trips")
@@ -192,6 +200,15 @@ mechanical_failures_by_vehicle = _over_silver(vehicles.mechanical_failures_by_ve
 vehicle_duty_blocks = _over_silver(vehicles.vehicle_duty_blocks)
 line_vehicle_components = _over_silver(vehicles.line_vehicle_components)
 
+
+def line_punctuality(spark: SparkSession, folder: str) -> DataFrame:
+    return timetable.line_punctuality(_silver(spark, folder), tables.read_table(spark, folder, "timetable"))
+
+
+def timetable_fulfilment(spark: SparkSession, folder: str) -> DataFrame:
+    return timetable.timetable_fulfilment(_silver(spark, folder), tables.read_table(spark, folder, "timetable"))
+
+
 approx_distinct_vehicles = _over_silver(approx.approx_distinct_vehicles)
 approx_duration_quantiles = _over_silver(approx.approx_duration_quantiles)
 approx_heavy_hitter_lines = _over_silver(approx.approx_heavy_hitter_lines)
