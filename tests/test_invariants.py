@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from comparison import assert_same_rows
 from transit_lake.operators import dimensions, marts, quality
-from transit_lake.operators.cleaning import keep_survivors, parse_trips, silver_trips
+from transit_lake.operators.cleaning import compact_history, keep_survivors, parse_trips, silver_trips
 from transit_lake.plans import pipeline
 from transit_lake.schema import SILVER_COLUMNS
 from transit_lake.sources import tables
@@ -146,3 +146,10 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
         spark.conf.set("spark.sql.session.timeZone", old)
     for a, b in zip(in_utc, elsewhere):
         assert_same_rows(a, b)
+
+
+def test_silver_is_the_same_from_the_compacted_history(spark, odd):
+    history = tables.read_trip_log(spark, odd)
+    compacted = compact_history(history)
+    assert compacted.agg({"n_copies": "sum"}).first()[0] == history.count()
+    assert_same_rows(silver_trips(compacted).collect(), silver_trips(history).collect())
