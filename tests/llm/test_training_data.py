@@ -135,6 +135,20 @@ def test_pages_keep_their_article_and_lose_shared_lines(spark):
         ("https://b.com/x/2#top", plain.format("Second")), ("http://b.com/x/2", plain.format("Second")), ("http://c.com", None), (None, "<p>cut <b"), ("", "<script>if (a<b) x()</script>text"),
     ]
     table = spark.createDataFrame([(i, u, h, "h", "p") for i, (u, h) in enumerate(pages)], "page_id long, url string, html string, host string, path string")
+def test_heavily_edited_benchmark_copies_are_found(spark):
+    draw, items, texts, scored = random.Random(12), [], [], set()
+    for i in range(80):
+        item = _words(100 + i, draw.randint(25, 55))
+        edited = [f"new{draw.random()}".replace(".", "") if draw.random() < (0.15, 0.2, 0.25, 0.3)[i % 4] else w for w in item]
+        items.append((i, " ".join(item)))
+        texts += [" ".join(_words(200 + i, 50) + edited), " ".join(item) if i % 2 else ""]
+        places = {w: k for k, w in enumerate(dict.fromkeys(item + edited))}
+        if decontamination.align(*(np.array([places[w] for w in x]) for x in (item, edited)))[0] >= 0.5:
+            scored.add((2 * i, i))
+    found = decontamination.benchmark_passages(_documents(spark, texts), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert len(scored) > 60 and scored <= {(r.doc_id, r.item_id) for r in found}
+
+
     got = [r.text for r in page_text.extract_pages(table).orderBy("page_id").collect()]
     assert got[:6] == ["A & B\n\nOne two three four\n\nSame", "A & B\n\nTwo two three four\n\nSame", "First <", "Second", "Second", ""]
     assert got[6].startswith("cut") and got[7] == "text"

@@ -1,8 +1,10 @@
-"""Benchmark passages in training documents, found by rare word runs and scored by alignment.
+"""Benchmark passages in training documents, found by shared word runs and scored by alignment.
 
-Every run of a few words of a benchmark item is counted over the whole corpus; the rarer half of
-an item's runs become its seeds. Where a document holds a seed, the surrounding passage is aligned
-with the item word by word (Smith-Waterman), so edited, cut and reordered copies still score.
+Every run of four words of a benchmark item is a seed, so a copy is found by any run that its edits
+left whole. Where a document holds a seed, the surrounding passage is aligned with the item word by
+word (Smith-Waterman), so edited, cut and reordered copies still score. Frequent runs lead to many
+passages by chance; those that lack too many of the item's words to reach the wanted score are not
+aligned.
 
 The benchmark is handled in blocks of bounded size, each matched in one pass over the documents,
 so documents are never shuffled and a benchmark of any size works.
@@ -65,32 +67,6 @@ def _hits(texts: pa.Array, keys: np.ndarray) -> tuple[np.ndarray, ...]:
     return words, offsets, rows, at - bounds[rows], runs[at]
 
 
-def rare_seeds(documents: DataFrame, text: str, block: Seeds) -> Seeds:
-    """Keep of every item the half of its runs that the fewest documents have."""
-    shared = documents.sparkSession.sparkContext.broadcast(np.unique(block.keys))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
-        totals = np.zeros(len(known), np.int64)
-        for batch in batches:
-            for start, stop in slices(batch.column(0)):
-                _, _, rows, _, runs = _hits(batch.column(0)[start:stop], known)
-                found = np.unique(rows * len(known) + np.searchsorted(known, runs)) % len(known)
-                totals += np.bincount(found, minlength=len(known))
-        seen = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(totals[seen])], ["run", "n"])
-
-    counted = documents.select(text).mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).toArrow()
-    frequency = np.zeros(len(shared.value), np.int64)
-    frequency[counted["run"].to_numpy()] = counted["n"].to_numpy()
-    often = frequency[np.searchsorted(shared.value, block.keys)]
-    order = np.lexsort((block.places, often, block.items))
-    items = block.items[order]
-    rank = np.arange(len(items)) - np.searchsorted(items, items)
-    kept = np.sort(order[rank < (np.bincount(items, minlength=len(block.ids))[items] + 1) // 2])
-    return Seeds(block.ids, block.words, block.keys[kept], block.items[kept], block.places[kept])
-
-
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
     """The best local alignment's score as a share of a full match, and the place after its last word."""
     slope = -GAP * np.arange(1, len(passage) + 1)
@@ -136,6 +112,9 @@ def match_block(documents: DataFrame, key: str, text: str, seeds: Seeds, similar
                 words, offsets, rows, places, runs = _hits(batch.column(1)[start:stop], block.keys)
                 for row, item, first, last in _passages(rows, places, runs, block):
                     passage = words[offsets[row] + first : min(offsets[row] + last, offsets[row + 1])]
+                    # No alignment scores more than the share of the item's words that the passage has.
+                    if np.isin(block.words[item], passage).mean() < similarity:
+                        continue
                     score, end = align(block.words[item], passage)
                     if score >= similarity:
                         _, size = align(block.words[item][::-1], passage[:end][::-1])
@@ -171,5 +150,5 @@ def benchmark_passages(
         table = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).toArrow()
         block = item_runs(table["item_id"].to_numpy(), table["text"].combine_chunks())
         if len(block.keys):
-            found = found.unionByName(match_block(documents, key, text, rare_seeds(documents, text, block), similarity))
+            found = found.unionByName(match_block(documents, key, text, block, similarity))
     return found
