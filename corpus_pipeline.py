@@ -17,12 +17,12 @@ from transit_lake.sources.tables import read_table
 MAX_SENT_IDS = 1_000_000
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose id isn't among ``dropped`` (doc_id); one without an id always stays."""
+def without(docs: DataFrame, dropped: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The documents whose key isn't among ``dropped``; one without a key always stays."""
     dropped = dropped.distinct().checkpoint()
     if dropped.count() <= MAX_SENT_IDS:
         dropped = F.broadcast(dropped)
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(dropped, key, "left_anti").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,9 +31,24 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, that with the smallest id."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    return without(docs, groups.where(~F.col("kept")).select(F.col("id").alias("doc_id")))
+    """Keep one row of each group of near copies, that with the smallest id.
+
+    Rows are told apart by a number of their own, stored with them, so repeated rows of one id and
+    copies without an id go too. Of repeated rows without any word one stays as well.
+    """
+    path = f"{new_run_dir(spark, 'numbered')}/documents"
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = near_duplicates.near_duplicate_groups(rows, "_row").select(F.col("id").alias("_row"), "group_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row", "digest")
+    kept = (
+        rows.select("_row", "doc_id", F.xxhash64("text").alias("digest"))
+        .join(groups, "_row")
+        .groupBy("group_id").agg(F.min(order).alias("first"))
+        .select("first.*")
+        .groupBy("doc_id", "digest", F.when(F.col("unnamed"), F.col("_row")).alias("own")).agg(F.min("_row").alias("_row"))
+    )
+    return without(rows, rows.select("_row").join(kept, "_row", "left_anti"), "_row").select(docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -173,6 +173,16 @@ def test_embedding_links_equal_brute_force(spark, monkeypatch):
     got = {r.id: r for r in embedding_links.embedding_links(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()}
     known = [r for r in rows if r[0] < 300 or r[0] == 305]
     unit = np.array([r[1] for r in known], float)
+def test_one_row_of_each_group_of_copies_goes_on_to_packing(spark):
+    text, other = " ".join(_words(10, 60)), " ".join(_words(11, 60))
+    rows = [(5, text), (5, text), (3, text), (None, text), (None, other), (None, other.upper()), (8, ""), (8, ""), (9, ""), (None, "")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents, "")
+    assert kept.columns == documents.columns
+    assert sorted(((r.doc_id, r.text.lower()) for r in kept.collect()), key=str) == sorted([(3, text), (None, other), (8, ""), (9, ""), (None, "")], key=str)
+    assert {r.doc_id for r in corpus_pipeline.pack(spark, kept, "").collect()} == {3, 8, 9, None}
+
+
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
     labels = np.array([r[2] for r in known])
     linked = (unit @ unit.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(known), dtype=bool)
