@@ -73,6 +73,14 @@ def test_packed_pieces_hold_every_id_once_without_padding(spark):
 
 
 @pytest.mark.parametrize("n", [0, 1, 63, 64, 65, 5000, 140_000])
+def test_documents_without_an_id_are_packed(spark):
+    texts = spark.createDataFrame([(None, " ".join(_words(9, 300))), (2**60 + 1, "a b"), (None, None)], "doc_id long, text string").coalesce(1)
+    rows = packing.pack_documents(texts, read_definition(None, "word_bpe_49k.json"), 2).collect()
+    assert {r.doc_id for r in rows} == {None, 2**60 + 1}
+    sizes = {(r.doc_id, r.doc_tokens) for r in rows}
+    assert len(sizes) == 3 and sum(r.length for r in rows) == sum(n for _, n in sizes)
+
+
 def test_range_coder_round_trip(n):
     draw = np.random.default_rng(n)
     for ids in (draw.integers(0, 50_000, n), draw.zipf(1.3, n) % 50_000, np.zeros(n, np.int64), np.arange(n) % 7):

@@ -44,33 +44,34 @@ class HarmonicClass:
 
     def __init__(self, length: int, first_sequence: int):
         self.length, self.per_sequence, self.next = length, CAPACITY // length, first_sequence
-        self.waiting: list[np.ndarray] = [np.zeros((0, 3), np.int64), np.zeros((0, length), np.uint32)]
+        self.waiting = (pa.array([], pa.int64()), np.zeros((0, 2), np.int64), np.zeros((0, length), np.uint32))
 
-    def add(self, pieces: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
-        """Take pieces (doc_id, start, doc_tokens) and return those whose sequences are complete."""
-        pieces, ids = np.concatenate([self.waiting[0], pieces]), np.concatenate([self.waiting[1], ids])
+    def add(self, keys: pa.Array, pieces: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+        """Take pieces (start, doc_tokens) with their documents' keys and return those whose sequences are complete."""
+        keys = pa.concat_arrays([self.waiting[0], keys])
+        pieces, ids = np.concatenate([self.waiting[1], pieces]), np.concatenate([self.waiting[2], ids])
         done = len(pieces) // self.per_sequence * self.per_sequence
-        self.waiting = [pieces[done:].copy(), ids[done:].copy()]
-        return self._placed(pieces[:done], ids[:done], self.per_sequence)
+        self.waiting = (keys[done:], pieces[done:].copy(), ids[done:].copy())
+        return self._placed(keys[:done], pieces[:done], ids[:done], self.per_sequence)
 
     def finish(self) -> Iterator[pa.RecordBatch]:
         """Close the last sequence: as shorter ones of 1, 2, 4, ... pieces, which need no padding."""
         size = self.per_sequence // 2
         while size:
             if len(self.waiting[0]) >= size:
-                yield self._placed(self.waiting[0][:size], self.waiting[1][:size], size)
-                self.waiting = [x[size:] for x in self.waiting]
+                yield self._placed(*(x[:size] for x in self.waiting), size)
+                self.waiting = tuple(x[size:] for x in self.waiting)
             size //= 2
 
-    def _placed(self, pieces: np.ndarray, ids: np.ndarray, per_sequence: int) -> pa.RecordBatch:
+    def _placed(self, keys: pa.Array, pieces: np.ndarray, ids: np.ndarray, per_sequence: int) -> pa.RecordBatch:
         n, index = len(pieces), np.arange(len(pieces))
         sequences = self.next + index // per_sequence
         self.next += n // per_sequence
         bounds = np.arange(n + 1, dtype=np.int32) * (4 * self.length)
         data = pa.py_buffer(np.ascontiguousarray(ids.astype("<u4")))
-        columns = [pieces[:, 0], pieces[:, 1], np.full(n, self.length), pieces[:, 2], sequences, index % per_sequence * self.length]
+        columns = [pieces[:, 0], np.full(n, self.length), pieces[:, 1], sequences, index % per_sequence * self.length]
         names = [c.split()[0] for c in COLUMNS.split(", ")]
-        return pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(bounds), data])], names)
+        return pa.RecordBatch.from_arrays([keys, *map(pa.array, columns), pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(bounds), data])], names)
 
 
 def pack_documents(documents: DataFrame, definition: str, end_id: int, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -79,7 +80,8 @@ def pack_documents(documents: DataFrame, definition: str, end_id: int, key: str
 
     A document's ids end in ``end_id``; a null text counts as empty and gives that id alone. Each
     sequence holds 4096 ids, or a smaller power of two at the end of a worker's classes. Repeated
-    documents are packed each; other columns are ignored. The key must be an integer and not null.
+    documents are packed each, and so are those without a key; other columns are ignored. Keys are
+    integers.
     """
     shared = documents.sparkSession.sparkContext.broadcast(definition)
 
@@ -89,14 +91,14 @@ def pack_documents(documents: DataFrame, definition: str, end_id: int, key: str
         for batch in batches:
             for first, stop in slices(batch.column(1)):
                 ids, bounds = encoder.encode(batch.column(1)[first:stop].to_pylist(), end_id)
-                keys, sizes = batch.column(0)[first:stop].to_numpy(zero_copy_only=False), np.diff(bounds)
+                keys, sizes = batch.column(0)[first:stop], np.diff(bounds)
                 for length, rows, starts in cut(sizes):
                     if not len(rows):
                         continue
                     if length not in classes:
                         classes[length] = HarmonicClass(length, worker << 40 | length.bit_length() << 35)
                     own = ids[(bounds[rows] + starts)[:, None] + np.arange(length)]
-                    ready = classes[length].add(np.column_stack([keys[rows], starts, sizes[rows]]), own)
+                    ready = classes[length].add(keys.take(pa.array(rows)), np.column_stack([starts, sizes[rows]]), own)
                     if ready.num_rows:
                         yield ready
         for each in classes.values():
