@@ -124,6 +124,16 @@ def test_licences_are_found_in_any_spelling(spark):
 
 
 def test_benchmark_passages_survive_edits(spark):
+def test_licence_files_are_found_with_title_and_without_instructions(spark):
+    texts = {p.stem: p.read_text("utf-8") for p in licenses.TEXT_FOLDER.glob("*.txt")}
+    files = {**texts, "MIT": f"MIT License\n\nCopyright (c) 2021 Someone\n\n{licenses.KNOWN_TEXTS[0][1]}"}
+    files["BSD-3-Clause"] = "BSD 3-Clause License\n\nCopyright (c) 2021, Someone\nAll rights reserved.\n\n" + texts["BSD-3-Clause"]
+    files["Apache-2.0"] = texts["Apache-2.0"].split("APPENDIX")[0]
+    assert {"Apache-2.0", "BSD-2-Clause", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0"} <= set(files)
+    got = licenses.license_matches(_documents(spark, list(files.values())), licenses.known_licenses(spark)).where("scope = 'text'").collect()
+    assert sorted((r.doc_id, r.license) for r in got) == list(enumerate(files))
+
+
     item, other, filler = _words(4, 40), _words(5, 40), _words(6, 200)
     edited = item[:9] + ["new"] + item[10:20] + item[22:]
     texts = [" ".join(filler[:80] + item + filler[80:]), " ".join(filler[:30] + edited), " ".join(filler), " ".join(item[:10] + filler), None, "", "short"]

@@ -8,6 +8,9 @@ notices are single lines.
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +34,19 @@ DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING F
 IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
 PERFORMANCE OF THIS SOFTWARE."""
 
-# Published licence texts and the usual one-line notices, by SPDX identifier.
+# Longer licence texts, one file each, named by SPDX identifier.
+TEXT_FOLDER = Path(__file__).parent / "license_texts"
+
+# Title lines that files put before texts which are published without one.
+TITLES = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)", "MIT"],
+    "ISC": ["ISC License", "The ISC License", "ISC License (ISC)", "ISC License (ISCL)", "ISC"],
+    "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD", "BSD Zero Clause License (0BSD)", "0BSD"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The BSD 2-Clause License", "Simplified BSD License", "BSD License", "The BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The BSD 3-Clause License", "New BSD License", "Modified BSD License", "BSD License", "The BSD License"],
+}
+
+# Short licence texts and the usual one-line notices, by SPDX identifier.
 KNOWN_TEXTS = [
     ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights
@@ -73,9 +88,20 @@ def digest(text: Column) -> Column:
     return F.sha2(canonical(text), 256)
 
 
+def editions(name: str, text: str) -> set[str]:
+    """The forms in which a licence text is handed on: with a title, with bullets for numbers, without
+    the instructions after its terms, and with older or newer addresses of its publisher."""
+    found = {text, re.sub(r"(?m)^\d\. ", "* ", text)} if name.startswith("BSD") else {text}
+    found |= {f"{title}\n{x}" for title in TITLES.get(name, []) for x in found if len(x) > 200}
+    found |= {re.split(r"(?<=END OF TERMS AND CONDITIONS)", x)[0] for x in found}
+    found |= {x.replace("https://", "http://") for x in found} | {re.sub("https?://", "https://", x) for x in found}
+    return found | {re.sub(r"51 Franklin St(reet)?, Fifth Floor, Boston,\s+MA\s+02110-1301", "59 Temple Place, Suite 330, Boston, MA 02111-1307", x) for x in found}
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
     """(license, text) of the built-in list; any table of this form can take its place."""
-    entries = [F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, text in KNOWN_TEXTS]
+    texts = KNOWN_TEXTS + [(path.stem, path.read_text("utf-8")) for path in sorted(TEXT_FOLDER.glob("*.txt"))]
+    entries = [F.struct(F.lit(name).alias("license"), F.lit(x).alias("text")) for name, text in texts for x in sorted(editions(name, text))]
     return spark.range(1).select(F.inline(F.array(*entries)))
 
 
