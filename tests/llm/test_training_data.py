@@ -173,6 +173,19 @@ def test_heavily_edited_benchmark_copies_are_found(spark):
 
 
 def test_near_copies_share_a_group(spark):
+@pytest.mark.parametrize("page, text", [
+    ('<div class="content has-sidebar"><p>The text</div>', "The text"),
+    ('<div class="menu"><p>All of the text</p></div><p>End</p>', "All of the text\n\nEnd"),
+    ('<form><div>All of the text</div><div class="ad">Buy</div></form>', "All of the text"),
+    ('<div><p class="ad">Buy</div><p>The text</p>', "The text"),
+    ('<p class="ad">Buy<p>The text', "The text"),
+    ('<ul><li class="menu-item">Home<li>The text</ul><p>More', "The text\n\nMore"),
+    ('<head><title>T</title><body><nav><ul><li>Home</ul></nav><p>The text', "The text"),
+])
+def test_marked_parts_never_take_the_text_with_them(page, text):
+    assert page_text.main_text(page_text.page_lines(page), None) == text
+
+
     base, other = _words(7, 300), _words(8, 300)
     near = base[:150] + ["changed"] + base[151:]
     texts = [" ".join(base), " ".join(other), " ".join(near), " ".join(base).upper() + "!", " ".join(base[:150] + other[150:]), None, "", "one two", "One, two."]

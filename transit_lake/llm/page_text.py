@@ -26,73 +26,131 @@ BLOCKS = set(
     "h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 # Elements without text of the page itself; a header inside an article holds its title and counts.
-DROPPED = set("head script style noscript template nav footer aside form button select textarea svg iframe object menu dialog".split())
+DROPPED = set("head script style noscript template nav footer aside button select textarea svg iframe object menu dialog".split())
 ARTICLES = {"article", "main"}
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 
-# Words in class, id or role that mark such parts.
+# Elements whose end tag may be left out: the open ones that each ends, and those it doesn't look beyond.
+ROWS, CELLS, SECTIONS = {"tr"}, {"td", "th"}, {"tbody", "thead", "tfoot"}
+ENDED = {
+    "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "td": (CELLS, ROWS | {"table"}),
+    "th": (CELLS, ROWS | {"table"}), "tr": (ROWS, {"table"}), "tbody": (SECTIONS, {"table"}), "thead": (SECTIONS, {"table"}), "tfoot": (SECTIONS, {"table"}),
+}
+TABLE_PARTS = ROWS | CELLS | SECTIONS | {"table", "caption", "html", "body"}
+
+# Whole names in class, id or role that mark such parts.
 MARKS = set(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments cookie cookies consent disqus footer "
     "masthead menu modal nav navbar navigation newsletter notice popup promo related respond share sharing sidebar social sponsor "
-    "sponsored subscribe toolbar widget".split()
+    "sponsored subscribe toolbar widget "
+    "site-header site-footer page-footer main-menu main-nav site-nav nav-menu menu-item ad-banner banner-ad cookie-banner cookie-notice "
+    "cookie-consent comment-list comments-area related-posts share-buttons social-links social-share widget-area".split()
 )
 
 Line = tuple[str, bool]
 
 
 class PageLines(HTMLParser):
-    """Collects (text, inside an article) for every block of a page."""
+    """Collects the text of every block of a page, with the open elements that bear on it.
+
+    A part that only its name marks, or a form, may be the whole page. So its text is kept with the
+    part's number until the page has been read, and left out unless it is most of the page.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[Line] = []
-        self.text: list[str] = []
-        self.articles, self.dropped, self.depth = 0, "", 0
+        self.blocks: list[tuple[list[tuple[str, tuple[int, ...]]], bool]] = []
+        self.text: list[tuple[str, tuple[int, ...]]] = []
+        # Open elements as (tag, left out, marked parts around it).
+        self.open: list[tuple[str, bool, tuple[int, ...]]] = []
+        self.articles, self.dropped, self.parts, self.marked = 0, 0, (), 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.dropped:
-            self.depth += tag == self.dropped
-            return
-        if tag in BLOCKS or tag in DROPPED:
-            self.end_line()
-        elif tag == "br":
-            self.text.append(" ")
+        self.end_implied(tag)
+        if not self.dropped:
+            if tag in BLOCKS or tag in DROPPED:
+                self.end_line()
+            elif tag == "br":
+                self.text.append((" ", self.parts))
         if tag in VOID:
             return
-        named = {w for k, v in attrs if k in ("class", "id", "role") for w in re.split(r"[^a-z]+", (v or "").lower())}
-        if tag in DROPPED or (tag == "header" and not self.articles) or (tag not in ARTICLES | {"html", "body"} and named & MARKS):
-            self.dropped, self.depth = tag, 1
-        elif tag in ARTICLES:
-            self.articles += 1
+        named = {w for k, v in attrs if k in ("class", "id", "role") for w in (v or "").lower().split()}
+        dropped = tag in DROPPED or (tag == "header" and not self.articles)
+        self.open.append((tag, dropped, self.parts))
+        self.dropped += dropped
+        self.articles += tag in ARTICLES
+        if tag == "form" or (tag not in ARTICLES | {"html", "body"} and named & MARKS):
+            self.marked += 1
+            self.parts = (*self.parts, self.marked)
 
     def handle_endtag(self, tag: str) -> None:
-        if self.dropped:
-            self.depth -= tag == self.dropped
-            if not self.depth:
-                self.dropped = ""
-            return
-        if tag in BLOCKS:
+        for at in range(len(self.open) - 1, -1, -1):
+            other = self.open[at][0]
+            if other == tag:
+                self.close_from(at)
+                break
+            if other in BLOCKS and tag not in BLOCKS | DROPPED or other in CELLS and tag not in TABLE_PARTS:
+                break
+        if tag in BLOCKS and not self.dropped:
             self.end_line()
-        if tag in ARTICLES:
-            self.articles = max(0, self.articles - 1)
+
+    def end_implied(self, tag: str) -> None:
+        """Close the elements that the start of ``tag`` ends without an end tag."""
+        if tag == "body" or tag in BLOCKS:
+            for at in range(len(self.open) - 1, -1, -1):
+                if self.open[at][0] in ("p", "head"):
+                    self.close_from(at)
+                if at < len(self.open) and self.open[at][0] in BLOCKS:
+                    break
+        ended, bounds = ENDED.get(tag, ((), ()))
+        for at in range(len(self.open) - 1, -1, -1) if ended else ():
+            if self.open[at][0] in ended:
+                self.close_from(at)
+                break
+            if self.open[at][0] in bounds:
+                break
+
+    def close_from(self, at: int) -> None:
+        """Close an open element with all that is open inside it."""
+        if not self.dropped and any(tag in BLOCKS for tag, _, _ in self.open[at:]):
+            self.end_line()
+        self.parts = self.open[at][2]
+        for tag, dropped, _ in self.open[at:]:
+            self.dropped -= dropped
+            self.articles -= tag in ARTICLES
+        del self.open[at:]
 
     def handle_data(self, data: str) -> None:
         if not self.dropped:
-            self.text.append(data)
+            self.text.append((data, self.parts))
 
     def end_line(self) -> None:
-        line = " ".join("".join(self.text).split())
-        if line:
-            self.lines.append((line, self.articles > 0))
+        if self.text:
+            self.blocks.append((self.text, self.articles > 0))
         self.text = []
 
+    def lines(self) -> list[Line]:
+        """(text, inside an article) of every block, without marked parts that hold at most half of the text."""
+        sizes: Counter[int] = Counter()
+        for pieces, _ in self.blocks:
+            for text, parts in pieces:
+                size = len("".join(text.split()))
+                for part in (0, *parts):
+                    sizes[part] += size
+        lines = []
+        for pieces, inside in self.blocks:
+            line = " ".join("".join(text for text, parts in pieces if all(2 * sizes[part] > sizes[0] for part in parts)).split())
+            if line:
+                lines.append((line, inside))
+        return lines
+
 
 def page_lines(html: str | None) -> list[Line]:
     parser = PageLines()
     parser.feed(html or "")
     parser.close()
     parser.end_line()
-    return parser.lines
+    return parser.lines()
 
 
 def shared_lines(page: list[str], other: list[str]) -> set[int]:
