@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from transit_lake.llm import (
     decontamination,
     embedding_links,
@@ -72,7 +73,6 @@ def test_packed_pieces_hold_every_id_once_without_padding(spark):
         assert [r.offset for r in own] == [0, *ends[:-1]] and ends[-1] <= 4096 and bin(ends[-1]).count("1") == 1
 
 
-@pytest.mark.parametrize("n", [0, 1, 63, 64, 65, 5000, 140_000])
 def test_documents_without_an_id_are_packed(spark):
     texts = spark.createDataFrame([(None, " ".join(_words(9, 300))), (2**60 + 1, "a b"), (None, None)], "doc_id long, text string").coalesce(1)
     rows = packing.pack_documents(texts, read_definition(None, "word_bpe_49k.json"), 2).collect()
@@ -81,6 +81,7 @@ def test_documents_without_an_id_are_packed(spark):
     assert len(sizes) == 3 and sum(r.length for r in rows) == sum(n for _, n in sizes)
 
 
+@pytest.mark.parametrize("n", [0, 1, 63, 64, 65, 5000, 140_000])
 def test_range_coder_round_trip(n):
     draw = np.random.default_rng(n)
     for ids in (draw.integers(0, 50_000, n), draw.zipf(1.3, n) % 50_000, np.zeros(n, np.int64), np.arange(n) % 7):
@@ -123,7 +124,6 @@ def test_licences_are_found_in_any_spelling(spark):
     assert sorted(map(tuple, got), key=str) == [(0, "MIT", "text", None), (2, "Apache-2.0", "line", 1)]
 
 
-def test_benchmark_passages_survive_edits(spark):
 def test_licence_files_are_found_with_title_and_without_instructions(spark):
     texts = {p.stem: p.read_text("utf-8") for p in licenses.TEXT_FOLDER.glob("*.txt")}
     files = {**texts, "MIT": f"MIT License\n\nCopyright (c) 2021 Someone\n\n{licenses.KNOWN_TEXTS[0][1]}"}
@@ -134,6 +134,7 @@ def test_licence_files_are_found_with_title_and_without_instructions(spark):
     assert sorted((r.doc_id, r.license) for r in got) == list(enumerate(files))
 
 
+def test_benchmark_passages_survive_edits(spark):
     item, other, filler = _words(4, 40), _words(5, 40), _words(6, 200)
     edited = item[:9] + ["new"] + item[10:20] + item[22:]
     texts = [" ".join(filler[:80] + item + filler[80:]), " ".join(filler[:30] + edited), " ".join(filler), " ".join(item[:10] + filler), None, "", "short"]
@@ -144,15 +145,6 @@ def test_licence_files_are_found_with_title_and_without_instructions(spark):
     assert decontamination.benchmark_passages(_documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
-def test_pages_keep_their_article_and_lose_shared_lines(spark):
-    menu = "<nav><ul><li>Home</li></ul></nav><div class='ad'>Buy</div>"
-    article = "<article><h1>A &amp; B</h1><p>One <b>two</b>\n three<br>four</p><p>Same</p><aside>See</aside><div id='comments'>Hi</div></article><footer>F</footer>"
-    plain = "<div>Welcome to the site</div><p>{}</p><div>All rights</div>"
-    pages = [
-        ("http://a.com/1", menu + article), ("http://www.a.com/2", menu + article.replace("One", "Two")), ("http://b.com/x/1", plain.format("First &lt;")),
-        ("https://b.com/x/2#top", plain.format("Second")), ("http://b.com/x/2", plain.format("Second")), ("http://c.com", None), (None, "<p>cut <b"), ("", "<script>if (a<b) x()</script>text"),
-    ]
-    table = spark.createDataFrame([(i, u, h, "h", "p") for i, (u, h) in enumerate(pages)], "page_id long, url string, html string, host string, path string")
 def test_heavily_edited_benchmark_copies_are_found(spark):
     draw, items, texts, scored = random.Random(12), [], [], set()
     for i in range(80):
@@ -167,12 +159,20 @@ def test_heavily_edited_benchmark_copies_are_found(spark):
     assert len(scored) > 60 and scored <= {(r.doc_id, r.item_id) for r in found}
 
 
+def test_pages_keep_their_article_and_lose_shared_lines(spark):
+    menu = "<nav><ul><li>Home</li></ul></nav><div class='ad'>Buy</div>"
+    article = "<article><h1>A &amp; B</h1><p>One <b>two</b>\n three<br>four</p><p>Same</p><aside>See</aside><div id='comments'>Hi</div></article><footer>F</footer>"
+    plain = "<div>Welcome to the site</div><p>{}</p><div>All rights</div>"
+    pages = [
+        ("http://a.com/1", menu + article), ("http://www.a.com/2", menu + article.replace("One", "Two")), ("http://b.com/x/1", plain.format("First &lt;")),
+        ("https://b.com/x/2#top", plain.format("Second")), ("http://b.com/x/2", plain.format("Second")), ("http://c.com", None), (None, "<p>cut <b"), ("", "<script>if (a<b) x()</script>text"),
+    ]
+    table = spark.createDataFrame([(i, u, h, "h", "p") for i, (u, h) in enumerate(pages)], "page_id long, url string, html string, host string, path string")
     got = [r.text for r in page_text.extract_pages(table).orderBy("page_id").collect()]
     assert got[:6] == ["A & B\n\nOne two three four\n\nSame", "A & B\n\nTwo two three four\n\nSame", "First <", "Second", "Second", ""]
     assert got[6].startswith("cut") and got[7] == "text"
 
 
-def test_near_copies_share_a_group(spark):
 @pytest.mark.parametrize("page, text", [
     ('<div class="content has-sidebar"><p>The text</div>', "The text"),
     ('<div class="menu"><p>All of the text</p></div><p>End</p>', "All of the text\n\nEnd"),
@@ -186,6 +186,7 @@ def test_marked_parts_never_take_the_text_with_them(page, text):
     assert page_text.main_text(page_text.page_lines(page), None) == text
 
 
+def test_near_copies_share_a_group(spark):
     base, other = _words(7, 300), _words(8, 300)
     near = base[:150] + ["changed"] + base[151:]
     texts = [" ".join(base), " ".join(other), " ".join(near), " ".join(base).upper() + "!", " ".join(base[:150] + other[150:]), None, "", "one two", "One, two."]
@@ -195,15 +196,18 @@ def test_marked_parts_never_take_the_text_with_them(page, text):
     assert near_duplicates.near_duplicate_groups(_documents(spark, texts).limit(0)).count() == 0
 
 
-def test_embedding_links_equal_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(embedding_links, "TILE_ROWS", 20)
-    draw = np.random.default_rng(3)
-    centres = draw.normal(size=(12, 24))
-    rows = [(i, (centres[i % 12] + draw.normal(size=24) * 0.03 * (i % 5)).astype("f4").tolist(), i % 2) for i in range(240)]
-    rows += [(300, None, 0), (301, [0.0] * 24, 0), (302, rows[0][1], None), (303, [None] + [1.0] * 23, 0), (304, [float("inf")] * 24, 0), (305, rows[0][1], 0), (306, [1.0], 0)]
-    got = {r.id: r for r in embedding_links.embedding_links(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()}
-    known = [r for r in rows if r[0] < 300 or r[0] == 305]
-    unit = np.array([r[1] for r in known], float)
+@pytest.mark.parametrize("most_groups", [256, 3])
+def test_every_group_of_a_band_is_compared(spark, monkeypatch, most_groups):
+    """One band holds a large group and ten pairs of near copies."""
+    monkeypatch.setattr(near_duplicates, "BAND_GROUPS", most_groups)
+    bases = [_words(300, 120)] * 30 + [_words(301 + i // 2, 120) for i in range(20)]
+    texts = [(i, " ".join([*base, f"end{i}"])) for i, base in enumerate(bases)]
+    signed = spark.createDataFrame([(i, [1, 2 + max(0, i - 28) // 2], 117) for i, _ in texts], "id long, bands array<long>, size int")
+    banded = signed.select("id", "size", F.explode("bands").alias("band"))
+    found = near_duplicates.linked_groups(banded.where("band = 1"), signed, spark.createDataFrame(texts, "id long, text string"), 0.8)
+    assert {r.id: r.component_id for r in found.collect()} == {i: 0 if i < 30 else i // 2 * 2 for i, _ in texts}
+
+
 def test_one_row_of_each_group_of_copies_goes_on_to_packing(spark):
     text, other = " ".join(_words(10, 60)), " ".join(_words(11, 60))
     rows = [(5, text), (5, text), (3, text), (None, text), (None, other), (None, other.upper()), (8, ""), (8, ""), (9, ""), (None, "")]
@@ -214,6 +218,15 @@ def test_one_row_of_each_group_of_copies_goes_on_to_packing(spark):
     assert {r.doc_id for r in corpus_pipeline.pack(spark, kept, "").collect()} == {3, 8, 9, None}
 
 
+def test_embedding_links_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(embedding_links, "TILE_ROWS", 20)
+    draw = np.random.default_rng(3)
+    centres = draw.normal(size=(12, 24))
+    rows = [(i, (centres[i % 12] + draw.normal(size=24) * 0.03 * (i % 5)).astype("f4").tolist(), i % 2) for i in range(240)]
+    rows += [(300, None, 0), (301, [0.0] * 24, 0), (302, rows[0][1], None), (303, [None] + [1.0] * 23, 0), (304, [float("inf")] * 24, 0), (305, rows[0][1], 0), (306, [1.0], 0)]
+    got = {r.id: r for r in embedding_links.embedding_links(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()}
+    known = [r for r in rows if r[0] < 300 or r[0] == 305]
+    unit = np.array([r[1] for r in known], float)
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
     labels = np.array([r[2] for r in known])
     linked = (unit @ unit.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(known), dtype=bool)

@@ -7,8 +7,8 @@ on a whole band of samples are compared in full, by the weighted Jaccard similar
 shingle counts.
 
 Nothing grows with the size of a group of copies beyond the group itself: equal texts are
-reduced to one representative first, and the members of a band are compared with one of them at a
-time (another one in each band), never all with all.
+reduced to one representative first, and the members of a band are compared with one document of
+each group found so far, never all with all.
 """
 
 from __future__ import annotations
@@ -29,9 +29,12 @@ SIMILARITY = 0.8
 # A pair at similarity s meets in some band with probability 1 - (1 - s^ROWS)^BANDS: 99.8% at 0.8.
 BANDS, ROWS = 16, 5
 
-# How many documents of a band, one after another, the others are compared with. Bands that hold
-# one group need no more than the first; like the number of bands, this decides the recall.
-TURNS = 3
+# In each turn so many times more groups of a band get their comparison than in the turn before. The
+# first turns link most copies, which leaves few groups for the later ones.
+TURN_GROWTH = 8
+
+# A band that holds more groups than this after two turns is split by further samples.
+BAND_GROUPS = 256
 
 # Shingle counts are kept per hash value, as in Spark's HashingTF, so the table has a fixed size.
 COUNT_SLOTS = 1 << 18
@@ -171,47 +174,88 @@ def weighted_jaccard(pairs: DataFrame, text_a: str, text_b: str) -> DataFrame:
     return pairs.select("a", "b", text_a, text_b).mapInArrow(compare, "a long, b long, similarity double")
 
 
-def shared_bands(representatives: DataFrame) -> DataFrame:
-    """(band, id) of all band keys that at least two documents have."""
-    banded = representatives.select("id", F.explode("bands").alias("band"))
+def shared_bands(banded: DataFrame) -> DataFrame:
+    """The rows (band, id, size) of all band keys that at least two documents have."""
     several = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     return banded.join(several, "band")
 
 
-def candidate_pairs(banded: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
-    """(a, b): in every band that holds several groups, one document picked by hash for this turn
-    with each document of the other groups."""
-    known = banded.join(groups, "id", "left").select("band", "id", F.coalesce("component_id", "id").alias("own"))
-    picked = (
-        known.groupBy("band")
-        .agg(F.min_by(F.struct("id", "own"), F.xxhash64("id", "band", F.lit(turn))).alias("pick"), F.min("own").alias("low"), F.max("own").alias("high"))
-        .where("low < high")
-        .select("band", F.col("pick.id").alias("a"), F.col("pick.own").alias("other"))
+def split_bands(banded: DataFrame, groups: DataFrame, representatives: DataFrame) -> DataFrame:
+    """``banded`` with each band of over ``BAND_GROUPS`` groups replaced by the parts of it whose
+    documents agree on another band too. Near copies do so on several."""
+    known = banded.join(groups, "id", "left").select("band", F.coalesce("component_id", "id").alias("own")).distinct()
+    crowded = known.groupBy("band").agg(F.count("*").alias("n")).where(F.col("n") > BAND_GROUPS).select("band").checkpoint()
+    if crowded.isEmpty():
+        return banded
+    parts = (
+        banded.join(crowded, "band", "left_semi")
+        .join(representatives.select("id", F.explode("bands").alias("other")), "id")
+        .where("band <> other")
+        .select(F.xxhash64(F.least("band", "other"), F.greatest("band", "other")).alias("band"), "id", "size")
+        .distinct()
+    )
+    return banded.join(crowded, "band", "left_anti").unionByName(shared_bands(parts)).checkpoint()
+
+
+def next_picks(known: DataFrame, picks: DataFrame, share: int) -> DataFrame:
+    """(band, id, own, size) of one document for each of about ``share`` groups in every band that holds
+    several, among the groups without an earlier pick there; none when all have had one."""
+    order = F.xxhash64("id", "band")
+    cells = (
+        known.join(picks.select("band", "id", F.lit(True).alias("had")), ["band", "id"], "left")
+        .groupBy("band", "own")
+        .agg(F.min_by(F.struct("id", "size"), order).alias("pick"), F.min(order).alias("rank"), F.max("had").alias("had"))
     )
-    return known.join(picked, "band").where("own <> other").select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
+    waiting = F.col("had").isNull()
+    bands = (
+        cells.groupBy("band")
+        .agg(F.count("*").alias("n"), F.count_if(waiting).alias("open"), F.min(F.when(waiting, F.col("rank"))).alias("first"))
+        .where("n > 1 AND open > 0")
+    )
+    drawn = F.pmod(F.xxhash64("own", "band"), F.lit(1 << 20)) * F.col("open") < (share - 1) << 20
+    return (
+        cells.where(waiting).join(bands, "band").where((F.col("rank") == F.col("first")) | drawn)
+        .select("band", "pick.id", "own", "pick.size")
+    )
+
+
+def candidate_pairs(known: DataFrame, picks: DataFrame, similarity: float) -> DataFrame:
+    """(a, b): each picked document with the documents of the other groups in its band, without
+    those whose number of shingles alone rules out the similarity."""
+    picks = picks.select("band", F.col("id").alias("a"), F.col("own").alias("other"), F.col("size").alias("size_a"))
+    alike = F.least("size", "size_a") >= F.greatest("size", "size_a") * (similarity - 1e-9)
+    return known.join(picks, "band").where((F.col("own") != F.col("other")) & alike).select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
 
 
-def linked_groups(banded: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+def linked_groups(banded: DataFrame, representatives: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """(id, component_id) of the documents that link to another one.
 
-    A band's documents are compared with one of them at a time, and only across groups, so the
-    work follows the number of documents. ``TURNS`` picks follow each other, fewer if one finds no link.
+    In every band, one document of each group is compared with all documents of the other groups.
+    This goes on, with groups growing together on the way, until every group has had its turn in
+    each of its bands.
     """
     spark = banded.sparkSession
     groups = spark.createDataFrame([], "id long, component_id long")
-    links, tried = None, None
-    for turn in range(TURNS):
-        pairs = candidate_pairs(banded, groups, turn)
+    picks = spark.createDataFrame([], "band long, id long")
+    links, tried, turn = None, None, 0
+    while True:
+        if turn == 2:
+            banded = split_bands(banded, groups, representatives)
+        known = banded.join(groups, "id", "left").select("band", "id", "size", F.coalesce("component_id", "id").alias("own"))
+        new = next_picks(known, picks, TURN_GROWTH**turn).checkpoint()
+        if new.isEmpty():
+            return groups
+        picks, turn = picks.unionByName(new.select("band", "id")), turn + 1
+        pairs = candidate_pairs(known, new, similarity)
         pairs = (pairs.join(tried, ["a", "b"], "left_anti") if tried else pairs).checkpoint()
+        tried = tried.unionByName(pairs) if tried else pairs
         with_texts = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a").join(
             texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"
         )
         found = weighted_jaccard(with_texts, "text_a", "text_b").where(F.col("similarity") >= similarity).select("a", "b").checkpoint()
-        if found.isEmpty():
-            break
-        links, tried = links.unionByName(found) if links else found, tried.unionByName(pairs) if tried else pairs
-        groups = connected_components(links)
-    return groups
+        if not found.isEmpty():
+            links = links.unionByName(found) if links else found
+            groups = connected_components(links)
 
 
 def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -230,7 +274,8 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
         .agg(F.min("id").alias("first"), F.min_by("bands", "id").alias("bands"))
         .checkpoint()
     )
-    banded = shared_bands(classes.select(F.col("first").alias("id"), "bands")).checkpoint()
+    representatives = classes.select(F.col("first").alias("id"), "bands", F.greatest(F.col("n_words") - SHINGLE_WORDS + 1, F.lit(1)).alias("size"))
+    banded = shared_bands(representatives.select("id", "size", F.explode("bands").alias("band"))).checkpoint()
     wanted = banded.select("id").distinct()
     texts = (
         documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
@@ -238,7 +283,7 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
         .groupBy("id").agg(F.max("text").alias("text"))
         .checkpoint()
     )
-    groups = linked_groups(banded, texts, similarity)
+    groups = linked_groups(banded, representatives, texts, similarity)
     members = (
         signed.select("id", "whole", "n_words")
         .join(classes.select("whole", "n_words", "first"), ["whole", "n_words"])
