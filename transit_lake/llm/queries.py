@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 from transit_lake.llm import (
     decontamination,
     embedding_links,
+    hard_negatives,
     licenses,
     near_duplicates,
     packing,
     page_text,
+    personal_data,
     sharding,
+    source_divergence,
     token_counts,
     token_files,
     toxicity,
@@ -89,3 +92,30 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Every vector's number of near copies of the same label, and its group of them."""
     return embedding_links.embedding_links(read_table(spark, folder, "embeddings")).withColumnRenamed("id", "vec_id")
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth vector, for each of its five nearest positives.
+
+    Labels as given would make negatives of other labels too easy to tell apart, so every seventh
+    vector takes the next label.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(read_table(spark, folder, "embeddings").withColumn("label", moved), F.col("vec_id") % 100 == 0)
+
+
+def diverging_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ, and the words that set each one apart."""
+    return source_divergence.source_divergence(read_table(spark, folder, "documents"))
+
+
+def documents_with_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and a checksum of the known forms, and all spans."""
+    found = personal_data.personal_data(read_table(spark, folder, "documents"))
+    kinds = F.transform("known", lambda span: span["kind"])
+    counts = [
+        (F.size("known") - F.size(F.array_remove(kinds, at))).cast("long").alias(f"n_{kind}") for at, kind in enumerate(personal_data.KINDS)
+    ]
+    return found.select(
+        "doc_id", *counts, F.sha2(personal_data.as_text("known"), 256).alias("base_sha256"), personal_data.as_text("spans").alias("spans")
+    )
