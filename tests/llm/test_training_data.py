@@ -5,7 +5,9 @@ All texts, pages and vectors here are made up for the tests.
 
 import os
 import random
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -27,7 +29,7 @@ from transit_lake.llm import (
     toxicity,
 )
 from transit_lake.llm.components import connected_components
-from transit_lake.llm.token_ids import read_definition
+from transit_lake.llm.token_ids import read_definition, word_encoder
 from transit_lake.sources.storage import new_run_dir
 
 ODD_TEXTS = [
@@ -70,7 +72,17 @@ def test_packed_pieces_hold_every_id_once_without_padding(spark):
     for number in {r.sequence_id for r in rows}:
         own = sorted((r for r in rows if r.sequence_id == number), key=lambda r: r.offset)
         ends = np.cumsum([r.length for r in own])
-        assert [r.offset for r in own] == [0, *ends[:-1]] and ends[-1] <= 4096 and bin(ends[-1]).count("1") == 1
+        assert [r.offset for r in own] == [0, *ends[:-1]] and (4032 < ends[-1] <= 4096 or bin(ends[-1]).count("1") == 1)
+
+
+def test_ids_equal_the_library_on_random_words():
+    """Also capitals whose lower case is a letter and an accent, before a mark."""
+    library, draw = _library("word_bpe_49k.json"), random.Random(6)
+    encoder = word_encoder(read_definition(None, "word_bpe_49k.json"))
+    texts = ["BİRİNCİ, son"] + ["".join(draw.choices("aİIıéÉßſK.,'5 \n\u0307ǅΣσ日", k=draw.randint(1, 12))) for _ in range(20_000)]
+    ids, bounds = encoder.encode(texts, 2)
+    for text, a, b in zip(texts, bounds[:-1], bounds[1:], strict=True):
+        assert ids[a:b].tolist() == library.encode(text, add_special_tokens=False).ids + [2], repr(text)
 
 
 def test_documents_without_an_id_are_packed(spark):
@@ -196,16 +208,45 @@ def test_near_copies_share_a_group(spark):
     assert near_duplicates.near_duplicate_groups(_documents(spark, texts).limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("most_groups", [256, 3])
-def test_every_group_of_a_band_is_compared(spark, monkeypatch, most_groups):
+@pytest.mark.parametrize("part_rows", [2048, 5])
+def test_every_group_of_a_band_is_compared(spark, monkeypatch, part_rows):
     """One band holds a large group and ten pairs of near copies."""
-    monkeypatch.setattr(near_duplicates, "BAND_GROUPS", most_groups)
+    monkeypatch.setattr(near_duplicates, "PART_ROWS", part_rows)
+    monkeypatch.setattr(near_duplicates, "FIRST_PICKS", (1,))
     bases = [_words(300, 120)] * 30 + [_words(301 + i // 2, 120) for i in range(20)]
-    texts = [(i, " ".join([*base, f"end{i}"])) for i, base in enumerate(bases)]
-    signed = spark.createDataFrame([(i, [1, 2 + max(0, i - 28) // 2], 117) for i, _ in texts], "id long, bands array<long>, size int")
-    banded = signed.select("id", "size", F.explode("bands").alias("band"))
-    found = near_duplicates.linked_groups(banded.where("band = 1"), signed, spark.createDataFrame(texts, "id long, text string"), 0.8)
-    assert {r.id: r.component_id for r in found.collect()} == {i: 0 if i < 30 else i // 2 * 2 for i, _ in texts}
+    texts = spark.createDataFrame([(i, " ".join([*base, f"end{i}"])) for i, base in enumerate(bases)], "id long, text string")
+    signed = near_duplicates.signatures(texts, "id", "text", np.ones(near_duplicates.COUNT_SLOTS))
+    banded = near_duplicates.shared_bands(signed.select("id", F.lit(117).alias("size"), "sketch", F.lit(1).alias("band")))
+    found = near_duplicates.linked_groups(banded, texts, 0.8)
+    assert {r.id: r.component_id for r in found.collect()} == {i: 0 if i < 30 else i // 2 * 2 for i in range(50)}
+
+
+def test_near_copies_equal_brute_force(spark):
+    """Copies of a few texts with single words changed, some of them on both sides of the limit."""
+    draw, texts = random.Random(21), []
+    for group in range(12):
+        base = _words(400 + group, draw.choice([12, 60, 150, 900]))
+        for _ in range(25):
+            texts.append(" ".join(draw.choice(["new", "other", f"w{draw.random()}"]) if draw.random() < group % 6 / 100 else w for w in base))
+    passage = " ".join(_words(450, 60))  # shared by texts that are no copies
+    texts += [f"{' '.join(_words(500 + i, 40))} {passage}" for i in range(60)]
+    sets = []
+    for text in texts:
+        words = re.findall(r"[^\W_]+", text.lower())
+        sets.append(Counter(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))))
+    low, links = list(range(len(texts))), []
+    for a in range(len(texts)):
+        for b in range(a):
+            both = (sets[a] & sets[b]).total()
+            if both >= 0.8 * (sets[a].total() + sets[b].total() - both):
+                links.append((a, b))
+    for _ in texts:
+        for a, b in links:
+            low[a] = low[b] = min(low[a], low[b])
+    got = {r.id: r.group_id for r in near_duplicates.near_duplicate_groups(_documents(spark, texts)).collect()}
+    assert len(links) > 1000 and 50 < len(set(low)) < len(texts)
+    assert all(low[i] == low[group] for i, group in got.items())
+    assert sum(got[a] == got[b] for a, b in links) >= 0.99 * len(links)
 
 
 def test_one_row_of_each_group_of_copies_goes_on_to_packing(spark):

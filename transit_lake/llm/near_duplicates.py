@@ -7,17 +7,18 @@ on a whole band of samples are compared in full, by the weighted Jaccard similar
 shingle counts.
 
 Nothing grows with the size of a group of copies beyond the group itself: equal texts are
-reduced to one representative first, and the members of a band are compared with one document of
-each group found so far, never all with all.
+reduced to one representative first, the members of a band are compared with one of them, and only
+those that this leaves in different groups are looked at again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transit_lake.llm.components import connected_components
@@ -29,12 +30,14 @@ SIMILARITY = 0.8
 # A pair at similarity s meets in some band with probability 1 - (1 - s^ROWS)^BANDS: 99.8% at 0.8.
 BANDS, ROWS = 16, 5
 
-# In each turn so many times more groups of a band get their comparison than in the turn before. The
-# first turns link most copies, which leaves few groups for the later ones.
-TURN_GROWTH = 8
+# Documents of a band that are compared with the others first, turn by turn.
+FIRST_PICKS = (1, 16)
 
-# A band that holds more groups than this after two turns is split by further samples.
-BAND_GROUPS = 256
+# Documents of a band that one task compares with the picked ones.
+PART_ROWS = 2048
+
+# 64-bit words of a text's sketch. Each shingle turns one bit over.
+SKETCH_WORDS = 16
 
 # Shingle counts are kept per hash value, as in Spark's HashingTF, so the table has a fixed size.
 COUNT_SLOTS = 1 << 18
@@ -46,17 +49,23 @@ WEIGHT_STEP = 0.1
 _WEIGHT_LEVELS = 160
 
 
+@lru_cache(maxsize=1)
 def _sampling_table() -> np.ndarray:
-    """Per weight level and draw, the sample's rank (upper 40 bits) and quantised weight (lower 24)."""
+    """Per weight level and draw, the sample's rank (upper 40 bits) and quantised weight (lower 24).
+
+    Filled level by level and kept by the worker, which bounds its memory.
+    """
     draws = np.random.default_rng(20120711)
     r, c = draws.gamma(2.0, 1.0, _POOL), draws.gamma(2.0, 1.0, _POOL)
     beta = draws.uniform(0.0, 1.0, _POOL)
-    log_weight = np.arange(_WEIGHT_LEVELS)[:, None] * WEIGHT_STEP
-    t = np.floor(log_weight / r + beta)
-    log_a = np.log(c) - r * (t - beta) - r
-    rank = np.clip((log_a + 64.0) / 128.0, 0.0, 1.0) * float((1 << 40) - 1)
-    key = mixed(t.astype(np.int64).astype(np.uint64)) & np.uint64(0xFFFFFF)
-    return (rank.astype(np.uint64) << np.uint64(24)) | key
+    table = np.empty((_WEIGHT_LEVELS, _POOL), np.uint64)
+    for level in range(_WEIGHT_LEVELS):
+        t = np.floor(level * WEIGHT_STEP / r + beta)
+        log_a = np.log(c) - r * (t - beta) - r
+        rank = np.clip((log_a + 64.0) / 128.0, 0.0, 1.0) * float((1 << 40) - 1)
+        key = mixed(t.astype(np.int64).astype(np.uint64)) & np.uint64(0xFFFFFF)
+        table[level] = (rank.astype(np.uint64) << np.uint64(24)) | key
+    return table
 
 
 def shingle_counts(documents: DataFrame, text: str) -> DataFrame:
@@ -109,9 +118,21 @@ def _band_keys(found: np.ndarray, weights: np.ndarray, bounds: np.ndarray, table
     return keys
 
 
+def _sketches(found: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A row of ``SKETCH_WORDS`` words per text; every text must have a shingle."""
+    bit, word = np.uint64(1) << (found >> np.uint64(58)), found >> np.uint64(40) & np.uint64(SKETCH_WORDS - 1)
+    columns = [np.bitwise_xor.reduceat(np.where(word == np.uint64(w), bit, np.uint64(0)), starts) for w in range(SKETCH_WORDS)]
+    return np.column_stack(columns)
+
+
+def _lists(rows: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix of unsigned words as lists of long values."""
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]), pa.array(rows.ravel().view(np.int64)))
+
+
 def signatures(documents: DataFrame, key: str, text: str, weights: np.ndarray) -> DataFrame:
-    """(id, whole, n_words, bands) of every document that has a word: the hash of its whole word
-    sequence, the number of words and one key per band."""
+    """(id, whole, n_words, bands, sketch) of every document that has a word: the hash of its whole
+    word sequence, the number of words, one key per band and the sketch of its shingles."""
     shared = documents.sparkSession.sparkContext.broadcast(weights)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,6 +144,7 @@ def signatures(documents: DataFrame, key: str, text: str, weights: np.ndarray) -
                 if not len(full):
                     continue
                 found, bounds = shingles(words, offsets, SHINGLE_WORDS)
+                sketches = _sketches(found, bounds[:-1][full])
                 found, times, bounds = _weighted_set(found, bounds)
                 bounds = np.append(bounds[:-1][full], bounds[-1])
                 heavy = times * shared.value[(found % np.uint64(COUNT_SLOTS)).astype(np.int64)]
@@ -134,15 +156,14 @@ def signatures(documents: DataFrame, key: str, text: str, weights: np.ndarray) -
                         batch.column(0)[start:stop].take(pa.array(full)),
                         pa.array(whole.view(np.int64)),
                         pa.array(np.diff(offsets)[full]),
-                        pa.ListArray.from_arrays(
-                            pa.array(np.arange(len(full) + 1, dtype=np.int32) * BANDS), pa.array(keys.ravel().view(np.int64))
-                        ),
+                        _lists(keys),
+                        _lists(sketches),
                     ],
-                    ["id", "whole", "n_words", "bands"],
+                    ["id", "whole", "n_words", "bands", "sketch"],
                 )
 
     return documents.select(F.col(key).cast("long").alias("id"), text).mapInArrow(
-        sign, "id long, whole long, n_words long, bands array<long>"
+        sign, "id long, whole long, n_words long, bands array<long>, sketch array<long>"
     )
 
 
@@ -175,87 +196,97 @@ def weighted_jaccard(pairs: DataFrame, text_a: str, text_b: str) -> DataFrame:
 
 
 def shared_bands(banded: DataFrame) -> DataFrame:
-    """The rows (band, id, size) of all band keys that at least two documents have."""
-    several = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    return banded.join(several, "band")
-
-
-def split_bands(banded: DataFrame, groups: DataFrame, representatives: DataFrame) -> DataFrame:
-    """``banded`` with each band of over ``BAND_GROUPS`` groups replaced by the parts of it whose
-    documents agree on another band too. Near copies do so on several."""
-    known = banded.join(groups, "id", "left").select("band", F.coalesce("component_id", "id").alias("own")).distinct()
-    crowded = known.groupBy("band").agg(F.count("*").alias("n")).where(F.col("n") > BAND_GROUPS).select("band").checkpoint()
-    if crowded.isEmpty():
-        return banded
-    parts = (
-        banded.join(crowded, "band", "left_semi")
-        .join(representatives.select("id", F.explode("bands").alias("other")), "id")
-        .where("band <> other")
-        .select(F.xxhash64(F.least("band", "other"), F.greatest("band", "other")).alias("band"), "id", "size")
-        .distinct()
-    )
-    return banded.join(crowded, "band", "left_anti").unionByName(shared_bands(parts)).checkpoint()
+    """The rows (band, id, size, sketch) of all band keys that at least two documents have, with ``rank``.
 
+    ``rank`` puts documents first that share their bands with many others. The text that a group of
+    copies was made from does so in nearly all of its bands, so it meets most copies, and only once.
+    """
+    several = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    shared = banded.join(several, "band").checkpoint()
+    ranks = shared.groupBy("id").agg(F.struct((-F.sum(F.log("n"))).alias("alone"), F.xxhash64("id").alias("drawn")).alias("rank"))
+    return shared.drop("n").join(ranks, "id")
 
-def next_picks(known: DataFrame, picks: DataFrame, share: int) -> DataFrame:
-    """(band, id, own, size) of one document for each of about ``share`` groups in every band that holds
-    several, among the groups without an earlier pick there; none when all have had one."""
-    order = F.xxhash64("id", "band")
-    cells = (
-        known.join(picks.select("band", "id", F.lit(True).alias("had")), ["band", "id"], "left")
-        .groupBy("band", "own")
-        .agg(F.min_by(F.struct("id", "size"), order).alias("pick"), F.min(order).alias("rank"), F.max("had").alias("had"))
-    )
-    waiting = F.col("had").isNull()
-    bands = (
-        cells.groupBy("band")
-        .agg(F.count("*").alias("n"), F.count_if(waiting).alias("open"), F.min(F.when(waiting, F.col("rank"))).alias("first"))
-        .where("n > 1 AND open > 0")
-    )
-    drawn = F.pmod(F.xxhash64("own", "band"), F.lit(1 << 20)) * F.col("open") < (share - 1) << 20
-    return (
-        cells.where(waiting).join(bands, "band").where((F.col("rank") == F.col("first")) | drawn)
-        .select("band", "pick.id", "own", "pick.size")
-    )
+
+def unshared_shingles(texts: DataFrame) -> DataFrame:
+    """(id, n): how many shingles of a text no other one of ``texts`` (id, text) has, where there are any."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, stop in slices(batch.column(1)):
+                found, _, bounds = _weighted_set(*shingles(*hashed_words(batch.column(1)[start:stop]), SHINGLE_WORDS))
+                rows = pa.array(np.repeat(np.arange(start, stop), np.diff(bounds)))
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), pa.array(found.view(np.int64))], ["id", "shingle"])
+
+    held = texts.select("id", "text").mapInArrow(read, "id long, shingle long").groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("id"))
+    return held.where("n = 1").groupBy("id").agg(F.count("*").alias("n"))
+
+
+def open_bands(known: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The rows of ``known`` (band, id, size, own, ...) that may still link two groups ``own``.
+
+    Bands of a single group are done. In the others, a document has no more in common with any other
+    than the shingles that some document there shares. One that can't reach the similarity even
+    so, with the shortest text of the band, is done as well.
+    """
+    several = known.groupBy("band").agg(F.min("own").alias("low"), F.max("own").alias("high"), F.min("size").alias("least")).where("low < high")
+    mixed = known.join(several.select("band", "least"), "band").checkpoint()
+    alone = unshared_shingles(texts.join(mixed.select("id").distinct(), "id", "left_semi"))
+    bounded = mixed.join(alone, "id", "left").withColumn("most", F.col("size") - F.coalesce("n", F.lit(0)))
+    possible = F.col("most") >= (similarity - 1e-9) * (F.col("size") + F.greatest("least", "most") - F.col("most"))
+    return bounded.where(possible).select(known.columns)
 
 
 def candidate_pairs(known: DataFrame, picks: DataFrame, similarity: float) -> DataFrame:
-    """(a, b): each picked document with the documents of the other groups in its band, without
-    those whose number of shingles alone rules out the similarity."""
-    picks = picks.select("band", F.col("id").alias("a"), F.col("own").alias("other"), F.col("size").alias("size_a"))
-    alike = F.least("size", "size_a") >= F.greatest("size", "size_a") * (similarity - 1e-9)
-    return known.join(picks, "band").where((F.col("own") != F.col("other")) & alike).select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
+    """(a, b): each of ``picks`` with the documents of the other groups in its band that may be similar.
+
+    Sketches differ in no more bits than the texts do in shingles, so no similar pair is left out. A band
+    with many documents is cut into parts, and its picks are sent to each of them.
+    """
+    parts = known.groupBy("band").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))
+    members = known.join(parts, "band").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+    picks = picks.join(parts, "band").select(
+        "band", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), *(F.col(c).alias(f"pick_{c}") for c in ("id", "own", "size", "sketch"))
+    )
+    differing = sum((F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("pick_sketch")[i])) for i in range(1, SKETCH_WORDS)), F.bit_count(F.col("sketch")[0].bitwiseXOR(F.col("pick_sketch")[0])))
+    most = (F.col("size") + F.col("pick_size")) * ((1 - similarity) / (1 + similarity)) + 1e-6
+    alike = (F.abs(F.col("size") - F.col("pick_size")) <= most) & (differing <= most)
+    same_part = (members["band"] == picks["band"]) & (members["part"] == picks["part"])
+    pairs = members.join(picks, same_part & (F.col("own") != F.col("pick_own")) & alike)
+    return pairs.select(F.least("id", "pick_id").alias("a"), F.greatest("id", "pick_id").alias("b")).distinct()
+
+
+def similar_pairs(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The rows of ``pairs`` (a, b) whose texts reach the similarity."""
+    with_texts = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a").join(
+        texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"
+    )
+    return weighted_jaccard(with_texts, "text_a", "text_b").where(F.col("similarity") >= similarity).select("a", "b")
 
 
-def linked_groups(banded: DataFrame, representatives: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+def linked_groups(banded: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """(id, component_id) of the documents that link to another one.
 
-    In every band, one document of each group is compared with all documents of the other groups.
-    This goes on, with groups growing together on the way, until every group has had its turn in
-    each of its bands.
+    First, one document of each band is compared with all others there, then a few more with those of
+    other groups, which links most copies. At last all documents outside a band's largest group are
+    compared with those of its other groups, so every two documents that share a band and aren't
+    linked by then have been looked at.
     """
-    spark = banded.sparkSession
-    groups = spark.createDataFrame([], "id long, component_id long")
-    picks = spark.createDataFrame([], "band long, id long")
-    links, tried, turn = None, None, 0
-    while True:
-        if turn == 2:
-            banded = split_bands(banded, groups, representatives)
-        known = banded.join(groups, "id", "left").select("band", "id", "size", F.coalesce("component_id", "id").alias("own"))
-        new = next_picks(known, picks, TURN_GROWTH**turn).checkpoint()
-        if new.isEmpty():
-            return groups
-        picks, turn = picks.unionByName(new.select("band", "id")), turn + 1
-        pairs = candidate_pairs(known, new, similarity)
-        pairs = (pairs.join(tried, ["a", "b"], "left_anti") if tried else pairs).checkpoint()
-        tried = tried.unionByName(pairs) if tried else pairs
-        with_texts = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a").join(
-            texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"
-        )
-        found = weighted_jaccard(with_texts, "text_a", "text_b").where(F.col("similarity") >= similarity).select("a", "b").checkpoint()
+    groups = banded.sparkSession.createDataFrame([], "id long, component_id long")
+    links = None
+    for first in (*FIRST_PICKS, None):
+        known = banded.join(groups, "id", "left").withColumn("own", F.coalesce("component_id", "id")).drop("component_id")
+        if first:
+            place = F.row_number().over(Window.partitionBy("band").orderBy("rank", "id"))
+            picks = known.withColumn("place", place).where(F.col("place") <= first)
+        else:
+            known = open_bands(known, texts, similarity).checkpoint()
+            largest = known.groupBy("band", "own").agg(F.count("*").alias("n")).groupBy("band").agg(F.max_by("own", F.struct("n", "own")).alias("largest"))
+            picks = known.join(largest, "band").where("own <> largest")
+        found = similar_pairs(candidate_pairs(known, picks, similarity), texts, similarity).checkpoint()
         if not found.isEmpty():
             links = links.unionByName(found) if links else found
             groups = connected_components(links)
+    return groups
 
 
 def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -271,11 +302,12 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
     signed = signatures(documents, key, text, weights).checkpoint()
     classes = (
         signed.groupBy("whole", "n_words")
-        .agg(F.min("id").alias("first"), F.min_by("bands", "id").alias("bands"))
+        .agg(F.min(F.struct("id", "bands", "sketch")).alias("first"))
+        .select("whole", "n_words", F.col("first.id").alias("first"), "first.bands", "first.sketch")
         .checkpoint()
     )
-    representatives = classes.select(F.col("first").alias("id"), "bands", F.greatest(F.col("n_words") - SHINGLE_WORDS + 1, F.lit(1)).alias("size"))
-    banded = shared_bands(representatives.select("id", "size", F.explode("bands").alias("band"))).checkpoint()
+    size = F.greatest(F.col("n_words") - SHINGLE_WORDS + 1, F.lit(1)).alias("size")
+    banded = shared_bands(classes.select(F.col("first").alias("id"), size, "sketch", F.explode("bands").alias("band"))).checkpoint()
     wanted = banded.select("id").distinct()
     texts = (
         documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
@@ -283,7 +315,7 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
         .groupBy("id").agg(F.max("text").alias("text"))
         .checkpoint()
     )
-    groups = linked_groups(banded, representatives, texts, similarity)
+    groups = linked_groups(banded, texts, similarity)
     members = (
         signed.select("id", "whole", "n_words")
         .join(classes.select("whole", "n_words", "first"), ["whole", "n_words"])

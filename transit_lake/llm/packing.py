@@ -1,8 +1,8 @@
 """Packing of tokenised documents into training sequences by harmonic classes.
 
-A piece belongs to the class of sequences that hold a fixed number of such pieces: 1 of full
-length, 2 of half, 4 of a quarter and so on. Documents are cut into pieces of exactly these
-lengths, so each class fills its sequences without padding. Every worker packs the documents it
+A piece belongs to the class of sequences that hold a fixed number k of such pieces, each a k-th of
+the capacity long. Documents are cut into pieces of exactly these lengths, the longest that fits
+first, so each class fills its sequences with hardly any padding. Every worker packs the documents it
 reads by itself; nothing is shuffled.
 """
 
@@ -23,20 +23,29 @@ CAPACITY = 4096
 COLUMNS = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
-def cut(sizes: np.ndarray, capacity: int = CAPACITY) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Per piece length, longest first, the (document, start) of all pieces of that length.
+# Text tokenised and cut at once.
+PACK_BYTES = 4 << 20
 
-    Full sequences come first; the rest of a document is cut by the binary digits of its length.
-    """
-    full = sizes // capacity
+# Piece lengths: all of 64 or more that a whole number of times makes up the capacity, then powers of two.
+LENGTHS = np.unique([CAPACITY // k for k in range(1, CAPACITY // 64 + 1)] + [1 << n for n in range(6)])
+
+
+def cut(sizes: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Per piece length, the (document, start) of all pieces of that length."""
+    full = sizes // CAPACITY
     rows = np.repeat(np.arange(len(sizes)), full)
-    yield capacity, rows, (np.arange(len(rows)) - np.repeat(np.cumsum(full) - full, full)) * capacity
-    starts, length = full * capacity, capacity // 2
-    while length:
-        rows = np.flatnonzero(sizes & length)
-        yield length, rows, starts[rows]
-        starts = starts + (sizes & length)
-        length //= 2
+    parts = [(np.full(len(rows), CAPACITY), rows, (np.arange(len(rows)) - np.repeat(np.cumsum(full) - full, full)) * CAPACITY)]
+    starts, rows = full * CAPACITY, np.flatnonzero(sizes % CAPACITY)
+    while len(rows):
+        lengths = LENGTHS[np.searchsorted(LENGTHS, sizes[rows] - starts[rows], side="right") - 1]
+        parts.append((lengths, rows, starts[rows]))
+        starts[rows] += lengths
+        rows = rows[starts[rows] < sizes[rows]]
+    lengths, rows, starts = (np.concatenate(part) for part in zip(*parts, strict=True))
+    order = np.argsort(lengths, kind="stable")
+    found, at = np.unique(lengths[order], return_index=True)
+    for length, own in zip(found.tolist(), np.split(order, at[1:]), strict=True):
+        yield length, rows[own], starts[own]
 
 
 class HarmonicClass:
@@ -54,8 +63,16 @@ class HarmonicClass:
         self.waiting = (keys[done:], pieces[done:].copy(), ids[done:].copy())
         return self._placed(keys[:done], pieces[:done], ids[:done], self.per_sequence)
 
+    def unfinished(self) -> Iterator[tuple[int, pa.Array, np.ndarray, np.ndarray]]:
+        """(length, keys, pieces, ids) of the unfinished sequence's pieces, cut on into powers of two."""
+        keys, pieces, ids = self.waiting
+        start = 0
+        for length in (1 << n for n in reversed(range(self.length.bit_length())) if self.length >> n & 1):
+            yield length, keys, pieces + [start, 0], ids[:, start : start + length]
+            start += length
+
     def finish(self) -> Iterator[pa.RecordBatch]:
-        """Close the last sequence: as shorter ones of 1, 2, 4, ... pieces, which need no padding."""
+        """Close the last sequence of a power of two: as shorter ones of 1, 2, 4, ... pieces, which need no padding."""
         size = self.per_sequence // 2
         while size:
             if len(self.waiting[0]) >= size:
@@ -79,7 +96,7 @@ def pack_documents(documents: DataFrame, definition: str, end_id: int, key: str
     32-bit integers.
 
     A document's ids end in ``end_id``; a null text counts as empty and gives that id alone. Each
-    sequence holds 4096 ids, or a smaller power of two at the end of a worker's classes. Repeated
+    sequence holds 4096 ids or a few less, or a smaller power of two at the end of a worker's classes. Repeated
     documents are packed each, and so are those without a key; other columns are ignored. Keys are
     integers.
     """
@@ -88,20 +105,26 @@ def pack_documents(documents: DataFrame, definition: str, end_id: int, key: str
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, worker = word_encoder(shared.value), TaskContext.get().partitionId()
         classes: dict[int, HarmonicClass] = {}
+
+        def add(length: int, keys: pa.Array, pieces: np.ndarray, ids: np.ndarray) -> Iterator[pa.RecordBatch]:
+            if length not in classes:
+                classes[length] = HarmonicClass(length, worker << 44 | length << 31)
+            ready = classes[length].add(keys, pieces, ids)
+            if ready.num_rows:
+                yield ready
+
         for batch in batches:
-            for first, stop in slices(batch.column(1)):
+            for first, stop in slices(batch.column(1), PACK_BYTES):
                 ids, bounds = encoder.encode(batch.column(1)[first:stop].to_pylist(), end_id)
                 keys, sizes = batch.column(0)[first:stop], np.diff(bounds)
                 for length, rows, starts in cut(sizes):
-                    if not len(rows):
-                        continue
-                    if length not in classes:
-                        classes[length] = HarmonicClass(length, worker << 40 | length.bit_length() << 35)
                     own = ids[(bounds[rows] + starts)[:, None] + np.arange(length)]
-                    ready = classes[length].add(keys.take(pa.array(rows)), np.column_stack([starts, sizes[rows]]), own)
-                    if ready.num_rows:
-                        yield ready
-        for each in classes.values():
-            yield from each.finish()
+                    yield from add(length, keys.take(pa.array(rows)), np.column_stack([starts, sizes[rows]]), own)
+        for each in [c for length, c in classes.items() if length & (length - 1)]:
+            for part in each.unfinished():
+                yield from add(*part)
+        for length, each in classes.items():
+            if not length & (length - 1):
+                yield from each.finish()
 
     return documents.select(F.col(key).cast("long").alias("doc_id"), text).mapInArrow(pack, COLUMNS)

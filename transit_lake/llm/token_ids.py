@@ -67,12 +67,15 @@ class WordEncoder:
         self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(np.concatenate([sizes, more_sizes]))])
 
     def _learn(self, words: list[str]) -> None:
-        """Remember each word as its stem's number and the mark it ends in."""
+        """Remember each word as its stem's number and the mark it ends in.
+
+        A capital whose lower case ends in an accent of its own joins the mark, so it stays with it.
+        """
         split = []
         for word in words:
             mark = MARKS.find(word[-1:]) + 1 if len(word) > 1 else 0
             stem = word[:-1] if mark else word
-            if mark and not (stem.isalpha() and max(stem) < "\u0250"):
+            if mark and not (stem.lower().isalpha() and max(stem) < "\u0250"):
                 mark, stem = 0, word
             split.append((stem.lower() if stem.isascii() else stem, mark))
         new = list({stem for stem, _ in split}.difference(self.stems))

@@ -191,17 +191,14 @@ def score_toxicity(documents: DataFrame, chain: list[Linear], names: list[str])
 
 
 def drop_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that aren't toxic, with all their columns, filtered where they are read."""
+    """The documents that aren't toxic, with all their columns. Only the texts are sent through Python."""
     shared = documents.sparkSession.sparkContext.broadcast(toxicity_chain(documents, labels, default_categories()))
-    at = documents.columns.index("text")
 
-    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, stop in slices(batch.column(at)):
-                part = batch.slice(start, stop - start)
-                yield part.filter(pa.array(_chances(part.column(at), shared.value)[:, -1] < THRESHOLD))
+    @F.arrow_udf("boolean")
+    def clean(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([_chances(texts[a:b], shared.value)[:, -1] < THRESHOLD for a, b in slices(texts)]))
 
-    return documents.mapInArrow(clean, documents.schema)
+    return documents.where(clean("text"))
 
 
 def document_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
