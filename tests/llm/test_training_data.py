@@ -212,7 +212,6 @@ def test_near_copies_share_a_group(spark):
 def test_every_group_of_a_band_is_compared(spark, monkeypatch, part_rows):
     """One band holds a large group and ten pairs of near copies."""
     monkeypatch.setattr(near_duplicates, "PART_ROWS", part_rows)
-    monkeypatch.setattr(near_duplicates, "FIRST_PICKS", (1,))
     bases = [_words(300, 120)] * 30 + [_words(301 + i // 2, 120) for i in range(20)]
     texts = spark.createDataFrame([(i, " ".join([*base, f"end{i}"])) for i, base in enumerate(bases)], "id long, text string")
     signed = near_duplicates.signatures(texts, "id", "text", np.ones(near_duplicates.COUNT_SLOTS))

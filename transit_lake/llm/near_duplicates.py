@@ -30,9 +30,6 @@ SIMILARITY = 0.8
 # A pair at similarity s meets in some band with probability 1 - (1 - s^ROWS)^BANDS: 99.8% at 0.8.
 BANDS, ROWS = 16, 5
 
-# Documents of a band that are compared with the others first, turn by turn.
-FIRST_PICKS = (1, 16)
-
 # Documents of a band that one task compares with the picked ones.
 PART_ROWS = 2048
 
@@ -196,15 +193,16 @@ def weighted_jaccard(pairs: DataFrame, text_a: str, text_b: str) -> DataFrame:
 
 
 def shared_bands(banded: DataFrame) -> DataFrame:
-    """The rows (band, id, size, sketch) of all band keys that at least two documents have, with ``rank``.
+    """The rows (band, id, size, sketch) of all band keys that at least two documents have, with ``parts`` and ``rank``.
 
+    ``parts`` says into how many parts the band is cut for comparison.
     ``rank`` puts documents first that share their bands with many others. The text that a group of
     copies was made from does so in nearly all of its bands, so it meets most copies, and only once.
     """
     several = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     shared = banded.join(several, "band").checkpoint()
     ranks = shared.groupBy("id").agg(F.struct((-F.sum(F.log("n"))).alias("alone"), F.xxhash64("id").alias("drawn")).alias("rank"))
-    return shared.drop("n").join(ranks, "id")
+    return shared.withColumn("parts", F.ceil(F.col("n") / PART_ROWS).cast("int")).drop("n").join(ranks, "id")
 
 
 def unshared_shingles(texts: DataFrame) -> DataFrame:
@@ -242,9 +240,8 @@ def candidate_pairs(known: DataFrame, picks: DataFrame, similarity: float) -> Da
     Sketches differ in no more bits than the texts do in shingles, so no similar pair is left out. A band
     with many documents is cut into parts, and its picks are sent to each of them.
     """
-    parts = known.groupBy("band").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))
-    members = known.join(parts, "band").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
-    picks = picks.join(parts, "band").select(
+    members = known.withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+    picks = picks.select(
         "band", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), *(F.col(c).alias(f"pick_{c}") for c in ("id", "own", "size", "sketch"))
     )
     differing = sum((F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("pick_sketch")[i])) for i in range(1, SKETCH_WORDS)), F.bit_count(F.col("sketch")[0].bitwiseXOR(F.col("pick_sketch")[0])))
@@ -266,27 +263,20 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, similarity: float) -> Data
 def linked_groups(banded: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """(id, component_id) of the documents that link to another one.
 
-    First, one document of each band is compared with all others there, then a few more with those of
-    other groups, which links most copies. At last all documents outside a band's largest group are
-    compared with those of its other groups, so every two documents that share a band and aren't
-    linked by then have been looked at.
+    First, one document of each band is compared with all others there, which links most copies. Then
+    all documents outside a band's largest group are compared with those of its other groups, so every
+    two documents that share a band and aren't linked by then have been looked at.
     """
-    groups = banded.sparkSession.createDataFrame([], "id long, component_id long")
-    links = None
-    for first in (*FIRST_PICKS, None):
-        known = banded.join(groups, "id", "left").withColumn("own", F.coalesce("component_id", "id")).drop("component_id")
-        if first:
-            place = F.row_number().over(Window.partitionBy("band").orderBy("rank", "id"))
-            picks = known.withColumn("place", place).where(F.col("place") <= first)
-        else:
-            known = open_bands(known, texts, similarity).checkpoint()
-            largest = known.groupBy("band", "own").agg(F.count("*").alias("n")).groupBy("band").agg(F.max_by("own", F.struct("n", "own")).alias("largest"))
-            picks = known.join(largest, "band").where("own <> largest")
-        found = similar_pairs(candidate_pairs(known, picks, similarity), texts, similarity).checkpoint()
-        if not found.isEmpty():
-            links = links.unionByName(found) if links else found
-            groups = connected_components(links)
-    return groups
+    known = banded.withColumn("own", F.col("id"))
+    place = F.row_number().over(Window.partitionBy("band").orderBy("rank", "id"))
+    first = known.withColumn("place", place).where("place = 1")
+    links = similar_pairs(candidate_pairs(known, first, similarity), texts, similarity).checkpoint()
+    groups = connected_components(links)
+    known = open_bands(banded.join(groups, "id", "left").withColumn("own", F.coalesce("component_id", "id")).drop("component_id"), texts, similarity).checkpoint()
+    largest = known.groupBy("band", "own").agg(F.count("*").alias("n")).groupBy("band").agg(F.max_by("own", F.struct("n", "own")).alias("largest"))
+    others = known.join(largest, "band").where("own <> largest")
+    more = similar_pairs(candidate_pairs(known, others, similarity), texts, similarity).checkpoint()
+    return groups if more.isEmpty() else connected_components(groups.select(F.col("id").alias("a"), F.col("component_id").alias("b")).unionByName(more))
 
 
 def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
