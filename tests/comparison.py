@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-SOURCE_TABLES = ["trip_log", "landed_lines", "landed_files", "catalog_responses", "timetable"]
+SOURCE_TABLES = ["trip_log", "landed_lines", "landed_files", "catalog_responses", "timetable", "fleet_register"]
 
 
 def duck_over(folder: str) -> duckdb.DuckDBPyConnection:

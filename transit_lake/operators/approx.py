@@ -47,15 +47,6 @@ def approx_duration_quantiles(silver: DataFrame, accuracy: int = 10000) -> DataF
     )
 
 
-def _misra_gries(counters: dict, k: int) -> dict:
-    """Reduce a counter map to at most ``k`` entries by subtracting the (k+1)-th largest count;
-    each count is then an underestimate by at most total / (k + 1)."""
-    if len(counters) <= k:
-        return counters
-    cut = sorted(counters.values(), reverse=True)[k]
-    return {key: n - cut for key, n in counters.items() if n > cut}
-
-
 def approx_heavy_hitter_lines(
     silver: DataFrame, report_share: float = 0.02, tracked: int = 10_000
 ) -> DataFrame:
@@ -95,3 +86,26 @@ def sampled_rider_estimate(silver: DataFrame, fraction: float = 0.1, seed: int =
             ).alias("riders_est"),
         )
     )
+
+
+# Precision of the stored vehicle summaries: a standard error of about 0.8%, and exact for short lists.
+SUMMARY_BITS = 14
+
+
+def daily_vehicle_summaries(silver: DataFrame) -> DataFrame:
+    """(linha, viagem, vehicles): a mergeable distinct-count sketch of the vehicles per line and date."""
+    return silver.where("linha IS NOT NULL AND viagem IS NOT NULL").groupBy("linha", "viagem").agg(F.hll_sketch_agg("veiculo", F.lit(SUMMARY_BITS)).alias("vehicles"))
+
+
+def vehicles_in_periods(summaries: DataFrame, periods: list[tuple[str, str]]) -> DataFrame:
+    """Days with trips and estimated distinct vehicles per period and line, and network-wide (linha NULL).
+
+    Reads only the stored daily summaries; ``periods`` are ISO dates, both included.
+    """
+    wanted = F.array(*(F.struct(F.lit(a).cast("date").alias("period_start"), F.lit(b).cast("date").alias("period_end")) for a, b in periods))
+    daily = summaries.select("linha", "viagem", "vehicles", F.explode(wanted).alias("period")).select("linha", "viagem", "vehicles", "period.*")
+    daily = daily.where("viagem BETWEEN period_start AND period_end")
+    measures = [F.count_distinct("viagem").alias("n_days"), F.hll_sketch_estimate(F.hll_union_agg("vehicles")).cast("double").alias("n_vehicles_est")]
+    key = ["period_start", "period_end"]
+    network = daily.groupBy(*key).agg(*measures).select(*key, F.lit(None).cast("string").alias("linha"), "n_days", "n_vehicles_est")
+    return daily.groupBy(*key, "linha").agg(*measures).unionByName(network)

@@ -17,6 +17,7 @@ from transit_lake.operators import (
     approx,
     catalog,
     dimensions,
+    fleet,
     history,
     landing_checks,
     marts,
@@ -209,6 +210,40 @@ def timetable_fulfilment(spark: SparkSession, folder: str) -> DataFrame:
     return timetable.timetable_fulfilment(_silver(spark, folder), tables.read_table(spark, folder, "timetable"))
 
 
+# --- fleet ----------------------------------------------------------------------------------
+
+
+def peak_vehicle_requirement(spark: SparkSession, folder: str) -> DataFrame:
+    return fleet.peak_vehicle_requirement(_silver(spark, folder))
+
+
+def fleet_daily_availability(spark: SparkSession, folder: str) -> DataFrame:
+    return fleet.fleet_daily_availability(_silver(spark, folder), tables.read_table(spark, folder, "fleet_register"))
+
+
+def service_recovery_time(spark: SparkSession, folder: str) -> DataFrame:
+    return fleet.service_recovery_time(_silver(spark, folder))
+
+
+def vehicle_trip_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return fleet.vehicle_trip_conflicts(_silver(spark, folder))
+
+
+# Periods reported by vehicles_any_period, both dates included.
+VEHICLE_PERIODS = [("2024-01-01", "2024-12-31"), ("2024-02-10", "2024-02-14"), ("2024-06-17", "2024-08-04"), ("2024-11-29", "2024-12-02")]
+
+
+def vehicles_any_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Store one summary of the vehicles per line and date, and answer the periods from these alone."""
+    path = f"{_lake(spark, 'vehicles_any_period').root}/daily_vehicles"
+    approx.daily_vehicle_summaries(_silver(spark, folder)).write.parquet(path)
+    return approx.vehicles_in_periods(storage.read_parquet(spark, path), VEHICLE_PERIODS)
+
+
+def monthly_figure_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    return history.monthly_figure_revisions(tables.read_trip_log(spark, folder))
+
+
 approx_distinct_vehicles = _over_silver(approx.approx_distinct_vehicles)
 approx_duration_quantiles = _over_silver(approx.approx_duration_quantiles)
 approx_heavy_hitter_lines = _over_silver(approx.approx_heavy_hitter_lines)
