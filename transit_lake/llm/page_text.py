@@ -47,6 +47,12 @@ MARKS = set(
     "cookie-consent comment-list comments-area related-posts share-buttons social-links social-share widget-area".split()
 )
 
+# Those of them that never hold a page's own text.
+FOREIGN = set(
+    "ad ads advert advertisement advertising comment comments cookie cookies consent disqus newsletter respond subscribe sponsored "
+    "ad-banner banner-ad cookie-banner cookie-notice cookie-consent comment-list comments-area".split()
+)
+
 Line = tuple[str, bool]
 
 
@@ -54,7 +60,8 @@ class PageLines(HTMLParser):
     """Collects the text of every block of a page, with the open elements that bear on it.
 
     A part that only its name marks, or a form, may be the whole page. So its text is kept with the
-    part's number until the page has been read, and left out unless it is most of the page.
+    part's number until the page has been read, and left out unless it is most of the page. Comments,
+    notices, adverts and forms (``foreign``) are left out even then, unless nothing else is there.
     """
 
     def __init__(self):
@@ -64,6 +71,7 @@ class PageLines(HTMLParser):
         # Open elements as (tag, left out, marked parts around it).
         self.open: list[tuple[str, bool, tuple[int, ...]]] = []
         self.articles, self.dropped, self.parts, self.marked = 0, 0, (), 0
+        self.foreign: set[int] = set()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.end_implied(tag)
@@ -82,6 +90,8 @@ class PageLines(HTMLParser):
         if tag == "form" or (tag not in ARTICLES | {"html", "body"} and named & MARKS):
             self.marked += 1
             self.parts = (*self.parts, self.marked)
+            if tag == "form" or named & FOREIGN:
+                self.foreign.add(self.marked)
 
     def handle_endtag(self, tag: str) -> None:
         for at in range(len(self.open) - 1, -1, -1):
@@ -130,16 +140,20 @@ class PageLines(HTMLParser):
         self.text = []
 
     def lines(self) -> list[Line]:
-        """(text, inside an article) of every block, without marked parts that hold at most half of the text."""
+        """(text, inside an article) of every block, without foreign parts and marked ones that hold at most half of the text."""
         sizes: Counter[int] = Counter()
         for pieces, _ in self.blocks:
             for text, parts in pieces:
                 size = len("".join(text.split()))
                 for part in (0, *parts):
                     sizes[part] += size
+        large = {part for part, size in sizes.items() if 2 * size > sizes[0]}
+        return self._lines(large - self.foreign) or self._lines(large)
+
+    def _lines(self, kept: set[int]) -> list[Line]:
         lines = []
         for pieces, inside in self.blocks:
-            line = " ".join("".join(text for text, parts in pieces if all(2 * sizes[part] > sizes[0] for part in parts)).split())
+            line = " ".join("".join(text for text, parts in pieces if kept.issuperset(parts)).split())
             if line:
                 lines.append((line, inside))
         return lines
