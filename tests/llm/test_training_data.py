@@ -190,6 +190,9 @@ def test_pages_keep_their_article_and_lose_shared_lines(spark):
     ('<div class="menu"><p>All of the text</p></div><p>End</p>', "All of the text\n\nEnd"),
     ('<form><div>All of the text</div><div class="ad">Buy</div></form>', "All of the text"),
     ('<div><p class="ad">Buy</div><p>The text</p>', "The text"),
+    ('<p>The text</p><div class="comments">' + "<p>What a long comment</p>" * 6 + "</div>", "The text"),
+    ('<div class="cookie-notice">We use cookies on every page</div><form>Your name and your address</form><p>The text', "The text"),
+    ('<div class="comments"><p>All of the text</div>', "All of the text"),
     ('<p class="ad">Buy<p>The text', "The text"),
     ('<ul><li class="menu-item">Home<li>The text</ul><p>More', "The text\n\nMore"),
     ('<head><title>T</title><body><nav><ul><li>Home</ul></nav><p>The text', "The text"),

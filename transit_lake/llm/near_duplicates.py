@@ -14,7 +14,6 @@ those that this leaves in different groups are looked at again.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -46,11 +45,10 @@ WEIGHT_STEP = 0.1
 _WEIGHT_LEVELS = 160
 
 
-@lru_cache(maxsize=1)
 def _sampling_table() -> np.ndarray:
     """Per weight level and draw, the sample's rank (upper 40 bits) and quantised weight (lower 24).
 
-    Filled level by level and kept by the worker, which bounds its memory.
+    Filled level by level, which bounds a worker's memory, and freed with its task.
     """
     draws = np.random.default_rng(20120711)
     r, c = draws.gamma(2.0, 1.0, _POOL), draws.gamma(2.0, 1.0, _POOL)

@@ -24,7 +24,7 @@ COLUMNS = "doc_id long, start long, length long, doc_tokens long, sequence_id lo
 
 
 # Text tokenised and cut at once.
-PACK_BYTES = 4 << 20
+PACK_BYTES = 1 << 20
 
 # Piece lengths: all of 64 or more that a whole number of times makes up the capacity, then powers of two.
 LENGTHS = np.unique([CAPACITY // k for k in range(1, CAPACITY // 64 + 1)] + [1 << n for n in range(6)])

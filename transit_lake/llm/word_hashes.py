@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes of text hashed at once: bounds the working memory of a task, not the length of a text.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -40,7 +40,10 @@ def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Row ranges of a text column that hold about ``max_bytes`` each, one text at least."""
+    """Row ranges of a text column that hold about ``max_bytes`` each, one text at least.
+
+    After the last one, Arrow's unused memory goes back to the system: workers outlive their task.
+    """
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     start = 0
     while start < len(texts):
@@ -48,6 +51,7 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int,
         stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
         yield start, stop
         start = stop
+    pa.default_memory_pool().release_unused()
 
 
 def _word_spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
