@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from transit_lake.config import FARE
 from transit_lake.operators import (
@@ -23,6 +24,7 @@ from transit_lake.operators import (
     marts,
     models,
     quality,
+    table_diff,
     timeseries,
     timetable,
     vehicles,
@@ -31,7 +33,7 @@ from transit_lake.operators.cleaning import compact_history, keep_survivors
 from transit_lake.operators.cleaning import silver_trips as build_silver
 from transit_lake.plans import incremental, pipeline, upsert
 from transit_lake.plans.pipeline import Lake
-from transit_lake.schema import DAILY_KEY, SILVER_COLUMNS, SILVER_SCHEMA
+from transit_lake.schema import DAILY_KEY, LOAD_TIME, SILVER_COLUMNS, SILVER_SCHEMA
 from transit_lake.sources import storage, tables
 
 # Fixed load time of batches loaded by the ingest jobs: 2025-02-01 00:00:00 UTC.
@@ -244,6 +246,25 @@ def monthly_figure_revisions(spark: SparkSession, folder: str) -> DataFrame:
     return history.monthly_figure_revisions(tables.read_trip_log(spark, folder))
 
 
+def published_table_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the daily summary without and with the newest load, and list the rows that changed.
+
+    Both versions are stored by service month, so only months that the load touched are compared.
+    """
+    lake = _lake(spark, "published_table_diff")
+    bronze = tables.read_trip_log(spark, folder)
+    newest = bronze.agg(F.max(LOAD_TIME)).first()[0]
+    versions = {"old": bronze.where(~F.col(LOAD_TIME).eqNullSafe(F.lit(newest))), "new": bronze}
+    month = F.coalesce(F.date_format("data", "yyyy-MM"), F.lit("none")).alias("month")
+    stored = []
+    for name, history_rows in versions.items():
+        daily = marts.daily_line_service(build_silver(history_rows)).select("*", month)
+        path = f"{lake.root}/{name}"
+        daily.write.partitionBy("month").parquet(path)
+        stored.append(spark.read.schema(daily.schema).parquet(path))
+    return table_diff.table_diff(*stored, by="month", close="distancia_percorrida").drop("month")
+
+
 approx_distinct_vehicles = _over_silver(approx.approx_distinct_vehicles)
 approx_duration_quantiles = _over_silver(approx.approx_duration_quantiles)
 approx_heavy_hitter_lines = _over_silver(approx.approx_heavy_hitter_lines)

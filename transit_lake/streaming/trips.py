@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from transit_lake.functions.parsing import incident_code
 from transit_lake.operators import marts
-from transit_lake.operators.cleaning import parse_trips
+from transit_lake.operators.cleaning import PARSED_TRIPS_SQL, parse_trips
 from transit_lake.operators.joins import broadcast_if_bounded
 from transit_lake.plans import upsert
 from transit_lake.schema import BRONZE_COLUMNS, LOAD_TIME, SILVER_COLUMNS, TRIP_KEY
@@ -145,7 +145,8 @@ class AlertState:
 
     Every micro-batch writes its own ``batch=<id>`` folder in each part (overwritten if the
     batch is replayed) and reads only folders of earlier batches, so a replay after a failure
-    gives the same state and each alert is emitted once.
+    gives the same state and each alert is emitted once. Trips and counts are stored by the month
+    of their window, and months that end before the watermark are never read again.
 
     * ``tops``   - per load time seen in a batch, its latest departure (a load split over
       several batches has one row per batch);
@@ -167,9 +168,21 @@ class AlertState:
             return spark.createDataFrame([], f"{schema}, batch long")
         return df.where(F.col("batch") < batch_id)
 
+    def windows_from(self, spark: SparkSession, name: str, batch_id: int, schema: str, oldest: int | None) -> DataFrame:
+        """Rows of earlier batches whose window starts at ``oldest`` (epoch seconds) or later; all if it is None."""
+        df = self.earlier(spark, name, batch_id, f"{schema}, month string")
+        if oldest is not None:
+            start = F.timestamp_seconds(F.lit(oldest))
+            df = df.where((F.col("month") >= F.date_format(start, "yyyy-MM")) & (F.col("window_start") >= start))
+        return df.drop("month")
+
     def write(self, df: DataFrame, name: str, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.part(name)}/batch={batch_id}")
 
+    def write_windows(self, df: DataFrame, name: str, batch_id: int) -> None:
+        months = df.withColumn("month", F.date_format("window_start", "yyyy-MM"))
+        months.write.mode("overwrite").partitionBy("month").parquet(f"{self.part(name)}/batch={batch_id}")
+
 
 def load_watermarks(tops: DataFrame, lateness_seconds: int) -> DataFrame:
     """Per load time, the earliest departure still accepted: the latest departure over all
@@ -191,7 +204,8 @@ def _alert_batch(state: AlertState, lateness_seconds: int, min_incidents: int):
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         parsed = parse_trips(batch).select(*TRIP_KEY, "ocorrencia", LOAD_TIME).checkpoint()
-        batch_tops = parsed.groupBy(F.col(LOAD_TIME).alias("load")).agg(F.max("saida_ts").alias("top"))
+        ran = F.when(F.col("saida_ts") <= F.col(LOAD_TIME), F.col("saida_ts"))
+        batch_tops = parsed.groupBy(F.col(LOAD_TIME).alias("load")).agg(F.max(ran).alias("top"))
         earlier_tops = state.earlier(spark, "tops", batch_id, "load timestamp, top timestamp").select("load", "top")
         marks = (
             load_watermarks(earlier_tops.unionByName(batch_tops), lateness_seconds)
@@ -209,19 +223,18 @@ def _alert_batch(state: AlertState, lateness_seconds: int, min_incidents: int):
         )
         window = F.timestamp_seconds(F.floor(F.unix_seconds("saida_ts") / DAY_SECONDS) * DAY_SECONDS)
         keys = incidents.select(*TRIP_KEY, window.alias("window_start")).distinct()
-        seen = state.earlier(spark, "trips", batch_id, key_schema)
         lowest = marks.agg(
             F.min("mark").alias("m"), F.count(F.lit(1)).alias("n"), F.count("mark").alias("n_marked")
         ).first()
-        if lowest["n"] > 0 and lowest["n"] == lowest["n_marked"]:
-            oldest_window = lowest["m"] // DAY_SECONDS * DAY_SECONDS
-            seen = seen.where(F.col("window_start") >= F.timestamp_seconds(F.lit(oldest_window)))
+        marked = lowest["n"] > 0 and lowest["n"] == lowest["n_marked"]
+        oldest = lowest["m"] // DAY_SECONDS * DAY_SECONDS if marked else None
+        seen = state.windows_from(spark, "trips", batch_id, key_schema, oldest)
         same = reduce(lambda a, b: a & b, [keys[k].eqNullSafe(seen[k]) for k in TRIP_KEY])
         new_keys = keys.join(seen, same, "left_anti").checkpoint()
-        state.write(new_keys, "trips", batch_id)
+        state.write_windows(new_keys, "trips", batch_id)
         increments = new_keys.groupBy("linha", "window_start").agg(F.count(F.lit(1)).alias("n_new"))
-        state.write(increments, "counts", batch_id)
-        before = state.earlier(spark, "counts", batch_id, "linha string, window_start timestamp, n_new long")
+        state.write_windows(increments, "counts", batch_id)
+        before = state.windows_from(spark, "counts", batch_id, "linha string, window_start timestamp, n_new long", oldest)
         totals_before = before.groupBy("linha", "window_start").agg(F.sum("n_new").alias("n_before"))
         crossed = (
             increments.join(totals_before, ["linha", "window_start"], "left")
@@ -254,7 +267,7 @@ def start_incident_alerts(
 
     The watermark of a load is the latest departure over all earlier loads (by load time)
     minus ``lateness_days``; incident rows of that load departing before it are dropped as
-    late. Watermarks come from the load times in the rows, so a micro-batch may hold several
+    late. Departures dated after their own load don't move it. Watermarks come from the load times in the rows, so a micro-batch may hold several
     loads or part of one. Distinct trips are tracked across batches, and only the windows a
     batch touches are re-counted.
     """
@@ -269,7 +282,8 @@ def start_incident_alerts(
 def read_alerts(spark: SparkSession, state_dir: str, min_incidents: int = 3) -> DataFrame:
     """Alerts with their current count of distinct incident trips."""
     state = AlertState(state_dir)
-    totals = spark.read.parquet(state.part("counts")).groupBy("linha", "window_start").agg(
+    counts = spark.read.schema("linha string, window_start timestamp, n_new long").parquet(state.part("counts"))
+    totals = counts.groupBy("linha", "window_start").agg(
         F.sum("n_new").alias("n_incidents")
     )
     return totals.where(F.col("n_incidents") >= min_incidents).select(
@@ -278,3 +292,18 @@ def read_alerts(spark: SparkSession, state_dir: str, min_incidents: int = 3) ->
         (F.col("window_start") + F.expr("INTERVAL 1 DAY")).alias("window_end"),
         "n_incidents",
     )
+
+
+# DuckDB SQL over trip_log: the watermark of every load, and the windows with three or more kept incident trips.
+INCIDENT_ALERTS_SQL = f"""
+WITH parsed AS ({PARSED_TRIPS_SQL}),
+loads AS (SELECT ingestion_timestamp AS load, max(saida_ts) FILTER (WHERE saida_ts <= ingestion_timestamp) AS top FROM parsed GROUP BY 1),
+marks AS (SELECT load, max(top) OVER (ORDER BY load ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 45 DAY AS mark FROM loads),
+kept AS (
+  SELECT DISTINCT p.viagem, p.linha, p.sublinha, p.saida_ts, p.chegada_ts
+  FROM parsed p JOIN marks m ON p.ingestion_timestamp = m.load
+  WHERE upper(trim(p.ocorrencia)) IN ('VI', 'VN') AND p.linha IS NOT NULL AND p.saida_ts IS NOT NULL AND (m.mark IS NULL OR p.saida_ts >= m.mark)
+)
+SELECT linha, date_trunc('day', saida_ts) AS window_start, date_trunc('day', saida_ts) + INTERVAL 1 DAY AS window_end, count(*) AS n_incidents
+FROM kept GROUP BY 1, 2, 3 HAVING count(*) >= 3
+"""
