@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -171,6 +172,19 @@ def test_heavily_edited_benchmark_copies_are_found(spark):
     assert len(scored) > 60 and scored <= {(r.doc_id, r.item_id) for r in found}
 
 
+def test_common_phrases_are_no_seeds(spark):
+    """A phrase of the item that hundreds of documents hold leads nowhere; its rare runs still do."""
+    phrase, item = _words(30, 5), _words(31, 30)
+    texts = [" ".join(phrase + _words(700 + i, 10)) for i in range(300)] + [" ".join(item + phrase)]
+    block = decontamination.item_runs(np.array([1]), pa.array([" ".join(item + phrase)]))
+    keys = np.unique(block.keys)
+    counts = decontamination.run_counts(_documents(spark, texts), "text", keys)
+    kept = decontamination.rare_seeds(block, keys, counts)
+    assert sorted(set(range(32)) - set(kept.places.tolist())) == [30, 31] and counts.max() == 301
+    found = decontamination.benchmark_passages(_documents(spark, texts), spark.createDataFrame([(1, " ".join(item + phrase))], "item_id long, text string"))
+    assert [r.doc_id for r in found.collect()] == [300]
+
+
 def test_pages_keep_their_article_and_lose_shared_lines(spark):
     menu = "<nav><ul><li>Home</li></ul></nav><div class='ad'>Buy</div>"
     article = "<article><h1>A &amp; B</h1><p>One <b>two</b>\n three<br>four</p><p>Same</p><aside>See</aside><div id='comments'>Hi</div></article><footer>F</footer>"
@@ -281,6 +295,21 @@ def test_embedding_links_equal_brute_force(spark, monkeypatch):
     assert all(got[i].n_links == 0 and got[i].kept for i in (300, 301, 302, 303, 304, 306))
 
 
+def test_vectors_with_the_same_id_or_few_dimensions(spark):
+    near = [0.9799999995, float(np.sqrt(1 - 0.9799999995**2))]
+    rows = [(1, [1.0, 0.0], 0), (1, [0.0, 1.0], 0), (2, [1.0, 0.01], 0), (3, near, 1), (4, [1.0, 0.0], 1), (None, [1.0, 0.0], 0)]
+    got = embedding_links.embedding_links(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert sorted(map(tuple, got), key=str) == sorted([(1, 2, 1, True), (1, 0, 1, True), (2, 2, 1, False), (3, 0, 3, True), (4, 0, 4, True), (None, 2, 1, False)], key=str)
+
+
+def test_toxic_documents_are_grouped_by_their_words():
+    """Two made-up vocabularies among the toxic documents, and a word that all documents have."""
+    sets = [[1, 10 + i % 3, 13] if i % 2 else [1, 20 + i % 3, 23] for i in range(40)] + [[1, 30 + i % 5] for i in range(60)]
+    found, rows = np.concatenate(sets), np.repeat(np.arange(100), [len(s) for s in sets])
+    kinds = toxicity.toxic_kinds(found, rows, (np.arange(100) < 40).astype(float))
+    assert kinds.sum() == 40 and not kinds[40:].any() and (kinds[:40:2] == kinds[0]).all() and (kinds[1:40:2] == kinds[1]).all()
+
+
 def test_components_of_chains_and_hubs(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 140)] + [(140, 139), (7, 7), (None, 3)]
     got = {r.id: r.component_id for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}

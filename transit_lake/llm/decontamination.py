@@ -1,10 +1,10 @@
 """Benchmark passages in training documents, found by shared word runs and scored by alignment.
 
-Every run of four words of a benchmark item is a seed, so a copy is found by any run that its edits
-left whole. Where a document holds a seed, the surrounding passage is aligned with the item word by
-word (Smith-Waterman), so edited, cut and reordered copies still score. Frequent runs lead to many
-passages by chance; those that lack too many of the item's words to reach the wanted score are not
-aligned.
+The seeds of a benchmark item are its rare runs of four words: all that the documents hold, but for
+those far more frequent than the item's others, which are common phrases. A copy is found by any
+seed that its edits left whole. Where a document holds a seed, the surrounding passage is aligned
+with the item word by word (Smith-Waterman), so edited, cut and reordered copies still score.
+Passages that lack too many of the item's words to reach the wanted score are not aligned.
 
 The benchmark is handled in blocks of bounded size, each matched in one pass over the documents,
 so documents are never shuffled and a benchmark of any size works.
@@ -24,6 +24,9 @@ from transit_lake.llm.word_hashes import hashed_words, shingles, slices
 
 SEED_WORDS = 4
 
+# A run that occurs this many times as often as the middle one of its item's runs is a common phrase.
+COMMON = 100
+
 # Share of an item's words that the best alignment must be worth.
 SIMILARITY = 0.5
 MATCH, MISMATCH, GAP = 2.0, -1.0, -1.0
@@ -57,6 +60,38 @@ def item_runs(ids: np.ndarray, texts: pa.Array) -> Seeds:
     return Seeds(ids, [words[a:b] for a, b in zip(offsets[:-1], offsets[1:], strict=True)], runs[order], items[order], places[order])
 
 
+def run_counts(documents: DataFrame, text: str, keys: np.ndarray) -> np.ndarray:
+    """How often the documents hold each of the word runs ``keys``, which are sorted and distinct."""
+    shared = documents.sparkSession.sparkContext.broadcast(keys)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, total = shared.value, np.zeros(len(shared.value), np.int64)
+        for batch in batches:
+            for start, stop in slices(batch.column(0)):
+                *_, runs = _hits(batch.column(0)[start:stop], known)
+                places, times = np.unique(np.searchsorted(known, runs), return_counts=True)
+                total[places] += times
+        held = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], ["place", "n"])
+
+    found = documents.select(text).mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(len(keys), np.int64)
+    counts[found["place"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def rare_seeds(seeds: Seeds, keys: np.ndarray, counts: np.ndarray) -> Seeds:
+    """The seeds that the documents hold, without the common phrases among them."""
+    often = counts[np.searchsorted(keys, seeds.keys)]
+    held = np.flatnonzero(often)
+    held = held[np.lexsort((often[held], seeds.items[held]))]
+    items, first, n = np.unique(seeds.items[held], return_index=True, return_counts=True)
+    middle = np.zeros(len(seeds.ids))
+    middle[items] = often[held[first + (n - 1) // 2]]
+    keep = (often > 0) & (often < COMMON * middle[seeds.items])
+    return Seeds(seeds.ids, seeds.words, seeds.keys[keep], seeds.items[keep], seeds.places[keep])
+
+
 def _hits(texts: pa.Array, keys: np.ndarray) -> tuple[np.ndarray, ...]:
     """Words, text bounds, and the (text, place, run) of every word run that is among ``keys``."""
     words, offsets = hashed_words(texts)
@@ -149,6 +184,9 @@ def benchmark_passages(
     for number in range(blocks):
         table = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).toArrow()
         block = item_runs(table["item_id"].to_numpy(), table["text"].combine_chunks())
+        if len(block.keys):
+            keys = np.unique(block.keys)
+            block = rare_seeds(block, keys, run_counts(documents, text, keys))
         if len(block.keys):
             found = found.unionByName(match_block(documents, key, text, block, similarity))
     return found

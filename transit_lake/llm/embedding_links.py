@@ -32,12 +32,10 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def usable(vectors: DataFrame, key: str, vector: str, label: str) -> DataFrame:
-    """(id, label, vector, size) of the vectors that can link: labelled, finite and not zero."""
-    values = F.col(vector).cast("array<double>")
+def usable(rows: DataFrame) -> DataFrame:
+    """The rows whose ``vector`` can link, with its ``size``: labelled, finite and not zero."""
     return (
-        vectors.select(F.col(key).cast("long").alias("id"), F.col(label).alias("label"), values.alias("vector"))
-        .where(F.col("label").isNotNull() & F.col("vector").isNotNull())
+        rows.where(F.col("label").isNotNull() & F.col("vector").isNotNull())
         .where(F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0))
         .withColumn("size", F.size("vector"))
     )
@@ -73,9 +71,9 @@ def compare_tiles(a: np.ndarray, b: np.ndarray, similarity: float) -> tuple[np.n
         stop = min(2 * at, a.shape[1])
         sums = sums + np.einsum("nd,nd->n", a[i, at:stop], b[j, at:stop])
         rest = np.linalg.norm(a[:, stop:], axis=1)[i] * np.linalg.norm(b[:, stop:], axis=1)[j]
-        keep = sums + rest >= similarity - (SLACK if stop < a.shape[1] else 0.0)
+        keep = sums + rest >= similarity - SLACK
         i, j, sums, at = i[keep], j[keep], sums[keep], stop
-    return i, j
+    return i[sums >= similarity], j[sums >= similarity]
 
 
 def _lowest(ids: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
@@ -145,11 +143,18 @@ def embedding_links(
     Vectors of the same label link when their cosine in double precision is at least
     ``similarity``. A vector that is null or zero, has a null or non-finite component, or has no
     label links with nothing, and neither do vectors of different lengths. Equal vectors are
-    compared once and counted as often as they occur. Other columns are ignored; ids are unique.
+    compared once and counted as often as they occur. Vectors that share an id are vectors of their
+    own, with a row each. Other columns are ignored.
     """
     spark = vectors.sparkSession
-    known = usable(vectors, key, vector, label).checkpoint()
-    classes = known.groupBy("label", "size", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")).checkpoint()
+    named = vectors.select(
+        F.col(key).cast("long").alias("vec_id"), F.col(label).alias("label"), F.col(vector).cast("array<double>").alias("vector"),
+        F.monotonically_increasing_id().alias("id"),
+    ).checkpoint()
+    known = usable(named)
+    classes = known.groupBy("label", "size", "vector").agg(
+        F.min("id").alias("id"), F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")
+    ).checkpoint()
     found = spark.createDataFrame([], "id long, n_links long, low long")
     reach = float(np.sqrt(2.0 - 2.0 * similarity)) + SLACK
     for (size,) in classes.select("size").distinct().orderBy("size").collect():
@@ -162,14 +167,15 @@ def embedding_links(
     found = found.checkpoint()
     links = found.groupBy("id").agg(F.sum("n_links").alias("n_links"))
     groups = connected_components(found.select(F.col("id").alias("a"), F.col("low").alias("b")))
-    results = (
-        classes.join(links, "id", "left").join(groups, "id", "left")
-        .select("label", "vector", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component_id", "id").alias("component_id"))
+    linked = classes.join(links, "id", "left").join(groups, "id", "left").withColumn("group", F.coalesce("component_id", "id")).drop("component_id")
+    lowest = linked.groupBy("group").agg(F.min("vec_id").alias("component_id"))
+    results = linked.join(lowest, "group").select(
+        "label", "vector", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id"
     )
     members = known.join(results, ["label", "vector"]).select("id", "n_links", "component_id")
     return (
-        vectors.select(F.col(key).cast("long").alias("id"))
+        named.select("id", "vec_id")
         .join(members, "id", "left")
-        .select("id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "id").alias("component_id"))
-        .withColumn("kept", F.col("id") == F.col("component_id"))
+        .select(F.col("vec_id").alias("id"), F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
+        .withColumn("kept", F.col("id").eqNullSafe(F.col("component_id")))
     )

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transit_lake.llm.word_hashes import hashed_words_and_stems, slices
@@ -29,10 +29,11 @@ MAX_FEATURES = 600
 FOLDS = 3
 THRESHOLD = 0.3
 
-# Words that tell the narrower categories among documents labelled toxic; the last category is
-# the label itself.
-INSULTS = ["idiot", "moron", "stupid", "loser", "clown"]
-DEGRADING = ["scum", "trash", "worthless", "pathetic", "disgusting"]
+# Labels only tell toxic from other documents. The narrower categories are kinds of toxic documents,
+# grouped by those of the features that tell toxicity best; the last category is the label itself.
+KINDS = 2
+TELLING_FEATURES = 60
+CATEGORIES = [*(f"kind_{n}" for n in range(1, KINDS + 1)), "toxic"]
 
 
 @dataclass(frozen=True)
@@ -61,17 +62,41 @@ def _presence(found: np.ndarray, rows: np.ndarray, n_rows: int, slots: np.ndarra
     return matrix
 
 
+def _gaps(found: np.ndarray, rows: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Per slot how much more often labelled documents have it than others, over its standard error."""
+    positive = labels[rows] == 1
+    n1, n0 = max(labels.sum(), 1.0), max((1 - labels).sum(), 1.0)
+    with_1 = np.bincount(found[positive], minlength=FEATURE_SLOTS)
+    with_0 = np.bincount(found[~positive], minlength=FEATURE_SLOTS)
+    return np.where(with_1 + with_0 >= 2, (with_1 / n1 - with_0 / n0) / np.sqrt((with_1 + with_0 + 1.0) / (n1 + n0)), 0.0)
+
+
+def toxic_kinds(found: np.ndarray, rows: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """A 0/1 column per kind: the toxic documents, grouped by the telling features that they share (k-means)."""
+    kinds = np.zeros((len(toxic), KINDS))
+    gap = _gaps(found, rows, toxic)
+    best = np.argpartition(-gap, TELLING_FEATURES)[:TELLING_FEATURES]
+    points = _presence(found, rows, len(toxic), np.sort(best[gap[best] > 0]))[toxic == 1]
+    if len(points) < KINDS:
+        return kinds
+    points /= np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1.0)
+    centres = points[:1]
+    while len(centres) < KINDS:  # each further centre starts at the document least like those before it
+        centres = np.vstack([centres, points[(points @ centres.T).max(axis=1).argmin()]])
+    for _ in range(20):
+        nearest = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+        centres = np.array([points[nearest == k].mean(axis=0) if (nearest == k).any() else centres[k] for k in range(KINDS)])
+    kinds[np.flatnonzero(toxic == 1), nearest] = 1
+    return kinds
+
+
 def fit_linear(found: np.ndarray, rows: np.ndarray, labels: np.ndarray, earlier: np.ndarray, penalty: float = 0.3) -> Linear:
     """Logistic regression by Newton's method on the slots that tell the classes apart best.
 
     ``found`` and ``rows`` are the distinct (slot, document) entries; ``earlier`` holds a column
     per preceding category.
     """
-    positive = labels[rows] == 1
-    n1, n0 = max(labels.sum(), 1.0), max((1 - labels).sum(), 1.0)
-    with_1 = np.bincount(found[positive], minlength=FEATURE_SLOTS)
-    with_0 = np.bincount(found[~positive], minlength=FEATURE_SLOTS)
-    gap = np.where(with_1 + with_0 >= 2, np.abs(with_1 / n1 - with_0 / n0) / np.sqrt((with_1 + with_0 + 1.0) / (n1 + n0)), 0.0)
+    gap = np.abs(_gaps(found, rows, labels))
     best = np.argpartition(-gap, MAX_FEATURES)[:MAX_FEATURES]
     slots = np.sort(best[gap[best] > 0])
     x = np.hstack([_presence(found, rows, len(labels), slots), earlier, np.ones((len(labels), 1))])
@@ -114,19 +139,13 @@ def fit_chain(found: np.ndarray, rows: np.ndarray, labels: np.ndarray, folds: np
     return chain
 
 
-def labelled_slots(documents: DataFrame, labels: DataFrame, categories: dict[str, Column]) -> DataFrame:
-    """(id, slots, one 0/1 column per category) of the labelled documents to fit on.
-
-    ``categories`` are conditions on the label columns and on ``words``, the document's distinct words.
-    """
+def labelled_slots(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """(id, slots, toxic) of the labelled documents to fit on; one of several rows with the same id."""
     texts = documents.select(F.col("doc_id").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
     picked = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").dropDuplicates(["doc_id"])
     picked = picked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED)
-    known = texts.join(F.broadcast(picked.withColumnRenamed("doc_id", "id")), "id").withColumn(
-        "words", F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))
-    )
-    flags = [F.coalesce(rule, F.lit(False)).cast("int").alias(name) for name, rule in categories.items()]
-    known = known.select("id", "text", F.array(*flags).alias("flags"))
+    known = texts.join(F.broadcast(picked.select(F.col("doc_id").alias("id"), F.col("toxic").cast("int").alias("toxic"))), "id")
+    known = known.groupBy("id").agg(F.min("text").alias("text"), F.min("toxic").alias("toxic"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -134,30 +153,23 @@ def labelled_slots(documents: DataFrame, labels: DataFrame, categories: dict[str
                 found, offsets = document_slots(batch.column(1)[start:stop])
                 slots = [np.unique(found[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[start:stop], pa.array(slots, pa.list_(pa.int32())), batch.column(2)[start:stop]], ["id", "slots", "flags"]
+                    [batch.column(0)[start:stop], pa.array(slots, pa.list_(pa.int32())), batch.column(2)[start:stop]], ["id", "slots", "toxic"]
                 )
 
-    return known.mapInArrow(encode, "id long, slots array<int>, flags array<int>")
+    return known.mapInArrow(encode, "id long, slots array<int>, toxic int")
 
 
-def toxicity_chain(documents: DataFrame, labels: DataFrame, categories: dict[str, Column]) -> list[Linear]:
+def toxicity_chain(documents: DataFrame, labels: DataFrame) -> list[Linear]:
     """Fit the chain on the labelled documents; without any, no document gets a category."""
-    table = labelled_slots(documents, labels, categories).toArrow().sort_by("id")
+    table = labelled_slots(documents, labels).toArrow().sort_by("id")
     if not table.num_rows:
         none = np.zeros(0)
-        return [Linear(np.zeros(0, np.int64), none, np.zeros(i), -30.0) for i in range(len(categories))]
+        return [Linear(np.zeros(0, np.int64), none, np.zeros(i), -30.0) for i in range(len(CATEGORIES))]
     lists = table["slots"].combine_chunks()
     found = lists.flatten().to_numpy()
     rows = np.repeat(np.arange(len(lists), dtype=np.int32), np.diff(lists.offsets.to_numpy()))
-    flags = table["flags"].combine_chunks().flatten().to_numpy().reshape(len(lists), -1)
-    return fit_chain(found, rows, flags, np.arange(len(lists)) % FOLDS)
-
-
-def default_categories() -> dict[str, Column]:
-    """Insult and degradation, told by their words among toxic documents, then toxicity as labelled."""
-    has = lambda terms: F.arrays_overlap("words", F.array(*map(F.lit, terms)))
-    toxic = F.col("toxic") == 1
-    return {"insult": toxic & has(INSULTS), "degrading": toxic & has(DEGRADING), "toxic": toxic}
+    toxic = (table["toxic"].to_numpy() == 1).astype(float)
+    return fit_chain(found, rows, np.column_stack([toxic_kinds(found, rows, toxic), toxic]), np.arange(len(lists)) % FOLDS)
 
 
 def _chances(texts: pa.Array, chain: list[Linear]) -> np.ndarray:
@@ -192,7 +204,7 @@ def score_toxicity(documents: DataFrame, chain: list[Linear], names: list[str])
 
 def drop_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that aren't toxic, with all their columns. Only the texts are sent through Python."""
-    shared = documents.sparkSession.sparkContext.broadcast(toxicity_chain(documents, labels, default_categories()))
+    shared = documents.sparkSession.sparkContext.broadcast(toxicity_chain(documents, labels))
 
     @F.arrow_udf("boolean")
     def clean(texts: pa.Array) -> pa.Array:
@@ -203,5 +215,4 @@ def drop_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 def document_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Every document's category probabilities, from a chain fitted on the labelled ones."""
-    categories = default_categories()
-    return score_toxicity(documents, toxicity_chain(documents, labels, categories), list(categories))
+    return score_toxicity(documents, toxicity_chain(documents, labels), CATEGORIES)
