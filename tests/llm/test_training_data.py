@@ -130,6 +130,16 @@ def test_shards_fit_and_split_only_where_needed(spark):
     assert sharding.shard_rows(rows.limit(0), "k", F.col("b"), 2000).count() == 0
 
 
+def test_written_shards_hold_every_document(spark, tmp_path):
+    documents = spark.createDataFrame([(i if i % 9 else None, f"text {i}" * (i % 5) or None) for i in range(300)], "doc_id long, text string")
+    stored = sharding.write_shards(documents, "doc_id", F.octet_length("text"), str(tmp_path / "shards"), 500)
+    assert not stored.drop("shard").exceptAll(documents).count() and stored.count() == 300
+    names = {r.shard for r in stored.select("shard").distinct().collect()}
+    assert len(names) > 8 and names == {p.name.removeprefix("shard=") for p in (tmp_path / "shards").glob("shard=*")}
+    assert stored.groupBy("shard").agg(F.sum(F.octet_length("text")).alias("n")).where("n > 500").count() == 0
+    assert sharding.write_shards(documents.limit(0), "doc_id", F.octet_length("text"), str(tmp_path / "none")).count() == 0
+
+
 def test_licences_are_found_in_any_spelling(spark):
     mit = dict(licenses.KNOWN_TEXTS[:1])["MIT"]
     texts = [f"Copyright (c) 2020 Someone\n\n{mit.upper()}", mit + " And more.", "Text.\nlicensed under the APACHE licence, version 2.0\nText.", "no licence", None, ""]

@@ -67,9 +67,10 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """The shard of every document, none holding more than 64 MB of text."""
-    documents = read_table(spark, folder, "documents").select("doc_id", F.octet_length("text").alias("n_bytes"))
-    return sharding.shard_rows(documents, "doc_id", F.col("n_bytes"))
+    """Write all documents by shard, none holding more than 64 MB of text, and list what each one holds."""
+    path = new_run_dir(spark, "shards")
+    stored = sharding.write_shards(read_table(spark, folder, "documents"), "doc_id", F.octet_length("text"), path)
+    return stored.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "shard")
 
 
 def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:

@@ -89,3 +89,10 @@ def shard_rows(rows: DataFrame, key: str, size: Column, limit: int = SHARD_BYTES
     bits = F.lpad(F.bin("_address"), ADDRESS_BITS, "0")
     name = F.when(F.col("_depth") == 0, F.lit("*")).otherwise(bits.substr(F.lit(1), F.col("_depth")))
     return result.select(*rows.columns, name.alias("shard"))
+
+
+def write_shards(rows: DataFrame, key: str, size: Column, path: str, limit: int = SHARD_BYTES) -> DataFrame:
+    """Write all rows as Parquet, one folder per shard, and return them read back with their ``shard``."""
+    placed = shard_rows(rows, key, size, limit)
+    placed.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
+    return rows.sparkSession.read.schema(placed.schema).parquet(path)
