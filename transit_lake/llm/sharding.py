@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from transit_lake.operators.joins import broadcast_if_bounded
+from transit_lake.sources.storage import new_run_dir
+
 SHARD_BYTES = 64 << 20
 
 # Bits looked at in one pass over the sums; a bucket that is still too large goes on to the next.
@@ -26,7 +29,10 @@ def with_address(rows: DataFrame, key: str, size: Column) -> DataFrame:
     key_part = F.shiftrightunsigned(F.xxhash64(key), 64 - KEY_BITS)
     row_part = F.shiftrightunsigned(F.xxhash64(F.monotonically_increasing_id()), 64 - (ADDRESS_BITS - KEY_BITS))
     address = F.shiftleft(key_part, ADDRESS_BITS - KEY_BITS).bitwiseOR(row_part)
-    return rows.select("*", address.alias("_address"), F.coalesce(size, F.lit(0)).cast("long").alias("_size")).checkpoint()
+    placed = rows.select("*", address.alias("_address"), F.coalesce(size, F.lit(0)).cast("long").alias("_size"))
+    path = new_run_dir(rows.sparkSession, "addresses")
+    placed.write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.schema(placed.schema).parquet(path)
 
 
 def _prefix(bits: int) -> Column:
@@ -75,7 +81,7 @@ def shard_rows(rows: DataFrame, key: str, size: Column, limit: int = SHARD_BYTES
         )
         directory = _split(cells, known, limit).checkpoint()
         joined = open_rows.drop("_depth").withColumn("cell", _prefix(known + STEP_BITS)).join(
-            directory.withColumnRenamed("depth", "_depth"), "cell"
+            broadcast_if_bounded(directory.withColumnRenamed("depth", "_depth")), "cell"
         ).drop("cell")
         if last:
             joined = joined.fillna(ADDRESS_BITS, ["_depth"])
@@ -94,5 +100,5 @@ def shard_rows(rows: DataFrame, key: str, size: Column, limit: int = SHARD_BYTES
 def write_shards(rows: DataFrame, key: str, size: Column, path: str, limit: int = SHARD_BYTES) -> DataFrame:
     """Write all rows as Parquet, one folder per shard, and return them read back with their ``shard``."""
     placed = shard_rows(rows, key, size, limit)
-    placed.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
+    placed.hint("rebalance", "shard").write.option("compression", "zstd").partitionBy("shard").parquet(path)
     return rows.sparkSession.read.schema(placed.schema).parquet(path)
