@@ -5,10 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Up to so many links (a few MB) are handled by one task: shuffling them would only add small files.
+ONE_TASK_LINKS = 1 << 18
 
-def _stars(links: DataFrame) -> DataFrame:
-    """Per node the smallest id among itself and its neighbours."""
-    return links.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("low"))
+
+def _both_ways(links: DataFrame) -> DataFrame:
+    """Every link (a, b) and its reverse."""
+    ends = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    return links.select(F.explode(ends).alias("link")).select("link.*")
+
+
+def _with_lowest(links: DataFrame, few: bool) -> DataFrame:
+    """Every link (a, b) with ``low``, the smallest id among a and its neighbours."""
+    stars = links.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("low"))
+    return links.join(F.broadcast(stars) if few else stars, "a")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -26,17 +36,17 @@ def connected_components(links: DataFrame) -> DataFrame:
         .distinct()
         .checkpoint()
     )
-    state = None
+    few, state = links.count() <= ONE_TASK_LINKS, None
     while True:
-        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        both = _both_ways(links.coalesce(1) if few else links)
         large = (
-            both.join(_stars(both), "a")
+            _with_lowest(both, few)
             .where("b > a")
             .select(F.col("b").alias("a"), F.col("low").alias("b"))
             .distinct()
         )
         small = (
-            large.join(_stars(large), "a")
+            _with_lowest(large, few)
             .select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("link"))
             .select("link.*")
             .where("a <> b")
