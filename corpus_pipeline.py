@@ -16,6 +16,10 @@ from transit_lake.sources.tables import read_table
 # Ids of dropped documents are sent to every worker up to this many (8 MB), else joined by shuffle.
 MAX_SENT_IDS = 1_000_000
 
+# Text that a task hands to its Python worker at once. Both hold each batch in full.
+BATCH_BYTES = 2 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def without(docs: DataFrame, dropped: DataFrame, key: str = "doc_id") -> DataFrame:
     """The documents whose key isn't among ``dropped``; one without a key always stays."""
@@ -77,8 +81,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     as the next one's input, so a lost executor never repeats an earlier stage.
     """
     docs, folder = read_table(spark, sf_dir, "documents"), new_run_dir(spark, "corpus")
-    for name, stage in STAGES:
-        path = f"{folder}/{name}"
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+    usual = spark.conf.get(BATCH_SETTING)
+    spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    try:
+        for name, stage in STAGES:
+            path = f"{folder}/{name}"
+            stage(spark, docs, sf_dir).write.parquet(path)
+            docs = spark.read.parquet(path)
+    finally:
+        spark.conf.set(BATCH_SETTING, usual)
     return docs
