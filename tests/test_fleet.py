@@ -46,6 +46,18 @@ def test_overlapping_register_rows_count_once(spark):
     assert got == [(1, "A", 1, 1, 0), (4, "A", 2, 2, 0), (4, "B", 1, 1, 0), (6, "B", 1, 0, 1), (7, "A", 1, 0, 1), (7, "B", 1, 0, 1)]
 
 
+def test_register_audit_names_the_problem(spark):
+    register = spark.createDataFrame(
+        [(1, "1 ", "A", None, dt.date(2024, 5, 3)), (2, "1", "B", dt.date(2024, 5, 3), None), (3, "2", "A", dt.date(2024, 5, 9), dt.date(2024, 5, 1)), (4, "3", None, None, None)],
+        "register_id long, veiculo string, concessionaria string, in_service_from date, in_service_to date",
+    )
+    trips = _trips(spark, [("A", " 1", "x", n, "08:00", "09:00") for n in (2, 3, 4, 5)] + [
+        ("C", "1", "x", 3, "08:00", None), ("A", "2", "x", 5, "08:00", "09:00"), ("A", "3", "x", 5, "08:00", "09:00"), ("A", "4", "x", 5, "08:00", "09:00", "VN"), (" ", "4", "x", 5, "08:00", "09:00"),
+    ])
+    got = sorted((r.concessionaria, r.veiculo, r.problem, r.n_trips, r.first_date.day, r.last_date.day, r.riders) for r in fleet.fleet_register_audit(trips, register).collect())
+    assert got == [("A", "1", "other_operator", 2, 4, 5, None), ("A", "2", "out_of_period", 1, 5, 5, None), ("A", "3", "unregistered", 1, 5, 5, None), ("C", "1", "other_operator", 1, 3, 3, None)]
+
+
 def test_replacement_is_a_later_trip_of_another_vehicle(spark):
     trips = _trips(spark, [
         ("A", "1", "x", 1, "08:00", "09:00", "VI"), ("A", "2", "x", 1, "08:00", "09:00"), ("A", "1", "x", 1, "08:10", "09:00"), ("A", " 1", "x", 1, "08:20", "09:00"),

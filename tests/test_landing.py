@@ -8,6 +8,7 @@ import pytest
 from comparison import assert_same_rows
 from transit_lake.functions.headers import normalize_column_names
 from transit_lake.operators import landing_checks
+from transit_lake.operators.cleaning import silver_trips
 from transit_lake.schema import BRONZE_COLUMNS
 from transit_lake.sources import storage, tables
 from transit_lake.sources.landing import bronze_rows, read_landed_lines
@@ -123,3 +124,27 @@ def test_a_batch_gets_one_load_time(spark):
     assert {r.ingestion_timestamp for r in fixed} == {fixed[0].ingestion_timestamp}
     now = storage.stamp_ingestion(df).select("ingestion_timestamp").distinct().count()
     assert now == 1
+
+
+def test_every_landed_row_is_accounted_for(spark):
+    def trip(date, riders):
+        return f"{date};L1;1;1;811;07:05;V1;08:00;1;2;;;08;100;N;N;F;06/03/2024;{riders}"
+
+    files = {
+        "b.csv": [HEADER, trip("05/03/2024", 30), trip("05/03/2024", 30), trip("05-03-2024", 31), trip("31/02/2024", 9)],
+        "a.csv": [HEADER, trip("05/03/2024", 30), trip("soon", 7), trip("", 8)],
+        "c.csv": [HEADER],
+        "d.CSV": [HEADER, trip("05/03/2024", 1)],
+    }
+    rows = [(name, at, line) for name, lines in files.items() for at, line in enumerate(lines)]
+    got = {r[0]: tuple(r)[1:] for r in landing_checks.landed_file_lineage(_lines(spark, rows), storage.load_time(0)).collect()}
+    # Rows, kept, copies, undated, replaced. Texts "05/03/2024" and "05-03-2024" are the same date.
+    assert got == {"a.csv": (3, 2, 0, 1, 0), "b.csv": (4, 0, 2, 1, 1), "c.csv": (0, 0, 0, 0, 0)}
+
+
+def test_kept_rows_add_up_to_silver(spark, sf001):
+    lines = tables.read_landed_lines(spark, sf001)
+    silver = silver_trips(bronze_rows(lines, storage.load_time(0))).count()
+    found = landing_checks.landed_file_lineage(lines, storage.load_time(0)).groupBy().sum().first()
+    assert found["sum(n_kept)"] == silver
+    assert found["sum(n_rows)"] == sum(found[f"sum(n_{c})"] for c in ("kept", "copies", "undated", "replaced"))

@@ -60,21 +60,24 @@ def peak_vehicle_requirement(silver: DataFrame) -> DataFrame:
     )
 
 
-def registered_periods(register: DataFrame) -> DataFrame:
-    """(vehicle, operator, first_day, last_day): when each vehicle was registered, overlaps merged.
+def register_rows(register: DataFrame) -> DataFrame:
+    """(vehicle, operator, first_day, last_day) of the register rows with a vehicle and an operator.
 
-    An unknown start lies before all dates and a missing end after them. Rows without a vehicle or an
-    operator are left out.
+    An unknown start lies before all dates and a missing end after them.
     """
-    rows = register.select(
+    return register.select(
         trimmed("veiculo").alias("vehicle"), trimmed("concessionaria").alias("operator"),
         F.coalesce("in_service_from", F.lit("0001-01-01").cast("date")).alias("first_day"),
         F.coalesce("in_service_to", F.lit("9999-12-31").cast("date")).alias("last_day"),
-    ).where("vehicle IS NOT NULL AND operator IS NOT NULL AND first_day <= last_day")
+    ).where("vehicle IS NOT NULL AND operator IS NOT NULL").distinct()
+
+
+def registered_periods(register: DataFrame) -> DataFrame:
+    """(vehicle, operator, first_day, last_day): when each vehicle was registered, overlaps merged."""
     own = Window.partitionBy("vehicle", "operator").orderBy("first_day", "last_day")
     reached = F.max("last_day").over(own.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        rows.distinct()
+        register_rows(register).where("first_day <= last_day")
         .withColumn("new", F.coalesce(F.col("first_day") > reached, F.lit(True)).cast("int"))
         .withColumn("period", F.sum("new").over(own.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy("vehicle", "operator", "period").agg(F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"))
@@ -110,6 +113,32 @@ def fleet_daily_availability(silver: DataFrame, register: DataFrame) -> DataFram
     )
 
 
+def fleet_register_audit(silver: DataFrame, register: DataFrame) -> DataFrame:
+    """Vehicles that ran for an operator on dates for which they weren't registered to it, and why.
+
+    The problem is ``other_operator`` when the vehicle was registered to another one on that date,
+    ``out_of_period`` when it was registered only on other dates, else ``unregistered``. Trips are summed
+    per vehicle and date before they meet the register, of which each vehicle has a few rows.
+    """
+    day = ["concessionaria", "veiculo", "viagem"]
+    days = (
+        silver.where(was_run() & F.col("viagem").isNotNull())
+        .select(trimmed("concessionaria").alias("concessionaria"), trimmed("veiculo").alias("veiculo"), "viagem", "total_usuarios")
+        .where("concessionaria IS NOT NULL AND veiculo IS NOT NULL")
+        .groupBy(*day).agg(F.count("*").alias("n"), F.sum("total_usuarios").alias("riders"))
+    )
+    holds = F.coalesce(F.col("viagem").between(F.col("first_day"), F.col("last_day")), F.lit(False))
+    judged = days.join(register_rows(register), F.col("veiculo") == F.col("vehicle"), "left").groupBy(*day, "n", "riders").agg(
+        F.bool_or(holds & (F.col("operator") == F.col("concessionaria"))).alias("in_order"), F.bool_or(holds).alias("elsewhere"), F.count("vehicle").alias("rows")
+    )
+    problem = F.when(F.col("elsewhere"), "other_operator").when(F.col("rows") > 0, "out_of_period").otherwise("unregistered")
+    return (
+        judged.where(~F.coalesce("in_order", F.lit(False)))
+        .groupBy("concessionaria", "veiculo", problem.alias("problem"))
+        .agg(F.sum("n").alias("n_trips"), F.min("viagem").alias("first_date"), F.max("viagem").alias("last_date"), F.sum("riders").alias("riders"))
+    )
+
+
 def service_recovery_time(silver: DataFrame) -> DataFrame:
     """For every interrupted trip, when another vehicle next served its line in the same direction.
 
@@ -198,6 +227,26 @@ SELECT r.data, operator, count(*), count(ran.vehicle), count(*) - count(ran.vehi
 FROM registered r LEFT JOIN ran ON r.data = ran.data AND r.vehicle = ran.vehicle GROUP BY r.data, operator
 """
 
+# DuckDB SQL over trip_log and fleet_register: the register searched anew for every trip.
+FLEET_REGISTER_AUDIT_SQL = f"""
+WITH trips AS (
+  SELECT row_number() OVER () AS trip, trim(concessionaria) AS operator, trim(veiculo) AS vehicle, viagem, total_usuarios
+  FROM ({SILVER_TRIPS_SQL})
+  WHERE viagem IS NOT NULL AND upper(trim(ocorrencia)) IS DISTINCT FROM 'VN' AND trim(concessionaria) <> '' AND trim(veiculo) <> ''
+), register AS (
+  SELECT trim(concessionaria) AS owner, trim(veiculo) AS vehicle, in_service_from AS a, in_service_to AS b
+  FROM fleet_register WHERE trim(concessionaria) <> '' AND trim(veiculo) <> ''
+), known AS (SELECT trip FROM trips SEMI JOIN register USING (vehicle)),
+held AS (
+  SELECT trip, max(CAST(owner = operator AS INTEGER)) AS own
+  FROM trips JOIN register USING (vehicle) WHERE (a IS NULL OR a <= viagem) AND (b IS NULL OR b >= viagem) GROUP BY trip
+)
+SELECT operator, vehicle,
+       CASE WHEN own = 0 THEN 'other_operator' WHEN trip IN (SELECT trip FROM known) THEN 'out_of_period' ELSE 'unregistered' END AS problem,
+       count(*), min(viagem), max(viagem), sum(total_usuarios)
+FROM trips LEFT JOIN held USING (trip) WHERE own IS DISTINCT FROM 1 GROUP BY ALL
+"""
+
 # DuckDB SQL over trip_log: the earliest of all later trips that qualify, for each interrupted one.
 SERVICE_RECOVERY_TIME_SQL = f"""
 WITH trips AS (

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transit_lake.functions.headers import snake_case_col
+from transit_lake.operators.cleaning import parse_trips, survivor_rank
 from transit_lake.operators.joins import broadcast_if_bounded
-from transit_lake.schema import STANDARD_HEADER
+from transit_lake.schema import SILVER_COLUMNS, STANDARD_HEADER, TRIP_KEY
 from transit_lake.sources.landing import bronze_rows, is_csv_name, split_fields
 
 
@@ -96,3 +97,31 @@ def ragged_row_report(lines: DataFrame) -> DataFrame:
     return data.join(expected, "file_name").where(F.col("_n") != F.col("expected")).select(
         "file_name", "line_no", "expected", F.col("_n").alias("actual")
     )
+
+
+def landed_file_lineage(lines: DataFrame, load_ts: Column) -> DataFrame:
+    """Per landed file, how many of its rows reach silver and why the others don't.
+
+    A lost row is a copy of the one kept for its trip, has no readable date, or was replaced by another
+    version. Of equal rows the one in the first file by name counts as kept. Equal rows of a file are
+    counted before they are compared, and each trip's kept row is found by a grouped minimum, so the
+    many rows without a date, which share one trip key per line, never meet in one task.
+    """
+    rows = parse_trips(bronze_rows(lines, load_ts, "file_name"), keep=["file_name"]).groupBy("file_name", *SILVER_COLUMNS).agg(F.count("*").alias("n"))
+    ranked = rows.select("file_name", "n", *TRIP_KEY, survivor_rank().alias("rank"))
+    kept = ranked.groupBy(*[F.col(c).alias(f"kept_{c}") for c in TRIP_KEY]).agg(F.min(F.struct("rank", "file_name")).alias("kept"))
+    same_trip = F.lit(True)
+    for column in TRIP_KEY:
+        same_trip &= F.col(column).eqNullSafe(F.col(f"kept_{column}"))
+    equal = F.col("rank").eqNullSafe(F.col("kept.rank"))
+    survives = (equal & (F.col("file_name") == F.col("kept.file_name"))).cast("long")
+    undated = F.col("viagem").isNull()
+    counts = ranked.join(kept, same_trip).groupBy("file_name").agg(
+        F.sum("n").alias("n_rows"),
+        F.sum(survives).alias("n_kept"),
+        F.sum(F.when(equal, F.col("n") - survives)).alias("n_copies"),
+        F.sum(F.when(~equal & undated, F.col("n"))).alias("n_undated"),
+        F.sum(F.when(~equal & ~undated, F.col("n"))).alias("n_replaced"),
+    )
+    files = header_lines(lines.where(is_csv_name("file_name"))).select("file_name")
+    return files.join(counts, "file_name", "left").na.fill(0)

@@ -223,6 +223,10 @@ def fleet_daily_availability(spark: SparkSession, folder: str) -> DataFrame:
     return fleet.fleet_daily_availability(_silver(spark, folder), tables.read_table(spark, folder, "fleet_register"))
 
 
+def fleet_register_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return fleet.fleet_register_audit(_silver(spark, folder), tables.read_table(spark, folder, "fleet_register"))
+
+
 def service_recovery_time(spark: SparkSession, folder: str) -> DataFrame:
     return fleet.service_recovery_time(_silver(spark, folder))
 
@@ -329,6 +333,11 @@ schema_drift_by_file = _over_lines(landing_checks.schema_drift_by_file)
 ragged_row_report = _over_lines(landing_checks.ragged_row_report)
 
 
+def landed_file_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rows of each landed file reach silver, and why the others don't."""
+    return landing_checks.landed_file_lineage(tables.read_landed_lines(spark, folder), storage.load_time(DEFAULT_LOAD_EPOCH))
+
+
 # --- the catalogue --------------------------------------------------------------------------
 
 
