@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from comparison import assert_same_rows
-from transit_lake.operators import analytics, catalog, models
+from transit_lake.operators import analytics, catalog, history, models
 from transit_lake.operators.cleaning import silver_trips
 from transit_lake.plans import incremental, pipeline, upsert
 from transit_lake.schema import SILVER_COLUMNS, SILVER_SCHEMA
@@ -114,3 +114,12 @@ def test_csv_folder_loads_every_file_by_its_own_header(spark, tmp_path):
 def test_only_one_trailing_return_is_removed(spark):
     row = spark.createDataFrame([("a;b\r\r", "a\r\n")], "x string, y string").select(landing.strip_cr("x"), landing.strip_cr("y")).first()
     assert tuple(row) == ("a;b\r", "a\r\n")
+
+
+def test_any_past_silver_table_can_be_read_again(spark, odd):
+    bronze = tables.read_trip_log(spark, odd)
+    versions = history.trip_version_history(bronze).checkpoint()
+    loads = [row[0] for row in bronze.select("ingestion_timestamp").distinct().orderBy("ingestion_timestamp").collect()]
+    for load in (loads[0], loads[len(loads) // 2], loads[-1]):
+        then = silver_trips(bronze.where(F.col("ingestion_timestamp") <= F.lit(load))).drop("ingestion_timestamp")
+        assert_same_rows(history.silver_as_of(versions, load).collect(), then.collect())

@@ -223,6 +223,14 @@ def fleet_daily_availability(spark: SparkSession, folder: str) -> DataFrame:
     return fleet.fleet_daily_availability(_silver(spark, folder), tables.read_table(spark, folder, "fleet_register"))
 
 
+def trip_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish every version of each trip as a table, from which silver can be read as of any load."""
+    lake = _lake(spark, "trip_version_history")
+    storage.ensure_namespaces(spark, lake.root, ["silver"])
+    versions = history.trip_version_history(tables.read_trip_log(spark, folder))
+    return storage.publish_table(versions, "silver.trip_versions", lake.table_path("silver", "trip_versions"))
+
+
 def fleet_register_audit(spark: SparkSession, folder: str) -> DataFrame:
     return fleet.fleet_register_audit(_silver(spark, folder), tables.read_table(spark, folder, "fleet_register"))
 
