@@ -143,6 +143,16 @@ def test_silent_vehicles_are_reported_once_without_further_rows(spark, tmp_path)
     assert got == [("1", "08/01 08:00"), ("1", "20/01 08:00"), ("2", "16/01 08:00")]
 
 
+def test_silent_vehicle_state_has_one_partition_per_core(spark, tmp_path):
+    source, checkpoint = str(tmp_path / "bronze"), tmp_path / "checkpoint"
+    _stage(spark, source)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    silent_vehicles.start_silent_vehicles(spark, source, BRONZE_SCHEMA, str(tmp_path / "reports"), str(checkpoint)).awaitTermination()
+    partitions = [path for path in (checkpoint / "state" / "0").iterdir() if path.name.isdigit()]
+    assert len(partitions) == spark.sparkContext.defaultParallelism != int(before)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 @pytest.mark.parametrize("watermark, silent, watched", [(7, [], [0, 5, 20]), (8, [], [5, 20]), (13, [5], [20]), (99, [5, 20], [])])
 def test_departures_are_settled_by_the_watermark(watermark, silent, watched):
     got = silent_vehicles.split_departures(np.array([0, 5, 20]), watermark, 7)

@@ -27,6 +27,8 @@ DAY_MS = 86_400_000
 # Spark drops rows at the watermark, not only those before it, so it is held back by this much.
 MARGIN_MS = 1
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def departures(bronze: DataFrame) -> DataFrame:
     """(veiculo, departed) of the trips that ran: those with a vehicle, a departure time that isn't
@@ -91,12 +93,21 @@ def start_silent_vehicles(
     The watermark is the latest departure of earlier micro-batches less ``lateness_days``: older
     departures are dropped as late, and a silence is reported when the watermark has passed it. A load
     should therefore arrive as a whole in one micro-batch. Progress and state are in ``checkpoint_dir``.
+
+    Every micro-batch opens and stores each partition of the state, also those without rows, so a new
+    stream gets one partition per core instead of the session's number of shuffle partitions.
     """
     writer = (
         silences(departures(bronze_stream(spark, bronze_dir, schema, files_per_batch)), silence_days, lateness_days)
         .writeStream.format("parquet").outputMode("append").option("path", reports).option("checkpointLocation", checkpoint_dir)
     )
-    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    shuffle_partitions = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, shuffle_partitions)
 
 
 def read_silences(spark: SparkSession, reports: str) -> DataFrame:
