@@ -72,11 +72,12 @@ def survivor_rank(key: list[str] = TRIP_KEY, earliest_load: bool = False) -> Col
 def keep_survivors(trips: DataFrame, key: list[str] = TRIP_KEY) -> DataFrame:
     """One row per key (NULL equal to NULL), chosen by :func:`survivor_order`.
 
-    Planned as a ranking window with a limit of one per key; Spark applies the limit on the
-    map side before the shuffle, so repeated copies of a trip are dropped before they move.
+    Rows are dealt out by key before they are ranked. Ranking them where they are read, too, would
+    sort every input split as a whole, while copies of a trip come with different loads and
+    seldom lie in one split.
     """
     w = Window.partitionBy(*key).orderBy(*survivor_order(key))
-    return trips.withColumn("_pick", F.row_number().over(w)).where("_pick = 1").drop("_pick")
+    return trips.repartition(*key).withColumn("_pick", F.row_number().over(w)).where("_pick = 1").drop("_pick")
 
 
 def restore_load_times(bronze: DataFrame, reappended: Column) -> DataFrame:
