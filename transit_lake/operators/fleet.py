@@ -176,12 +176,14 @@ def vehicle_trip_conflicts(silver: DataFrame, bin_seconds: int = CONFLICT_BIN_SE
 
     Every trip enters the time bins that it touches and meets only trips of its vehicle there. A pair is
     reported in the bin in which its later departure lies, which both trips touch, so it appears once.
+    The trips are stored first, so that the two sides of the join don't each build them anew.
     """
     start, end = F.unix_seconds("saida_ts"), F.unix_seconds("arrival")
     bins = F.sequence(F.floor(start / bin_seconds), F.floor((end - 1) / bin_seconds))
     trips = (
         trips_on_the_road(silver).select("linha", "sublinha", "saida_ts", "arrival", trimmed("veiculo").alias("veiculo"), F.trim("linha").alias("line"))
         .where("linha IS NOT NULL AND veiculo IS NOT NULL")
+        .checkpoint()
         .withColumn("bin", F.explode(bins))
     )
     a, b = trips.alias("a"), trips.alias("b")
