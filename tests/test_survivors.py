@@ -1,6 +1,7 @@
 """How the surviving row of each trip is picked."""
 
 from transit_lake.operators.cleaning import silver_trips
+from transit_lake.operators.fleet import vehicle_trip_conflicts
 from transit_lake.schema import BRONZE_SCHEMA
 
 
@@ -9,3 +10,9 @@ def test_input_splits_are_not_sorted_before_trips_are_dealt_out(spark):
     plan = silver._jdf.queryExecution().executedPlan().toString()
     above, exchange, below = plan.partition("Exchange hashpartitioning")
     assert exchange and "Sort" in above and "Sort" not in below and "Exchange" not in below
+
+
+def test_conflicts_join_stored_trips(spark):
+    pairs = vehicle_trip_conflicts(silver_trips(spark.createDataFrame([], BRONZE_SCHEMA)))
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" in plan and "Window" not in plan
