@@ -7,6 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from transit_lake.schema import BRONZE_COLUMNS
 
 
+# Partitions that shuffles of a trip history start with. Spark joins them up to its advisory size.
+TRIP_PARTITIONS = 2000
+PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -15,8 +20,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def divide_shuffles(spark: SparkSession) -> None:
+    """Let the session's shuffles start with many partitions, unless it sets their number itself.
+
+    Adaptive execution only joins partitions and can't divide those that a window or a grouping
+    needs whole. With a fixed few, each task's share would grow with the history.
+    """
+    if spark.conf.get(PARTITIONS_SETTING, None) is None:
+        spark.conf.set(PARTITIONS_SETTING, TRIP_PARTITIONS)
+
+
 def read_trip_log(spark: SparkSession, folder: str) -> DataFrame:
     """The bronze trip history of a source folder, in bronze column order."""
+    divide_shuffles(spark)
     return read_table(spark, folder, "trip_log").select(*BRONZE_COLUMNS)
 
 
