@@ -85,11 +85,12 @@ def merge_into_store(
     """Upsert a bronze batch into a month-partitioned silver store; returns the months it
     rewrote (a short list: one value per service month in the batch).
 
-    The touched months are read once and shuffled once. The merged months are staged first, so a
+    The batch is read twice, first for its service dates alone, which costs less than storing its typed
+    rows. The touched months are read once and shuffled once. The merged months are staged first, so a
     run that dies while the store's folders are being replaced loses nothing: the next merge with
     the same ``staging_root`` completes it before it reads the store.
     """
-    batch = parse_trips(batch_bronze).withColumn(MONTH_COLUMN, service_month()).checkpoint()
+    batch = parse_trips(batch_bronze).withColumn(MONTH_COLUMN, service_month())
     months = [r[0] for r in batch.select(MONTH_COLUMN).distinct().collect()]
     silver_schema = batch.select(*SILVER_COLUMNS).schema
     schema = _store_schema(silver_schema)
