@@ -148,3 +148,17 @@ def test_kept_rows_add_up_to_silver(spark, sf001):
     found = landing_checks.landed_file_lineage(lines, storage.load_time(0)).groupBy().sum().first()
     assert found["sum(n_kept)"] == silver
     assert found["sum(n_rows)"] == sum(found[f"sum(n_{c})"] for c in ("kept", "copies", "undated", "replaced"))
+
+
+def test_a_load_reads_its_lines_once_for_headers_and_once_for_rows(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        reads.add(1)
+        return row
+
+    rows = [("a.csv", 0, HEADER), ("a.csv", 1, "05/03/2024;L1"), ("b.csv", 0, "LINHA"), ("b.csv", 1, "L2")]
+    lines = spark.createDataFrame(spark.sparkContext.parallelize(rows, 1).map(counted), "file_name string, line_no long, line string")
+    got = landing_checks.checked_bronze_rows(lines, storage.load_time(1)).collect()
+    assert sorted(r.linha for r in got) == ["L1", "L2"]
+    assert reads.value == 2 * len(rows)

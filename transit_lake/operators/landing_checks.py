@@ -9,12 +9,7 @@ from transit_lake.functions.headers import snake_case_col
 from transit_lake.operators.cleaning import parse_trips, survivor_rank
 from transit_lake.operators.joins import broadcast_if_bounded
 from transit_lake.schema import SILVER_COLUMNS, STANDARD_HEADER, TRIP_KEY
-from transit_lake.sources.landing import bronze_rows, is_csv_name, split_fields
-
-
-def header_lines(lines: DataFrame) -> DataFrame:
-    """Header line (line_no 0) of each landed file, once per file."""
-    return lines.where(F.col("line_no") == 0).dropDuplicates(["file_name"])
+from transit_lake.sources.landing import bronze_rows, header_lines, is_csv_name, split_fields
 
 
 def csv_header_normalize(lines: DataFrame) -> DataFrame:
@@ -49,9 +44,13 @@ def assert_headers_loadable(normalized: DataFrame) -> None:
 
 
 def checked_bronze_rows(lines: DataFrame, load_ts: Column, source_column: str | None = None) -> DataFrame:
-    """Bronze rows of landed '.csv' files, after making sure that every header can be loaded."""
-    assert_headers_loadable(csv_header_normalize(lines.where(is_csv_name("file_name"))))
-    return bronze_rows(lines, load_ts, source_column)
+    """Bronze rows of landed '.csv' files, after making sure that every header can be loaded.
+
+    The headers are stored first, one row per file, so the lines are read once for them and once for the rows.
+    """
+    headers = header_lines(lines.where(is_csv_name("file_name"))).checkpoint()
+    assert_headers_loadable(csv_header_normalize(headers))
+    return bronze_rows(lines, load_ts, source_column, headers)
 
 
 def schema_drift_by_file(lines: DataFrame, standard: list[str] = STANDARD_HEADER) -> DataFrame:

@@ -35,28 +35,32 @@ def is_csv_name(name: str | Column) -> Column:
     return c.endswith(".csv")
 
 
-def header_positions(lines: DataFrame) -> DataFrame:
-    """One row per file: the 1-based position of each trip field in its header (0 if absent)."""
-    headers = (
-        lines.where(F.col("line_no") == 0)
-        .select("file_name", F.transform(split_fields("line"), bronze_field_name).alias("names"))
-        .dropDuplicates(["file_name"])
-    )
+def header_lines(lines: DataFrame) -> DataFrame:
+    """Header line (line_no 0) of each landed file, once per file."""
+    return lines.where(F.col("line_no") == 0).dropDuplicates(["file_name"])
+
+
+def header_positions(headers: DataFrame) -> DataFrame:
+    """One row per header line: the 1-based position of each trip field in it (0 if absent)."""
+    headers = headers.select("file_name", F.transform(split_fields("line"), bronze_field_name).alias("names"))
     return headers.select(
         "file_name",
         *[F.array_position("names", field).cast("int").alias(f"_pos_{field}") for field in TRIP_FIELDS],
     )
 
 
-def bronze_rows(lines: DataFrame, load_ts: Column, source_column: str | None = None) -> DataFrame:
+def bronze_rows(
+    lines: DataFrame, load_ts: Column, source_column: str | None = None, headers: DataFrame | None = None
+) -> DataFrame:
     """Bronze rows of landed ``.csv`` files given as (file_name, line_no, line).
 
     One row per data line (line_no >= 1), repeats kept. Each field lands in the column its
     file's header names; missing fields are NULL, surplus fields are ignored, an empty field
     is NULL and any other text is kept exactly. Files without a header line give no rows.
+    ``headers``, the files' :func:`header_lines`, saves reading the lines for them again.
     """
     csv = lines.where(is_csv_name("file_name"))
-    positions = broadcast_if_bounded(header_positions(csv))
+    positions = broadcast_if_bounded(header_positions(header_lines(csv) if headers is None else headers))
     data = csv.where(F.col("line_no") >= 1).select(
         "file_name", split_fields("line").alias("_fields")
     )
@@ -92,15 +96,16 @@ def number_lines(lines: DataFrame) -> DataFrame:
 
     Within a split the lines keep their order, so a line's number is the count of lines in the
     file's earlier splits plus its index in its own split. The per-split counts form a table
-    with one row per split, which is broadcast after a size check.
+    with one row per split, which is stored, so that the files are read for it only once, and
+    broadcast after a size check.
     """
     raw = lines.withColumn("_row", F.monotonically_increasing_id())
     splits = raw.groupBy("_path", "_block").agg(
         F.min("_row").alias("_first_row"), F.count("*").alias("_n")
     )
     before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    numbered = raw.join(broadcast_if_bounded(splits.drop("_n")), ["_path", "_block"])
+    splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n").checkpoint()
+    numbered = raw.join(broadcast_if_bounded(splits), ["_path", "_block"])
     return numbered.select(
         "file_name",
         (F.col("_offset") + F.col("_row") - F.col("_first_row")).alias("line_no"),
