@@ -80,6 +80,17 @@ def keep_survivors(trips: DataFrame, key: list[str] = TRIP_KEY) -> DataFrame:
     return trips.repartition(*key).withColumn("_pick", F.row_number().over(w)).where("_pick = 1").drop("_pick")
 
 
+def keep_survivors_of_two(trips: DataFrame, newest: Column, key: list[str] = TRIP_KEY) -> DataFrame:
+    """The survivors of :func:`keep_survivors` with and without the load ``newest``, the latest one, in one
+    pass: ``version`` is 'new' or 'old', and a trip that both share comes once for each."""
+    in_newest = F.col(LOAD_TIME).eqNullSafe(newest)
+    within = Window.partitionBy(*key, "_newest").orderBy(*survivor_order(key))
+    picked = trips.withColumn("_newest", in_newest).repartition(*key).withColumn("_pick", F.row_number().over(within)).where("_pick = 1")
+    replaced = F.max("_newest").over(Window.partitionBy(*key))
+    versions = F.when(F.col("_newest"), F.array(F.lit("new"))).when(replaced, F.array(F.lit("old"))).otherwise(F.array(F.lit("old"), F.lit("new")))
+    return picked.withColumn("_versions", versions).withColumn("version", F.explode("_versions")).drop("_newest", "_pick", "_versions")
+
+
 def restore_load_times(bronze: DataFrame, reappended: Column) -> DataFrame:
     """Distinct raw rows with the load time of their last delivery, for a history that one load
     appended again as a whole.

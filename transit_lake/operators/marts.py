@@ -43,10 +43,11 @@ def estimate_revenue(riders_column: str, fare: float = FARE) -> Column:
     return F.col(riders_column) * F.lit(float(fare))
 
 
-def daily_line_service(silver: DataFrame, fare: float = FARE) -> DataFrame:
-    """Trips, vehicles, distance, closed trips, riders and revenue per date, line and sub-line."""
+def daily_line_service(silver: DataFrame, fare: float = FARE, by: tuple[str, ...] = ()) -> DataFrame:
+    """Trips, vehicles, distance, closed trips, riders and revenue per date, line and sub-line, and
+    per value of the columns ``by``."""
     return (
-        silver.groupBy(F.col("viagem").alias("data"), "linha", "sublinha")
+        silver.groupBy(*by, F.col("viagem").alias("data"), "linha", "sublinha")
         .agg(
             trips_with_date().alias("qtd_viagens"),
             distinct_vehicles().alias("qtd_veiculos"),

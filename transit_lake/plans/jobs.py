@@ -29,7 +29,7 @@ from transit_lake.operators import (
     timetable,
     vehicles,
 )
-from transit_lake.operators.cleaning import compact_history, keep_survivors
+from transit_lake.operators.cleaning import compact_history, keep_survivors, keep_survivors_of_two, parse_trips
 from transit_lake.operators.cleaning import silver_trips as build_silver
 from transit_lake.plans import incremental, pipeline, upsert
 from transit_lake.plans.pipeline import Lake
@@ -261,19 +261,17 @@ def monthly_figure_revisions(spark: SparkSession, folder: str) -> DataFrame:
 def published_table_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the daily summary without and with the newest load, and list the rows that changed.
 
-    Both versions are stored by service month, so only months that the load touched are compared.
+    Both are built from one pass over the trips and stored by service month, so only months that the load
+    touched are compared.
     """
-    lake = _lake(spark, "published_table_diff")
+    path = f"{_lake(spark, 'published_table_diff').root}/daily"
     bronze = tables.read_trip_log(spark, folder)
-    newest = bronze.agg(F.max(LOAD_TIME)).first()[0]
-    versions = {"old": bronze.where(~F.col(LOAD_TIME).eqNullSafe(F.lit(newest))), "new": bronze}
+    newest = F.lit(bronze.agg(F.max(LOAD_TIME)).first()[0])
     month = F.coalesce(F.date_format("data", "yyyy-MM"), F.lit("none")).alias("month")
-    stored = []
-    for name, history_rows in versions.items():
-        daily = marts.daily_line_service(build_silver(history_rows)).select("*", month)
-        path = f"{lake.root}/{name}"
-        daily.write.partitionBy("month").parquet(path)
-        stored.append(spark.read.schema(daily.schema).parquet(path))
+    daily = marts.daily_line_service(keep_survivors_of_two(parse_trips(bronze), newest), by=("version",)).select("*", month)
+    daily.write.partitionBy("version", "month").parquet(path)
+    both = spark.read.schema(daily.schema).parquet(path)
+    stored = [both.where(F.col("version") == version).drop("version") for version in ("old", "new")]
     return table_diff.table_diff(*stored, by="month", close="distancia_percorrida").drop("month")
 
 
