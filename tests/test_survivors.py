@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from comparison import assert_same_rows
-from transit_lake.operators.cleaning import keep_survivors_of_two, parse_trips, silver_trips
+from transit_lake.operators.cleaning import keep_survivors_of_two, parse_trips, restore_load_times, silver_trips
 from transit_lake.operators.fleet import vehicle_trip_conflicts
 from transit_lake.schema import BRONZE_COLUMNS, BRONZE_SCHEMA, LOAD_TIME, SILVER_COLUMNS
 
@@ -37,3 +37,11 @@ def test_two_versions_of_silver_come_from_one_pass(spark):
     histories = {"old": bronze.where(F.col(LOAD_TIME) < F.lit(LOADS[2])), "new": bronze}
     for version, history in histories.items():
         assert_same_rows(both.where(F.col("version") == version).select(*SILVER_COLUMNS).collect(), silver_trips(history).collect())
+
+
+def test_reappended_rows_with_a_copy_are_left_out(spark):
+    deliveries = [(0, "A", "1", None), (0, "A", "1", None), (1, "A", "2", ""), (1, "A", "2", "1:-")]
+    added = [(2, "A", "2", None), (2, "A", "2", "-")]  # equal to none of them as a whole
+    bronze = _bronze(spark, *deliveries, *[(2, *row[1:]) for row in deliveries], *added)
+    restored = restore_load_times(bronze, F.lit(LOADS[2]))
+    assert_same_rows(restored.collect(), _bronze(spark, *deliveries, *added).collect())

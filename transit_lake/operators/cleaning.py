@@ -16,6 +16,7 @@ from transit_lake.functions.parsing import (
     parse_service_date,
     trip_timestamp,
 )
+from transit_lake.operators.joins import broadcast_if_bounded
 from transit_lake.schema import BRONZE_COLUMNS, INT_FIELDS, LOAD_TIME, SILVER_COLUMNS, TRIP_FIELDS, TRIP_KEY
 
 
@@ -91,15 +92,24 @@ def keep_survivors_of_two(trips: DataFrame, newest: Column, key: list[str] = TRI
     return picked.withColumn("_versions", versions).withColumn("version", F.explode("_versions")).drop("_newest", "_pick", "_versions")
 
 
+def _text_digest() -> Column:
+    """MD5 of a raw row's 19 texts, each with its length, so that only equal rows share it."""
+    texts = [F.coalesce(F.concat(F.length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in TRIP_FIELDS]
+    return F.unhex(F.md5(F.concat(*texts)))
+
+
 def restore_load_times(bronze: DataFrame, reappended: Column) -> DataFrame:
-    """Distinct raw rows with the load time of their last delivery, for a history that one load
-    appended again as a whole.
+    """The deliveries of a history that one load appended again as a whole.
 
-    A re-appended row is no new delivery: it keeps the latest load time before ``reappended`` that
-    the same texts have, and only a row without one counts as delivered by that load.
+    A re-appended row is no new delivery: it is left out when a load before ``reappended`` has the
+    same texts, and only a row without such a copy counts as delivered by that load. Rows are compared
+    by digest, so the copies are not shuffled as a whole.
     """
-    earlier = F.max(F.when(F.col(LOAD_TIME) < reappended, F.col(LOAD_TIME)))
-    return bronze.groupBy(*TRIP_FIELDS).agg(F.coalesce(earlier, F.max(LOAD_TIME)).alias(LOAD_TIME)).select(*BRONZE_COLUMNS)
+    rows = bronze.withColumn("_digest", _text_digest())
+    earlier = F.coalesce(F.col(LOAD_TIME) < reappended, F.lit(False))
+    first_seen = rows.groupBy("_digest").agg(F.max(earlier).alias("_known")).where(~F.col("_known")).select("_digest").checkpoint()
+    added = rows.where(~earlier).join(broadcast_if_bounded(first_seen), "_digest", "left_semi")
+    return bronze.where(earlier).select(*BRONZE_COLUMNS).unionByName(added.select(*BRONZE_COLUMNS))
 
 
 def compact_history(bronze: DataFrame) -> DataFrame:
