@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from transit_lake.operators.cleaning import silver_trips
+from transit_lake.plans import pipeline
 from transit_lake.schema import BRONZE_COLUMNS
 from transit_lake.sources import tables
 
@@ -37,3 +38,10 @@ def test_a_number_set_on_the_session_stays(session, tmp_path):
     session.conf.set(tables.PARTITIONS_SETTING, 3)
     assert _silver(session, tmp_path).count() == TRIPS
     assert session.conf.get(tables.PARTITIONS_SETTING) == "3"
+
+
+def test_publishing_silver_divides_its_shuffles(session, tmp_path):
+    values = {c: F.lit(None).cast("string") for c in BRONZE_COLUMNS} | {"ingestion_timestamp": F.timestamp_seconds(F.lit(0))}
+    bronze = session.range(5).select(*[value.alias(c) for c, value in values.items()])
+    pipeline.publish_silver(session, bronze, pipeline.Lake(str(tmp_path / "lake")))
+    assert session.conf.get(tables.PARTITIONS_SETTING) == str(tables.TRIP_PARTITIONS)

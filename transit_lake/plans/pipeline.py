@@ -19,6 +19,7 @@ from transit_lake.operators.landing_checks import checked_bronze_rows
 from transit_lake.schema import BRONZE_COLUMNS, DAILY_KEY
 from transit_lake.sources import storage
 from transit_lake.sources.landing import read_landed_lines
+from transit_lake.sources.tables import divide_shuffles
 
 
 @dataclass(frozen=True)
@@ -58,6 +59,7 @@ def ingest_bronze(lines: DataFrame, lake: Lake, load_ts: Column) -> None:
 def publish_silver(spark: SparkSession, bronze: DataFrame, lake: Lake) -> DataFrame:
     """Rebuild the silver trip table from the whole bronze history and overwrite it."""
     storage.ensure_namespaces(spark, lake.root, ["silver"])
+    divide_shuffles(spark)
     return _publish(silver_trips(bronze), lake, SILVER_TABLE)
 
 
