@@ -45,3 +45,13 @@ def test_publishing_silver_divides_its_shuffles(session, tmp_path):
     bronze = session.range(5).select(*[value.alias(c) for c, value in values.items()])
     pipeline.publish_silver(session, bronze, pipeline.Lake(str(tmp_path / "lake")))
     assert session.conf.get(tables.PARTITIONS_SETTING) == str(tables.TRIP_PARTITIONS)
+
+
+def test_a_task_reads_a_small_part_of_the_history(session, tmp_path, monkeypatch):
+    session.conf.unset(tables.SPLIT_SETTING)
+    columns = [(F.timestamp_seconds("id") if c == "ingestion_timestamp" else F.sha2(F.col("id").cast("string"), 256)).alias(c) for c in BRONZE_COLUMNS]
+    session.range(TRIPS).coalesce(1).select(*columns).write.parquet(f"{tmp_path}/trip_log.parquet")
+    monkeypatch.setattr(tables, "TRIP_SPLIT_BYTES", 64 * 1024)
+    assert tables.read_trip_log(session, str(tmp_path)).rdd.getNumPartitions() > 10
+    session.conf.set(tables.SPLIT_SETTING, "128m")
+    assert tables.read_trip_log(session, str(tmp_path)).rdd.getNumPartitions() <= 10

@@ -11,6 +11,10 @@ from transit_lake.schema import BRONZE_COLUMNS
 TRIP_PARTITIONS = 2000
 PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
+# Bytes of a trip history that one task reads. Its repetitive texts take 20 to 30 times as much memory as in Parquet.
+TRIP_SPLIT_BYTES = 16 * 1024 * 1024
+SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -21,13 +25,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def divide_shuffles(spark: SparkSession) -> None:
-    """Let the session's shuffles start with many partitions, unless it sets their number itself.
+    """Let the session read files in small splits and start its shuffles with many partitions, unless it
+    sets these itself.
 
-    Adaptive execution only joins partitions and can't divide those that a window or a grouping
-    needs whole. With a fixed few, each task's share would grow with the history.
+    A task holds the rows of its split in memory to deal them out. Adaptive execution only joins partitions
+    and can't divide those that a window or a grouping needs whole. With a fixed few, each task's share would
+    grow with the history.
     """
-    if spark.conf.get(PARTITIONS_SETTING, None) is None:
-        spark.conf.set(PARTITIONS_SETTING, TRIP_PARTITIONS)
+    for setting, value in ((PARTITIONS_SETTING, TRIP_PARTITIONS), (SPLIT_SETTING, TRIP_SPLIT_BYTES)):
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
 
 
 def read_trip_log(spark: SparkSession, folder: str) -> DataFrame:
